@@ -207,3 +207,192 @@ def kpi_dashboard_job(spark: SparkSession, root: str, freq: str = "W", capacity=
     label = {"W": "week_end", "M": "month_end", "D": "ds"}[freq.upper()]
     return out.select(F.col("period_end").alias(label), "room_nights", "revenue", "occupancy_pct", "adr",
                       "revpar")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what several of the queries above return; the tests compare each
+# query with its statement.
+
+TYPED_BOOKINGS_SQL = """
+WITH b AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(check_in, '[0-9]{8}') THEN try_strptime(check_in, '%Y%m%d')::DATE END AS ci,
+    CASE WHEN regexp_full_match(check_out, '[0-9]{8}') THEN try_strptime(check_out, '%Y%m%d')::DATE END AS co,
+    CASE WHEN regexp_full_match(registered_on, '[0-9]{8}') THEN try_strptime(registered_on, '%Y%m%d')::DATE END AS ro,
+    CASE WHEN regexp_full_match(booked_on::VARCHAR, '[0-9]{8}')
+         THEN try_strptime(booked_on::VARCHAR, '%Y%m%d')::DATE END AS bo
+  FROM bookings),
+k AS (
+  SELECT * FROM b
+  WHERE nights IS NOT NULL AND rooms IS NOT NULL AND fare IS NOT NULL AND isfinite(fare)
+    AND nights > 0 AND ci IS NOT NULL),
+kn AS (
+  SELECT booking_id, (ci + i::INTEGER)::DATE AS ds, rooms, fare / nights AS revenue
+  FROM (SELECT *, unnest(range(nights)) AS i FROM k))
+"""
+
+PARSE_BOOKING_DATES_SQL = TYPED_BOOKINGS_SQL + """
+SELECT booking_id,
+  CASE WHEN regexp_full_match(snapshot_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN try_strptime(snapshot_at, '%Y-%m-%d %H:%M:%S') END AS snapshot_at,
+  bo AS booked_on, ci AS check_in, ro AS registered_on, co AS check_out,
+  ((check_in IS NOT NULL AND check_in <> '' AND ci IS NULL)::INT
+   + (registered_on IS NOT NULL AND registered_on <> '' AND ro IS NULL)::INT
+   + (check_out IS NOT NULL AND check_out <> '' AND co IS NULL)::INT
+   + (booked_on IS NOT NULL AND bo IS NULL)::INT) AS bad_dates
+FROM b
+"""
+
+NON_NEGATIVE_BOOKINGS_SQL = """
+SELECT booking_id, guests, adults, children, nights, rooms FROM bookings
+WHERE guests >= 0 AND adults >= 0 AND children >= 0 AND nights >= 0 AND rooms >= 0
+"""
+
+REPAIR_GUEST_COUNT_SQL = """
+SELECT booking_id,
+  CASE WHEN guests < adults + children THEN adults + children ELSE guests END AS guests, adults, children
+FROM bookings
+"""
+
+VALID_BOOKINGS_FILTER_SQL = TYPED_BOOKINGS_SQL + """
+SELECT booking_id, rooms, status_id, ci AS check_in, co AS check_out FROM b
+WHERE NOT coalesce(rooms = 0, false) AND NOT (coalesce(status_id = 2, false) AND (ci IS NULL OR co IS NULL))
+"""
+
+SANITIZE_FARES_SQL = """
+SELECT booking_id, CASE WHEN isfinite(fare) THEN fare END AS fare FROM bookings
+"""
+
+ENRICH_BOOKINGS_SQL = """
+SELECT b.booking_id, c.channel_name, p.property_name, p.rooms_total, a.agency_name, a.city_name, s.status_name
+FROM bookings b
+LEFT JOIN channels c USING (channel_id) LEFT JOIN properties p USING (property_id)
+LEFT JOIN agencies a USING (agency_id) LEFT JOIN booking_statuses s USING (status_id)
+"""
+
+EXPAND_STAY_NIGHTS_SQL = TYPED_BOOKINGS_SQL + """
+SELECT booking_id, (ci + i::INTEGER)::DATE AS ds, rooms, guests, adults, children
+FROM (SELECT *, unnest(range(co - ci)) AS i FROM b WHERE ci IS NOT NULL AND co IS NOT NULL AND ci < co)
+"""
+
+PRORATE_BOOKING_REVENUE_SQL = TYPED_BOOKINGS_SQL + """
+SELECT booking_id, ds, rooms, revenue FROM kn
+"""
+
+DAILY_OCCUPANCY_SQL = TYPED_BOOKINGS_SQL + """,
+n AS (SELECT property_id, (ci + i::INTEGER)::DATE AS ds, rooms, guests, adults, children
+      FROM (SELECT *, unnest(range(co - ci)) AS i FROM b
+            WHERE ci IS NOT NULL AND co IS NOT NULL AND ci < co AND property_id IS NOT NULL)),
+d AS (SELECT property_id, ds, sum(coalesce(rooms, 0)) AS rooms, sum(coalesce(guests, 0)) AS guests,
+             sum(coalesce(adults, 0)) AS adults, sum(coalesce(children, 0)) AS children
+      FROM n GROUP BY ALL),
+cal AS (SELECT property_id, unnest(range(min(ds), max(ds) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS ds
+        FROM d GROUP BY property_id)
+SELECT cal.property_id, cal.ds, coalesce(rooms, 0) AS rooms, coalesce(guests, 0) AS guests,
+       coalesce(adults, 0) AS adults, coalesce(children, 0) AS children
+FROM cal LEFT JOIN d USING (property_id, ds)
+"""
+
+DAILY_KPIS_SQL = TYPED_BOOKINGS_SQL + """
+SELECT ds, sum(rooms) AS room_nights, sum(revenue) AS revenue, 100.0 * sum(rooms) / 735 AS occupancy_pct,
+       CASE WHEN sum(rooms) = 0 THEN 0 ELSE sum(revenue) / sum(rooms) END AS adr, sum(revenue) / 735 AS revpar
+FROM kn GROUP BY ds
+"""
+
+PERIOD_KPIS_SQL = TYPED_BOOKINGS_SQL + """,
+d AS (SELECT ds, sum(rooms) AS rn, sum(revenue) AS rev FROM kn GROUP BY ds),
+lab AS (
+  SELECT 'D' AS freq, ds AS period_end, rn, rev FROM d
+  UNION ALL SELECT 'W', (ds + (6 - (isodow(ds) - 1))::INTEGER)::DATE, rn, rev FROM d
+  UNION ALL SELECT 'M', last_day(ds), rn, rev FROM d),
+bounds AS (SELECT min(ds) AS lo, max(ds) AS hi FROM d),
+cal AS (
+  SELECT 'D' AS freq, unnest(range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS period_end FROM bounds
+  UNION ALL SELECT 'W', unnest(range((lo + (6 - (isodow(lo) - 1))::INTEGER)::DATE, (hi + (6 - (isodow(hi) - 1))::INTEGER)::DATE
+                                     + INTERVAL 1 DAY, INTERVAL 7 DAY))::DATE FROM bounds
+  UNION ALL SELECT 'M', last_day(unnest(range(date_trunc('month', lo), date_trunc('month', hi) + INTERVAL 1 DAY,
+                                              INTERVAL 1 MONTH))) FROM bounds),
+agg AS (SELECT freq, period_end, sum(rn) AS room_nights, sum(rev) AS revenue FROM lab GROUP BY ALL),
+j AS (SELECT cal.freq, cal.period_end, coalesce(room_nights, 0) AS room_nights, coalesce(revenue, 0) AS revenue,
+             CASE cal.freq WHEN 'D' THEN 1 WHEN 'W' THEN 7 ELSE day(last_day(cal.period_end)) END AS days
+      FROM cal LEFT JOIN agg USING (freq, period_end))
+SELECT freq, period_end, room_nights, revenue, 100.0 * room_nights / (735 * days) AS occupancy_pct,
+       CASE WHEN room_nights = 0 THEN 0 ELSE revenue / room_nights END AS adr, revenue / (735 * days) AS revpar
+FROM j
+"""
+
+SUMMARY_KPIS_SQL = TYPED_BOOKINGS_SQL + """,
+s AS (SELECT count(*) AS bookings, coalesce(sum(nights * rooms), 0) AS room_nights,
+             coalesce(max(ci) - min(ci) + 1, 0) AS span_days, sum(fare) AS fare, avg(nights) AS mean_nights FROM k)
+SELECT bookings, room_nights, span_days,
+  CASE WHEN span_days = 0 THEN 0 ELSE 100.0 * room_nights / (735 * span_days) END AS occupancy_pct,
+  CASE WHEN room_nights = 0 THEN 0 ELSE fare / room_nights END AS adr,
+  (CASE WHEN room_nights = 0 THEN 0 ELSE fare / room_nights END)
+   * (CASE WHEN span_days = 0 THEN 0 ELSE 100.0 * room_nights / (735 * span_days) END) / 100 AS revpar,
+  coalesce(mean_nights, 0) AS mean_nights
+FROM s
+"""
+
+STATUS_RATES_SQL = TYPED_BOOKINGS_SQL + """
+SELECT count(*) AS rows,
+  CASE WHEN count(*) = 0 THEN 0 ELSE 100.0 * count(*) FILTER (WHERE lower(s.status_name) LIKE '%cancel%') / count(*) END AS cancel_pct,
+  CASE WHEN count(*) = 0 THEN 0 ELSE 100.0 * count(*) FILTER (WHERE lower(s.status_name) LIKE '%no show%') / count(*) END AS no_show_pct
+FROM k LEFT JOIN booking_statuses s USING (status_id)
+"""
+
+BOOKING_VOLUME_SQL = TYPED_BOOKINGS_SQL + """,
+lab AS (SELECT 'D' AS freq, ci AS period_end, * FROM b WHERE ci IS NOT NULL
+        UNION ALL BY NAME SELECT 'W' AS freq, (ci + (6 - (isodow(ci) - 1))::INTEGER)::DATE AS period_end, * FROM b WHERE ci IS NOT NULL
+        UNION ALL BY NAME SELECT 'M' AS freq, last_day(ci) AS period_end, * FROM b WHERE ci IS NOT NULL)
+SELECT freq, period_end, count(*) AS bookings, count(DISTINCT booking_id) AS distinct_bookings,
+       sum(CASE WHEN nights > 0 AND rooms > 0 THEN nights * rooms ELSE 0 END) AS room_nights
+FROM lab GROUP BY ALL
+"""
+
+TRAILING_180_DAYS_SQL = TYPED_BOOKINGS_SQL + """
+SELECT booking_id, ci AS check_in FROM b
+WHERE ci BETWEEN (SELECT max(ci) FROM b) - 180 AND (SELECT max(ci) FROM b)
+"""
+
+STAY_LENGTH_SUMMARY_SQL = """
+WITH v AS (SELECT nights FROM bookings WHERE nights > 0),
+q AS (SELECT count(*) AS n, quantile_cont(nights, 0.25) AS q1, quantile_cont(nights, 0.5) AS median,
+             quantile_cont(nights, 0.75) AS q3, avg(nights) AS mean FROM v),
+w AS (SELECT min(nights) FILTER (WHERE nights >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+             max(nights) FILTER (WHERE nights <= q3 + 1.5 * (q3 - q1)) AS whisker_hi FROM v, q)
+SELECT n, q1, median, q3, whisker_lo, whisker_hi,
+       (SELECT count(*) FROM v WHERE nights < whisker_lo OR nights > whisker_hi) AS outliers, mean
+FROM q, w
+"""
+
+TRIM_BOOKING_OUTLIERS_SQL = """
+WITH nn AS (SELECT * FROM bookings
+            WHERE guests >= 0 AND adults >= 0 AND children >= 0 AND nights >= 0 AND rooms >= 0),
+q AS (SELECT quantile_cont(guests, 0.005) gl, quantile_cont(guests, 0.995) gh,
+             quantile_cont(adults, 0.005) al, quantile_cont(adults, 0.995) ah,
+             quantile_cont(children, 0.005) cl, quantile_cont(children, 0.995) ch,
+             quantile_cont(nights, 0.005) nl, quantile_cont(nights, 0.995) nh,
+             quantile_cont(rooms, 0.005) rl, quantile_cont(rooms, 0.995) rh FROM nn)
+SELECT booking_id, guests, adults, children, nights, rooms, nl AS nights_lo, nh AS nights_hi
+FROM nn, q
+WHERE guests BETWEEN gl AND gh AND adults BETWEEN al AND ah AND children BETWEEN cl AND ch
+  AND nights BETWEEN nl AND nh AND rooms BETWEEN rl AND rh
+"""
+
+KPI_DASHBOARD_SQL = """
+WITH f AS (
+  SELECT * FROM bookings
+  QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY
+    CASE WHEN regexp_full_match(snapshot_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(snapshot_at, '%Y-%m-%d %H:%M:%S') END ASC NULLS LAST, hash(booking_id)) = 1),
+b AS (SELECT *, CASE WHEN regexp_full_match(check_in, '[0-9]{8}') THEN try_strptime(check_in, '%Y%m%d')::DATE END AS ci FROM f),
+k AS (SELECT * FROM b WHERE nights IS NOT NULL AND rooms IS NOT NULL AND fare IS NOT NULL AND isfinite(fare)
+        AND nights > 0 AND ci IS NOT NULL),
+kn AS (SELECT (ci + i::INTEGER)::DATE AS ds, rooms, fare / nights AS revenue FROM (SELECT *, unnest(range(nights)) AS i FROM k)),
+w AS (SELECT (ds + (6 - (isodow(ds) - 1))::INTEGER)::DATE AS week_end, sum(rooms) AS rn, sum(revenue) AS rev FROM kn GROUP BY 1),
+cal AS (SELECT unnest(range(min(week_end), max(week_end) + INTERVAL 1 DAY, INTERVAL 7 DAY))::DATE AS week_end FROM w)
+SELECT week_end, coalesce(rn, 0) AS room_nights, coalesce(rev, 0) AS revenue,
+       100.0 * coalesce(rn, 0) / (7 * 735) AS occupancy_pct,
+       CASE WHEN coalesce(rn, 0) = 0 THEN 0 ELSE rev / rn END AS adr, coalesce(rev, 0) / (7 * 735) AS revpar
+FROM cal LEFT JOIN w USING (week_end)
+"""
