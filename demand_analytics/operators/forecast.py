@@ -18,6 +18,7 @@ forecast for short, constant or ill-conditioned series instead of failing.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
@@ -27,6 +28,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# The per-group pandas functions below run in Python workers. Pickling this
+# module by value ships them with the task, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEASONAL_REGRESSORS = ("is_weekend", "is_holiday", "lag_7", "lag_30", "mean_7", "mean_21", "std_30")
 WEEKLY_ORDER = 3

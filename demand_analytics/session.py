@@ -41,14 +41,16 @@ def build_session(master: str | None = None, app_name: str = "demand-analytics",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It comes from ``spark.checkpoint.dir`` as the cluster sets it. When the
-    setting is absent (a local session), a fresh folder under the system temp
-    directory is chosen once and stored back into the session.
+    It comes from ``spark.checkpoint.dir`` as the cluster sets it, so every
+    executor sees the same files and a lost executor loses nothing. Only a
+    local-mode session with the setting absent gets a fresh folder of its own
+    (the one machine is the whole cluster); on a cluster a missing setting is an
+    error rather than a silent machine-local path.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         import tempfile
         root = tempfile.mkdtemp(prefix="demand-analytics-")
         spark.conf.set(CHECKPOINT_CONF, root)
