@@ -43,12 +43,27 @@ def multiset(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def compare(spark_df, sql: str, root: str, digits: int = 6) -> tuple[bool, str]:
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) or isinstance(b, float) and isinstance(a, (int, float)):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((1, "") if v is None else (0, str(round(v, 2)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def compare(spark_df, sql: str, root: str, digits: int = 6, rel: float = 1e-7) -> tuple[bool, str]:
+    """Multiset equality of the two results; floats agree to a relative ``rel``."""
     cols, expected = duckdb_rows(sql, root)
     got = spark_df.select(*cols).collect()
-    a, b = multiset(got, digits), multiset(expected, digits)
-    if a == b:
-        return True, f"{sum(a.values())} rows match"
-    missing = list((b - a).elements())[:3]
-    extra = list((a - b).elements())[:3]
-    return False, f"spark {sum(a.values())} rows, duckdb {sum(b.values())}; missing {missing}; extra {extra}"
+    a = sorted((tuple(_norm(v, 12) for v in r) for r in got), key=_sort_key)
+    b = sorted((tuple(_norm(v, 12) for v in r) for r in expected), key=_sort_key)
+    if len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b)):
+        return True, f"{len(a)} rows match"
+    ma, mb = multiset(got, digits), multiset(expected, digits)
+    missing = list((mb - ma).elements())[:3]
+    extra = list((ma - mb).elements())[:3]
+    return False, f"spark {len(a)} rows, duckdb {len(b)}; missing {missing}; extra {extra}"
