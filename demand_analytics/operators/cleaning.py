@@ -51,10 +51,16 @@ def _snapshot_order(df: DataFrame, ts_col: str) -> Column:
     return parse_snapshot_ts(ts_col) if dtype == "string" else F.col(ts_col)
 
 
-def _row_fingerprint(df: DataFrame) -> Column:
-    """A deterministic hash of the whole row, used only to break exact ties the
-    same way on every run."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+TIE_BREAK_COLUMNS = ("status_id", "check_in", "check_out", "nights", "rooms", "fare")
+
+
+def _row_fingerprint(df: DataFrame, columns=TIE_BREAK_COLUMNS) -> Column:
+    """A deterministic hash of a few business columns, used only to break ties
+    between extracts of one key at the same snapshot time the same way on every
+    run (and on a task retried after a lost executor). Hashing a handful of
+    columns instead of the whole row keeps the Parquet scan narrow."""
+    present = [c for c in columns if c in df.columns]
+    return F.xxhash64(*[F.col(c) for c in present]) if present else F.lit(0)
 
 
 def dedupe_first(bookings: DataFrame, key: str = "booking_id", ts_col: str = "snapshot_at") -> DataFrame:
@@ -62,7 +68,8 @@ def dedupe_first(bookings: DataFrame, key: str = "booking_id", ts_col: str = "sn
 
     This runs before any validity filter, so a key whose first row fails a later
     filter is dropped rather than replaced by a later extract. Spark plans
-    ``row_number() == 1`` with a partial window-group limit before the shuffle.
+    ``row_number() == 1`` with a partial window-group limit before the shuffle,
+    so each task sends at most one row per key.
     """
     order = _snapshot_order(bookings, ts_col)
     w = Window.partitionBy(key).orderBy(order.asc_nulls_last(), _row_fingerprint(bookings))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demand_analytics.functions.dates import period_days, period_end
-from demand_analytics.operators.stays import counts_for_kpis, prorate_revenue
+from demand_analytics.operators.stays import counts_for_kpis, fill_calendar, prorate_revenue
 
 DEFAULT_CAPACITY = 735
 
@@ -48,21 +48,6 @@ def daily_kpis(bookings: DataFrame, capacity=DEFAULT_CAPACITY, keys: Sequence[st
     )
 
 
-def period_calendar(bounds: DataFrame, freq: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Every period label from the period of ``_lo`` to the period of ``_hi``."""
-    freq = freq.upper()
-    lo, hi = period_end(F.col("_lo"), freq), period_end(F.col("_hi"), freq)
-    if freq == "D":
-        labels = F.sequence(lo, hi)
-    elif freq == "W":
-        labels = F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))
-    else:
-        first = F.trunc(F.col("_lo"), "month")
-        last = F.trunc(F.col("_hi"), "month")
-        labels = F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), lambda d: F.last_day(d))
-    return bounds.select(*keys, F.explode(labels).alias("period_end"))
-
-
 def period_kpis(daily: DataFrame, freq: str = "W", capacity=DEFAULT_CAPACITY,
                 keys: Sequence[str] = ()) -> DataFrame:
     """Roll ``daily_kpis`` output up to days, Sunday-ending weeks or months.
@@ -76,9 +61,7 @@ def period_kpis(daily: DataFrame, freq: str = "W", capacity=DEFAULT_CAPACITY,
     agg = (daily.withColumn("period_end", period_end(F.col("ds"), freq))
            .groupBy(*keys, "period_end")
            .agg(F.sum("room_nights").cast("bigint").alias("room_nights"), F.sum("revenue").alias("revenue")))
-    bounds = daily.groupBy(*keys).agg(F.min("ds").alias("_lo"), F.max("ds").alias("_hi"))
-    calendar = period_calendar(bounds, freq, keys)
-    out = calendar.join(agg, [*keys, "period_end"], "left").fillna({"room_nights": 0, "revenue": 0.0})
+    out = fill_calendar(agg, keys, ["room_nights", "revenue"], "period_end", freq)
     days = period_days(F.col("period_end"), freq)
     cap = _capacity(capacity) * days
     return out.select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demand_analytics.functions.numeric import is_finite
@@ -51,21 +51,45 @@ def prorate_revenue(df: DataFrame, date_col: str = "ds") -> DataFrame:
             .withColumn("revenue", F.col("fare") / F.col("nights")))
 
 
-def fill_calendar(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
-                  date_col: str = "ds") -> DataFrame:
-    """Add every missing date between each series' first and last date, with
-    ``measures`` filled by 0.
+def _following_periods(d: Column, upto: Column, freq: str) -> Column:
+    """Period labels from ``d`` to ``upto`` inclusive, in steps of one period."""
+    if freq == "D":
+        return F.sequence(d, upto)
+    if freq == "W":
+        return F.sequence(d, upto, F.expr("INTERVAL 7 DAYS"))
+    months = F.sequence(F.trunc(d, "month"), F.trunc(upto, "month"), F.expr("INTERVAL 1 MONTH"))
+    return F.transform(months, lambda m: F.last_day(m))
+
+
+def _previous_period(d: Column, freq: str) -> Column:
+    if freq == "D":
+        return F.date_sub(d, 1)
+    if freq == "W":
+        return F.date_sub(d, 7)
+    return F.last_day(F.add_months(F.trunc(d, "month"), -1))
 
-    The calendar is built per key from that key's min and max (one small
-    aggregate), expanded with ``sequence`` and left-joined to the series; both
-    sides are already reduced to one row per key and date.
+
+def fill_calendar(df: DataFrame, keys: Sequence[str], measures: Iterable[str],
+                  date_col: str = "ds", freq: str = "D") -> DataFrame:
+    """Add every missing period between each series' first and last one, with
+    ``measures`` filled by 0. ``df`` holds one row per key and period label
+    (a date, a Sunday week end or a month end for ``freq`` D, W or M).
+
+    Each row is followed by the labels up to, not including, the next present
+    row of its series (``lead`` over the series), so the gaps are generated in
+    one pass over the already aggregated rows, with no second scan of the
+    input for the series bounds and no calendar join.
     """
     keys = list(keys)
     measures = list(measures)
-    bounds = df.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    calendar = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(date_col))
-    joined = calendar.join(df, [*keys, date_col], "left")
-    return joined.withColumns({m: F.coalesce(F.col(m), F.lit(0).cast(dict(df.dtypes)[m])) for m in measures})
+    freq = freq.upper()
+    d = F.col(date_col)
+    dtypes = dict(df.dtypes)
+    with_next = df.withColumn("_next", F.lead(d).over(Window.partitionBy(*keys).orderBy(d)))
+    upto = F.coalesce(_previous_period(F.col("_next"), freq), d)
+    out = with_next.select(*keys, *measures, F.posexplode(_following_periods(d, upto, freq)).alias("_i", date_col))
+    filled = {m: F.when(F.col("_i") == 0, F.col(m)).otherwise(F.lit(0).cast(dtypes[m])) for m in measures}
+    return out.withColumns(filled).select(*keys, date_col, *measures)
 
 
 def daily_occupancy(df: DataFrame, keys: Sequence[str] = ("property_id",),
