@@ -123,3 +123,147 @@ def adoption_feature_job(spark: SparkSession, root: str, output: str | None = No
     output = output or scratch_path(spark, "adoption-features")
     write_parquet(pair_features(spark, root), output)
     return spark.read.parquet(output)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what several of the queries above return; the tests compare each
+# query with its statement. ``v`` holds every sales row with its month parsed
+# strictly (six digits, month 01-12) and ``c`` the rows that count for volume
+# summaries: a valid month and a volume.
+
+SALES_ROWS_SQL = """
+WITH v AS (
+  SELECT *, CASE WHEN regexp_full_match(calmonth::VARCHAR, '[0-9]{6}') AND calmonth % 100 BETWEEN 1 AND 12
+                 THEN make_date(calmonth // 100, calmonth % 100, 1) END AS month_start
+  FROM monthly_volumes),
+c AS (SELECT * FROM v WHERE month_start IS NOT NULL AND volume_boxes IS NOT NULL),
+m AS (SELECT outlet_id, material_id,
+             list_sort(list(year(month_start) * 12 + month(month_start))) AS idx
+      FROM v WHERE month_start IS NOT NULL GROUP BY ALL)
+"""
+
+PARSE_SALES_MONTH_SQL = SALES_ROWS_SQL + """
+SELECT outlet_id, material_id, month_start, month(month_start) AS month_num, volume_boxes,
+       (SELECT count(*) FROM v WHERE month_start IS NULL) AS invalid
+FROM v WHERE month_start IS NOT NULL AND year(month_start) <> 2019
+"""
+
+ADOPTION_LABELS_SQL = SALES_ROWS_SQL + """,
+d AS (SELECT DISTINCT outlet_id, material_id, month_start, volume_boxes FROM c WHERE year(month_start) <> 2019),
+pm AS (SELECT outlet_id, material_id, month_start, sum(volume_boxes) AS volume FROM d GROUP BY ALL),
+p AS (SELECT outlet_id, material_id, sum(volume) AS total_volume, list_sort(list(month_start)) AS months
+      FROM pm GROUP BY ALL)
+SELECT outlet_id, material_id, total_volume, months, months[1] AS first_month,
+  CASE WHEN len(months) >= 5 AND len(list_filter(range(1, 5), lambda i:
+         year(months[i + 1]) * 12 + month(months[i + 1]) - year(months[i]) * 12 - month(months[i]) = 1)) = 4
+       THEN 1 ELSE 0 END AS success
+FROM p
+"""
+
+PURCHASE_HISTORY_SQL = SALES_ROWS_SQL + """
+SELECT outlet_id, material_id, sum(volume_boxes) AS total_volume, list_sort(list(month_start)) AS months
+FROM c GROUP BY ALL
+"""
+
+OPENING_STREAK_LABEL_SQL = SALES_ROWS_SQL + """
+SELECT outlet_id, material_id,
+  CASE WHEN len(idx) >= 5 AND len(list_filter(range(1, 5), lambda i: idx[i + 1] - idx[i] = 1)) = 4
+       THEN 1 ELSE 0 END AS label
+FROM m
+"""
+
+LATER_STREAK_LABEL_SQL = SALES_ROWS_SQL + """
+SELECT outlet_id, material_id,
+  CASE WHEN len(list_filter(range(3, len(idx) - 1),
+                            lambda i: idx[i + 1] - idx[i] = 1 AND idx[i + 2] - idx[i + 1] = 1)) > 0
+       THEN 1 ELSE 0 END AS label
+FROM m
+"""
+
+MONTHLY_PROFILE_SQL = SALES_ROWS_SQL + """,
+p AS (SELECT outlet_id,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 1), 0) AS m01,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 2), 0) AS m02,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 3), 0) AS m03,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 4), 0) AS m04,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 5), 0) AS m05,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 6), 0) AS m06,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 7), 0) AS m07,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 8), 0) AS m08,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 9), 0) AS m09,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 10), 0) AS m10,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 11), 0) AS m11,
+  coalesce(sum(volume_boxes) FILTER (WHERE month(month_start) = 12), 0) AS m12
+  FROM c GROUP BY outlet_id),
+a AS (SELECT *, [m01, m02, m03, m04, m05, m06, m07, m08, m09, m10, m11, m12] AS vals FROM p)
+SELECT outlet_id, m01, m02, m03, m04, m05, m06, m07, m08, m09, m10, m11, m12,
+  list_transform(vals, lambda x: CASE WHEN list_max(vals) = list_min(vals) THEN 0.0
+                                      ELSE (x - list_min(vals)) / (list_max(vals) - list_min(vals)) END) AS scaled
+FROM a
+"""
+
+OUTLET_PRODUCT_COUNTS_SQL = SALES_ROWS_SQL + """,
+n AS (SELECT outlet_id, count(DISTINCT material_id) AS n_products FROM c GROUP BY 1)
+SELECT DISTINCT outlet_id, material_id, n_products FROM c JOIN n USING (outlet_id)
+"""
+
+PAIR_CATEGORIES_SQL = SALES_ROWS_SQL + """,
+pc AS (SELECT DISTINCT c.outlet_id, c.material_id, trim(p.product_category) AS category
+       FROM c LEFT JOIN products p USING (material_id))
+"""
+
+CATEGORY_MIX_SQL = PAIR_CATEGORIES_SQL + """
+SELECT outlet_id, category, count(*) / sum(count(*)) OVER (PARTITION BY outlet_id) AS share
+FROM pc GROUP BY outlet_id, category
+"""
+
+CATEGORY_VOLUME_SHARE_SQL = SALES_ROWS_SQL + """,
+vc AS (SELECT c.outlet_id, trim(p.product_category) AS category, c.volume_boxes
+       FROM c LEFT JOIN products p USING (material_id)),
+cats AS (SELECT DISTINCT category FROM vc),
+outs AS (SELECT outlet_id, sum(volume_boxes) AS total FROM vc GROUP BY 1),
+cv AS (SELECT outlet_id, category, sum(volume_boxes) AS s FROM vc GROUP BY ALL)
+SELECT o.outlet_id, k.category,
+       coalesce(CASE WHEN o.total = 0 THEN 0 ELSE cv.s / o.total END, 0) AS share
+FROM outs o CROSS JOIN cats k
+LEFT JOIN cv ON cv.outlet_id = o.outlet_id AND cv.category IS NOT DISTINCT FROM k.category
+"""
+
+TOP_OUTLETS_SQL = SALES_ROWS_SQL + """,
+t AS (SELECT outlet_id, sum(volume_boxes) AS total FROM c GROUP BY 1 ORDER BY total DESC, outlet_id LIMIT 10)
+SELECT (row_number() OVER (ORDER BY total DESC, outlet_id))::INTEGER AS rank, outlet_id, total,
+       total / sum(total) OVER () AS share
+FROM t
+"""
+
+FIRST_MONTH_FEATURES_SQL = SALES_ROWS_SQL + """,
+f AS (SELECT outlet_id, material_id, min(month_start) AS first_month FROM v
+      WHERE month_start IS NOT NULL GROUP BY ALL)
+SELECT outlet_id, material_id, first_month, month(first_month) AS month_num, monthname(first_month) AS month_name,
+       list_transform(range(1, 13), lambda i: CASE WHEN first_month = DATE '2019-09-01' THEN 0
+                                                   WHEN i = month(first_month) THEN 1 ELSE 0 END) AS dummies
+FROM f
+"""
+
+COHORT_SPLIT_SQL = SALES_ROWS_SQL + """,
+f AS (SELECT outlet_id, material_id, min(month_start) AS first_month FROM v
+      WHERE month_start IS NOT NULL GROUP BY ALL)
+SELECT outlet_id, material_id, first_month,
+  CASE WHEN first_month BETWEEN DATE '2020-01-01' AND DATE '2021-12-31' THEN 'train'
+       WHEN first_month BETWEEN DATE '2022-01-01' AND DATE '2022-07-31' THEN 'validation'
+       WHEN first_month >= DATE '2022-08-01' THEN 'test' ELSE 'out_of_range' END AS split
+FROM f
+"""
+
+RANDOM_SPLIT_SQL = """
+SELECT outlet_id, material_id,
+  CASE WHEN ('0x' || substr(md5(outlet_id::VARCHAR || ':' || material_id::VARCHAR || ':42'), 1, 8))::UBIGINT
+            / 4294967296.0 < 0.2 THEN 'test' ELSE 'train' END AS split
+FROM (SELECT DISTINCT outlet_id, material_id FROM monthly_volumes)
+"""
+
+CLASS_BALANCE_SQL = """
+WITH l AS ({labels}),
+n AS (SELECT success AS label, count(*) AS n FROM l GROUP BY 1)
+SELECT label, n, 100.0 * n / sum(n) OVER () AS pct, sum(n) OVER () / (count(*) OVER () * n) AS weight FROM n
+""".format(labels=ADOPTION_LABELS_SQL.strip())
