@@ -280,7 +280,7 @@ def enrich_bookings(bookings: DataFrame, channels: DataFrame, properties: DataFr
 
 def clean_bookings(bookings: DataFrame, channels: DataFrame, properties: DataFrame,
                    agencies: DataFrame, statuses: DataFrame, pct: float | None = 0.01,
-                   approximate: bool = False) -> DataFrame:
+                   approximate: bool = False, materialize=None) -> DataFrame:
     """The full cleaning chain, one row per kept reservation.
 
     Dates are typed, the first extract per reservation is kept, rows with a
@@ -288,9 +288,15 @@ def clean_bookings(bookings: DataFrame, channels: DataFrame, properties: DataFra
     outside the central quantiles of any count. Guests are repaired, zero-room
     and undated cancelled rows dropped, and dimension names attached with a
     normalised agency city key.
+
+    ``materialize``, when given, is applied to the deduplicated rows before the
+    quantiles are taken (for example a reliable checkpoint), so the shuffle of
+    the raw extracts runs once and feeds both the bounds and the filter.
     """
     df = dedupe_first(parse_booking_dates(bookings))
     df = filter_non_negative(df)
+    if materialize is not None and pct is not None:
+        df = materialize(df)
     if pct is not None:
         df, _ = trim_outliers(df, COUNT_MEASURES, pct, approximate=approximate)
     df = filter_valid_bookings(repair_guest_count(df))

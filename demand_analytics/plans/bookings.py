@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from demand_analytics.operators import cleaning, kpis, stays
 from demand_analytics.sources.files import write_parquet
 from demand_analytics.sources.tables import read_table
-from demand_analytics.session import scratch_path
+from demand_analytics.session import checkpoint_root, scratch_path
 
 
 def _bookings(spark: SparkSession, root: str, typed: bool = True) -> DataFrame:
@@ -116,7 +116,9 @@ def booking_cleaning_job(spark: SparkSession, root: str, output: str | None = No
     tasks of the current stage.
     """
     output = output or scratch_path(spark, "clean-bookings")
-    df = cleaned_bookings(spark, root, pct)
+    checkpoint_root(spark)
+    df = cleaning.clean_bookings(read_table(spark, root, "bookings"), *_dimensions(spark, root), pct=pct,
+                                 materialize=lambda d: d.checkpoint(eager=True))
     write_parquet(df, output)
     return spark.read.parquet(output).select(*CLEAN_COLUMNS)
 
