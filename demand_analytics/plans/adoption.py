@@ -109,6 +109,23 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
     return splits.class_balance(labelled_pairs(spark, root))
 
 
+def product_launches(spark: SparkSession, root: str, start: str = "2022-06-01",
+                     end: str = "2022-08-31") -> DataFrame:
+    """Products first sold in ``[start, end]`` (inclusive) with the number of
+    outlets that bought them and their catalogue attributes.
+
+    The first month and buyer count come from one aggregate over the labelled
+    pairs (one row per outlet and product); the product table is small and fixed,
+    so the attribute join is a broadcast.
+    """
+    first = labelled_pairs(spark, root).groupBy("material_id").agg(
+        F.min("first_month").alias("first_month"), F.count(F.lit(1)).alias("pairs"))
+    kept = first.filter(F.col("first_month").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    products = read_table(spark, root, "products").select("material_id", "product_type", "ml_size", "container")
+    return kept.join(products, "material_id", "left").select(
+        "material_id", "first_month", "pairs", "product_type", "ml_size", "container")
+
+
 def pair_features(spark: SparkSession, root: str) -> DataFrame:
     """Model input per labelled pair, as a lazy plan."""
     labels = labelled_pairs(spark, root)
@@ -160,6 +177,14 @@ SELECT outlet_id, material_id, total_volume, months, months[1] AS first_month,
 FROM p
 """
 
+PRODUCT_LAUNCHES_SQL = """
+WITH l AS ({labels}),
+f AS (SELECT material_id, min(first_month) AS first_month, count(*) AS pairs FROM l GROUP BY 1)
+SELECT f.material_id, f.first_month, f.pairs, p.product_type, p.ml_size, p.container
+FROM f LEFT JOIN products p USING (material_id)
+WHERE f.first_month BETWEEN DATE '2022-06-01' AND DATE '2022-08-31'
+"""
+
 PURCHASE_HISTORY_SQL = SALES_ROWS_SQL + """
 SELECT outlet_id, material_id, sum(volume_boxes) AS total_volume, list_sort(list(month_start)) AS months
 FROM c GROUP BY ALL
@@ -267,3 +292,5 @@ WITH l AS ({labels}),
 n AS (SELECT success AS label, count(*) AS n FROM l GROUP BY 1)
 SELECT label, n, 100.0 * n / sum(n) OVER () AS pct, sum(n) OVER () / (count(*) OVER () * n) AS weight FROM n
 """.format(labels=ADOPTION_LABELS_SQL.strip())
+
+PRODUCT_LAUNCHES_SQL = PRODUCT_LAUNCHES_SQL.format(labels=ADOPTION_LABELS_SQL.strip())

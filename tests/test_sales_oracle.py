@@ -25,6 +25,7 @@ CASES = {
     "cohort_split": (ad.cohort_split, ad.COHORT_SPLIT_SQL),
     "random_split": (ad.random_split, ad.RANDOM_SPLIT_SQL),
     "class_balance": (ad.class_balance, ad.CLASS_BALANCE_SQL),
+    "product_launches": (ad.product_launches, ad.PRODUCT_LAUNCHES_SQL),
 }
 
 
