@@ -27,3 +27,9 @@ def bookings_json_records(spark: SparkSession, root: str, path: str | None = Non
     write_json_records(clean, path)
     back = read_json_records(spark, path, clean.schema)
     return to_json_records(back, "booking_id")
+
+
+# Reference SQL (DuckDB): the round trip returns the agencies unchanged.
+AGENCIES_CSV_ROUNDTRIP_SQL = """
+SELECT agency_id, agency_name, city_name FROM agencies
+"""

@@ -52,6 +52,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     optionally starting with a byte-order mark) with a declared schema."""
     options = dict(CSV_OPTIONS)
     options["mode"] = "FAILFAST"
+    # An unquoted empty field is null and a quoted one (``""``) is empty text.
+    # The parser reports the first as ``nullValue`` and the second as
+    # ``emptyValue``, so on reading they must differ: null gets a marker that
+    # cannot occur in text and empty text stays empty.
+    options["nullValue"] = "\u0000"
+    options["emptyValue"] = ""
     return spark.read.schema(schema).options(**options).csv(path)
 
 
