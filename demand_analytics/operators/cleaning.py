@@ -293,7 +293,10 @@ def clean_bookings(bookings: DataFrame, channels: DataFrame, properties: DataFra
     quantiles are taken (for example a reliable checkpoint), so the shuffle of
     the raw extracts runs once and feeds both the bounds and the filter.
     """
-    df = dedupe_first(parse_booking_dates(bookings))
+    # Deduplicate on the raw rows (the snapshot text is parsed for the order)
+    # and parse the other dates after the shuffle, where the work is spread
+    # over the shuffle partitions and only one row per reservation is left.
+    df = parse_booking_dates(dedupe_first(bookings))
     df = filter_non_negative(df)
     if materialize is not None and pct is not None:
         df = materialize(df)

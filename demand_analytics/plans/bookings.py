@@ -101,9 +101,23 @@ CLEAN_COLUMNS = ("booking_id", "snapshot_at", "booked_on", "check_in", "register
                  "status_name")
 
 
-def cleaned_bookings(spark: SparkSession, root: str, pct: float | None = 0.01) -> DataFrame:
-    """The cleaned booking table as a lazy plan (no write)."""
-    return cleaning.clean_bookings(read_table(spark, root, "bookings"), *_dimensions(spark, root), pct=pct)
+def _reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the files."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def cleaned_bookings(spark: SparkSession, root: str, pct: float | None = 0.01,
+                     checkpoint: bool = True) -> DataFrame:
+    """The cleaned booking table.
+
+    With ``checkpoint`` the deduplicated extracts are written to the shared
+    checkpoint folder before the quantile trim, so the shuffle of the raw
+    extracts runs once and feeds both the bounds and the filter, and a lost
+    executor does not send later stages back to the raw scan.
+    """
+    return cleaning.clean_bookings(read_table(spark, root, "bookings"), *_dimensions(spark, root), pct=pct,
+                                   materialize=_reliable_checkpoint if checkpoint else None)
 
 
 def booking_cleaning_job(spark: SparkSession, root: str, output: str | None = None,
@@ -116,10 +130,7 @@ def booking_cleaning_job(spark: SparkSession, root: str, output: str | None = No
     tasks of the current stage.
     """
     output = output or scratch_path(spark, "clean-bookings")
-    checkpoint_root(spark)
-    df = cleaning.clean_bookings(read_table(spark, root, "bookings"), *_dimensions(spark, root), pct=pct,
-                                 materialize=lambda d: d.checkpoint(eager=True))
-    write_parquet(df, output)
+    write_parquet(cleaned_bookings(spark, root, pct), output)
     return spark.read.parquet(output).select(*CLEAN_COLUMNS)
 
 
@@ -202,7 +213,7 @@ def kpi_dashboard_job(spark: SparkSession, root: str, freq: str = "W", capacity=
     One row per reservation (its first extract) is sliced by check-in and ids,
     then prorated over its nights and rolled up to the period.
     """
-    df = cleaning.dedupe_first(_bookings(spark, root))
+    df = cleaning.parse_booking_dates(cleaning.dedupe_first(read_table(spark, root, "bookings")))
     df = cleaning.slice_bookings(df, start, end, property_ids, channel_ids, agency_ids)
     daily = kpis.daily_kpis(df, capacity).select("ds", "room_nights", "revenue")
     out = kpis.period_kpis(daily, freq, capacity)
