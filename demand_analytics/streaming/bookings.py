@@ -44,11 +44,16 @@ def upsert_bookings(spark: SparkSession, target: str, batch: DataFrame, version:
 
     Batches may come in any order and may be replayed: the result is the same.
     """
-    VersionedTable(spark, target, STATE_SCHEMA).merge(batch, version, latest_rows)
+    state_table(spark, target).merge(batch, version, latest_rows)
+
+
+def state_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The current-state table: one row per reservation, bucketed on its id."""
+    return VersionedTable(spark, root, STATE_SCHEMA, ["booking_id"])
 
 
 def current_state(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, target, STATE_SCHEMA).latest()
+    return state_table(spark, target).latest()
 
 
 def occupying_nights(current: DataFrame, sign: int = 1) -> DataFrame:
@@ -73,21 +78,28 @@ class BookingStateStream:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.state = VersionedTable(spark, f"{root}/state", STATE_SCHEMA)
-        self.nights = VersionedTable(spark, f"{root}/nights", NIGHTS_SCHEMA)
+        self.state = state_table(spark, f"{root}/state")
+        self.nights = VersionedTable(spark, f"{root}/nights", NIGHTS_SCHEMA, ["property_id", "ds"])
         self.checkpoint = f"{root}/_checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch: only the state buckets holding its
+        reservations and the night buckets its deltas touch are rewritten."""
         keys = batch.select("booking_id").distinct()
-        previous = self.state.latest(before=batch_id)
-        merged = latest_rows(previous, batch)
-        self.state.commit(merged, batch_id)
-        current = self.state.latest()
+        touched = self.state.touched(keys)
+        if not touched:
+            return
+        previous = self.state.latest(before=batch_id, only=touched)
+        self.state.commit(latest_rows(previous, batch), batch_id, touched)
+        current = self.state.latest(only=touched)
         old = previous.join(keys, "booking_id", "left_semi")
         new = current.join(keys, "booking_id", "left_semi")
-        delta = occupying_nights(new, 1).unionByName(occupying_nights(old, -1))
-        nights = _sum_nights(self.nights.latest(before=batch_id).unionByName(delta))
-        self.nights.commit(nights, batch_id)
+        delta = occupying_nights(new, 1).unionByName(occupying_nights(old, -1)).persist()
+        night_buckets = self.nights.touched(delta)
+        if night_buckets:
+            prior = self.nights.latest(before=batch_id, only=night_buckets)
+            self.nights.commit(_sum_nights(prior.unionByName(delta)), batch_id, night_buckets)
+        delta.unpersist()
 
     def run(self, source: str, pattern: str | None = None, max_files_per_trigger: int | None = None) -> None:
         """Process every file under the folder ``source`` (optionally only names

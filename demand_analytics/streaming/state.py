@@ -1,64 +1,108 @@
 """Keyed current-state tables maintained from batches or streams.
 
-A state table is stored as immutable versions: version ``n`` is computed from
-version ``n - 1`` and batch ``n`` alone and written to its own folder, and a
-small append-only log records committed versions. Replaying a batch after a
-failure recomputes and overwrites the same version from the same inputs, so a
-restart resumes without loss or double counting. Merges used here are
-order-independent (latest snapshot per key, sums of partial aggregates), so the
-final state does not depend on batch order either.
+A state table is hash-bucketed on its key and stored as immutable versions:
+version ``n`` holds only the buckets that batch ``n`` touched, each computed
+from that bucket's previous version and the batch rows falling in it. A small
+append-only log records, per version, the buckets it wrote (or emptied), and
+the current table is each bucket's newest logged version. A batch therefore
+costs its own size plus the state of the buckets it touches, not a rewrite of
+the whole table.
+
+Replaying a batch after a failure recomputes and overwrites the same version
+from the same inputs, so a restart resumes without loss or double counting.
+The merges used here are order-independent (latest snapshot per key, sums of
+partial aggregates), so the final state does not depend on batch order either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("path", T.StringType())])
+LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("bucket", T.IntegerType()),
+                           T.StructField("written", T.BooleanType())])
+BUCKET = "bucket"
 
 
 class VersionedTable:
-    """An immutable-version table under ``root`` with a fixed ``schema``."""
+    """An immutable-version table under ``root`` with a fixed ``schema``,
+    hash-bucketed on ``keys`` into ``buckets`` buckets.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    Size ``buckets`` so that one bucket's state is a comfortable task (for
+    example state bytes / 256 MB); a batch rewrites only the buckets it touches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
+                 buckets: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = list(keys)
+        self.buckets = int(buckets)
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_versions"
 
-    def _versions(self) -> DataFrame | None:
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/v{int(version):012d}"
+
+    def bucket_of(self, df: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def touched(self, df: DataFrame) -> list[int]:
+        """The buckets holding keys of ``df`` (at most ``buckets`` small ints)."""
+        return sorted(r[0] for r in df.select(self.bucket_of(df).alias(BUCKET)).distinct().collect())
+
+    def _current_paths(self, before: int | None, only: Sequence[int] | None) -> list[str]:
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log)
+        except AnalysisException:
+            return []
+        if before is not None:
+            log = log.filter(F.col("version") < before)
+        if only is not None:
+            log = log.filter(F.col(BUCKET).isin([int(b) for b in only]))
+        newest = log.groupBy(BUCKET).agg(F.max_by(F.struct("version", "written"), "version").alias("v"))
+        rows = newest.filter(F.col("v.written")).select(BUCKET, "v.version").collect()
+        return [f"{self._version_path(r.version)}/{BUCKET}={r[BUCKET]}" for r in rows]
+
+    def latest(self, before: int | None = None, only: Sequence[int] | None = None) -> DataFrame:
+        """The current table as of versions older than ``before``, optionally
+        only the buckets in ``only``; an empty table when nothing is committed."""
+        paths = self._current_paths(before, only)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
+
+    def commit(self, df: DataFrame, version: int, touched: Sequence[int]) -> None:
+        """Write the rows of the ``touched`` buckets as ``version`` (overwriting
+        a partial earlier attempt), then log which of them hold rows."""
+        path = self._version_path(version)
+        out = df.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of(df))
+        # One shuffle on the bucket gives one file per touched bucket, instead
+        # of one per bucket in every task of the merge.
+        out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self._log)
+            written = {r[0] for r in self.spark.read.parquet(path).select(BUCKET).distinct().collect()}
         except AnalysisException:
-            return None
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The newest committed version (older than ``before``), or an empty table."""
-        log = self._versions()
-        if log is not None:
-            if before is not None:
-                log = log.filter(F.col("version") < before)
-            row = log.orderBy(F.col("version").desc()).select("path").first()
-            if row is not None:
-                return self.spark.read.schema(self.schema).parquet(row.path)
-        return self.spark.createDataFrame([], self.schema)
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` (overwriting a partial earlier attempt), then log it."""
-        path = f"{self.root}/v{version:012d}"
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(int(version), path)], LOG_SCHEMA).write.mode("append").parquet(self._log)
-
-    def merge(self, batch: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Commit ``combine(previous_state, batch)`` as ``version``."""
-        self.commit(combine(self.latest(before=version), batch), version)
+            written = set()
+        rows = [(int(version), int(b), int(b) in written) for b in touched]
+        if rows:
+            self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self._log)
+
+    def merge(self, batch: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame],
+              batch_keys: DataFrame | None = None) -> None:
+        """Commit ``combine(previous rows of the touched buckets, batch)`` as
+        ``version``. ``batch_keys`` (default ``batch``) holds the key columns
+        that decide which buckets are touched."""
+        touched = self.touched(batch if batch_keys is None else batch_keys)
+        if touched:
+            self.commit(combine(self.latest(before=version, only=touched), batch), version, touched)
 
 
 def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,

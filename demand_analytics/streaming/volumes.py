@@ -2,8 +2,9 @@
 
 Rows for any month may arrive at any time, so no watermark closes a month.
 Each micro-batch is pre-aggregated to (material, month, outlet) partial sums
-and counts and merged into a versioned partial table by addition; the monthly
-totals, row counts and distinct outlet counts are read off that table.
+and counts and merged by addition into a versioned partial table bucketed on
+(material, outlet), so a batch rewrites only the buckets its rows fall in; the
+monthly totals, row counts and distinct outlet counts are read off that table.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def _add(state: DataFrame, batch: DataFrame) -> DataFrame:
 class MonthlyVolumeStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.partials = VersionedTable(spark, f"{root}/partials", PARTIAL_SCHEMA)
+        self.partials = VersionedTable(spark, f"{root}/partials", PARTIAL_SCHEMA, ["material_id", "outlet_id"])
         self.checkpoint = f"{root}/_checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -172,3 +172,29 @@ def test_trailing_window_holds_181_dates(spark, data_root, name):
     out = bk.trailing_180_days(spark, os.path.join(data_root, name))
     lo, hi = out.agg(F.min("check_in"), F.max("check_in")).first()
     assert (hi - lo).days <= 180
+
+
+def test_streamed_state_matches_batch_answer(spark, odd):
+    from demand_analytics.operators.cleaning import dedupe_latest
+    from demand_analytics.streaming.bookings import _sum_nights, occupying_nights, typed_extract
+
+    latest = dedupe_latest(typed_extract(read_table(spark, odd, "bookings")))
+    expected_status = {r.status_id: r["count"] for r in latest.groupBy("status_id").count().collect()}
+    got_status = {r.status_id: r.bookings for r in streams.bookings_stream_latest_state(spark, odd).collect()}
+    assert got_status == expected_status
+    expected_nights = sorted((tuple(r) for r in _sum_nights(occupying_nights(latest)).filter("rooms > 0")
+                              .select("property_id", "ds", "rooms", "bookings").collect()), key=str)
+    got_nights = sorted((tuple(r) for r in streams.occupancy_stream_by_night(spark, odd).collect()), key=str)
+    assert got_nights == expected_nights
+
+
+def test_streamed_volumes_match_batch_answer(spark, odd):
+    from demand_analytics.streaming.volumes import partial_sums
+
+    parts = partial_sums(read_table(spark, odd, "monthly_volumes"))
+    expected = sorted(((r.material_id, r.month, round(r.total, 6), r.rows, r.outlets) for r in parts.groupBy(
+        "material_id", "month").agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"),
+                                    F.count(F.lit(1)).alias("outlets")).collect()), key=str)
+    got = sorted(((r.material_id, r.month, round(r.total, 6), r.rows, r.outlets)
+                  for r in streams.volume_stream_monthly(spark, odd).collect()), key=str)
+    assert got == expected
