@@ -79,7 +79,8 @@ class BookingStateStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.state = state_table(spark, f"{root}/state")
-        self.nights = VersionedTable(spark, f"{root}/nights", NIGHTS_SCHEMA, ["property_id", "ds"])
+        self.nights = VersionedTable(spark, f"{root}/nights", NIGHTS_SCHEMA, ["property_id", "ds"],
+                                     can_empty=True)
         self.checkpoint = f"{root}/_checkpoint"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

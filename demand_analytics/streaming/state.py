@@ -30,15 +30,18 @@ BUCKET = "bucket"
 
 class VersionedTable:
     """An immutable-version table under ``root`` with a fixed ``schema``,
-    hash-bucketed on ``keys`` into ``buckets`` buckets.
+    hash-bucketed on ``keys`` into ``buckets`` buckets. ``can_empty`` says a
+    merge may leave a touched bucket without rows (a sum that cancels out);
+    only then is the written output listed to log which buckets hold rows.
 
     Size ``buckets`` so that one bucket's state is a comfortable task (for
     example state bytes / 256 MB); a batch rewrites only the buckets it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-                 buckets: int = 8):
+                 buckets: int = 8, can_empty: bool = False):
         self.spark = spark
+        self.can_empty = can_empty
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
@@ -87,10 +90,13 @@ class VersionedTable:
         # One shuffle on the bucket gives one file per touched bucket, instead
         # of one per bucket in every task of the merge.
         out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        try:
-            written = {r[0] for r in self.spark.read.parquet(path).select(BUCKET).distinct().collect()}
-        except AnalysisException:
-            written = set()
+        if self.can_empty:
+            try:
+                written = {r[0] for r in self.spark.read.parquet(path).select(BUCKET).distinct().collect()}
+            except AnalysisException:
+                written = set()
+        else:
+            written = {int(b) for b in touched}
         rows = [(int(version), int(b), int(b) in written) for b in touched]
         if rows:
             self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self._log)
