@@ -55,8 +55,12 @@ def monthly_pair_volumes(df: DataFrame, drop_year: int | None = 2019) -> DataFra
     """One row per outlet, product and month: rows with a valid month outside
     ``drop_year`` and a volume, exact copies counted once, volumes summed."""
     rows = valid_months(df, require_volume=True, drop_year=drop_year)
-    return (rows.select(*PAIR, "month_start", "volume_boxes").distinct()
-            .groupBy(*PAIR, "month_start").agg(F.sum("volume_boxes").alias("volume")))
+    # Within one (outlet, product, month) identical rows differ in nothing but
+    # the volume, so counting identical rows once is a sum of distinct volumes.
+    # Hashing the rows on the pair once satisfies this aggregate and the
+    # per-pair aggregates that follow, so the whole label build shuffles once.
+    return (rows.select(*PAIR, "month_start", "volume_boxes").repartition(*PAIR)
+            .groupBy(*PAIR, "month_start").agg(F.sum_distinct("volume_boxes").alias("volume")))
 
 
 def consecutive_months(months: Column, start: int, length: int) -> Column:
