@@ -34,6 +34,7 @@ def daily_kpis(bookings: DataFrame, capacity=DEFAULT_CAPACITY, keys: Sequence[st
 
     ``capacity`` is a number of rooms or the name of a column (for example a
     property's ``rooms_total`` joined beforehand and included in ``keys``).
+    Occupancy and RevPAR are null where the capacity is 0 or unknown.
     """
     keys = list(keys)
     nights = prorate_revenue(bookings)
@@ -42,9 +43,9 @@ def daily_kpis(bookings: DataFrame, capacity=DEFAULT_CAPACITY, keys: Sequence[st
     cap = _capacity(capacity)
     return daily.select(
         *keys, "ds", "room_nights", "revenue",
-        (100.0 * F.col("room_nights") / cap).alias("occupancy_pct"),
+        F.try_divide(100.0 * F.col("room_nights"), cap).alias("occupancy_pct"),
         _zero_if_undefined(F.col("revenue"), F.col("room_nights")).alias("adr"),
-        (F.col("revenue") / cap).alias("revpar"),
+        F.try_divide(F.col("revenue"), cap).alias("revpar"),
     )
 
 
@@ -66,9 +67,9 @@ def period_kpis(daily: DataFrame, freq: str = "W", capacity=DEFAULT_CAPACITY,
     cap = _capacity(capacity) * days
     return out.select(
         F.lit(freq).alias("freq"), *keys, "period_end", "room_nights", "revenue",
-        (100.0 * F.col("room_nights") / cap).alias("occupancy_pct"),
+        F.try_divide(100.0 * F.col("room_nights"), cap).alias("occupancy_pct"),
         _zero_if_undefined(F.col("revenue"), F.col("room_nights")).alias("adr"),
-        (F.col("revenue") / cap).alias("revpar"),
+        F.try_divide(F.col("revenue"), cap).alias("revpar"),
     )
 
 

@@ -222,6 +222,28 @@ def kpi_dashboard_job(spark: SparkSession, root: str, freq: str = "W", capacity=
                       "revpar")
 
 
+def property_monthly_kpis(spark: SparkSession, root: str, freq: str = "M", start=None, end=None,
+                          property_ids=None, channel_ids=None, agency_ids=None) -> DataFrame:
+    """Monthly (or daily, weekly) KPIs per property against that property's own
+    room capacity.
+
+    One row per reservation (its first extract) is sliced, joined to the small
+    property table for ``rooms_total`` (a broadcast), prorated over its nights
+    and rolled up per property and period. Periods between a property's first
+    and last occupied ones that hold nothing are zeros. A property with no
+    rooms on record has null occupancy and RevPAR.
+    """
+    df = cleaning.parse_booking_dates(cleaning.dedupe_first(read_table(spark, root, "bookings")))
+    df = cleaning.slice_bookings(df, start, end, property_ids, channel_ids, agency_ids)
+    capacity = read_table(spark, root, "properties").select("property_id", "rooms_total")
+    df = df.filter(F.col("property_id").isNotNull()).join(F.broadcast(capacity), "property_id", "left")
+    keys = ["property_id", "rooms_total"]
+    daily = kpis.daily_kpis(df, "rooms_total", keys).select(*keys, "ds", "room_nights", "revenue")
+    out = kpis.period_kpis(daily, freq, "rooms_total", keys)
+    return out.select("property_id", "period_end", "rooms_total", "room_nights", "revenue", "occupancy_pct",
+                      "adr", "revpar")
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what several of the queries above return; the tests compare each
 # query with its statement.
@@ -409,3 +431,31 @@ SELECT week_end, coalesce(rn, 0) AS room_nights, coalesce(rev, 0) AS revenue,
        CASE WHEN coalesce(rn, 0) = 0 THEN 0 ELSE rev / rn END AS adr, coalesce(rev, 0) / (7 * 735) AS revpar
 FROM cal LEFT JOIN w USING (week_end)
 """
+
+PROPERTY_MONTHLY_KPIS_SQL = """
+WITH f AS (
+  SELECT * FROM bookings
+  QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY
+    CASE WHEN regexp_full_match(snapshot_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(snapshot_at, '%Y-%m-%d %H:%M:%S') END ASC NULLS LAST, hash(booking_id)) = 1),
+b AS (SELECT *, CASE WHEN regexp_full_match(check_in, '[0-9]{8}') THEN try_strptime(check_in, '%Y%m%d')::DATE END AS ci
+      FROM f WHERE property_id IS NOT NULL),
+k AS (SELECT * FROM b WHERE nights IS NOT NULL AND rooms IS NOT NULL AND fare IS NOT NULL AND isfinite(fare)
+        AND nights > 0 AND ci IS NOT NULL),
+kn AS (SELECT property_id, (ci + i::INTEGER)::DATE AS ds, rooms, fare / nights AS revenue
+       FROM (SELECT *, unnest(range(nights)) AS i FROM k)),
+m AS (SELECT property_id, last_day(ds) AS period_end, sum(rooms) AS rn, sum(revenue) AS rev FROM kn GROUP BY ALL),
+cal AS (SELECT property_id, last_day(unnest(range(date_trunc('month', min(period_end)),
+                                                   date_trunc('month', max(period_end)) + INTERVAL 1 DAY,
+                                                   INTERVAL 1 MONTH))) AS period_end
+        FROM m GROUP BY property_id),
+j AS (SELECT cal.property_id, cal.period_end, p.rooms_total, coalesce(rn, 0) AS room_nights,
+             coalesce(rev, 0) AS revenue, day(cal.period_end) AS days
+      FROM cal LEFT JOIN m USING (property_id, period_end) LEFT JOIN properties p USING (property_id))
+SELECT property_id, period_end, rooms_total, room_nights, revenue,
+       CASE WHEN rooms_total IS NULL OR rooms_total = 0 THEN NULL ELSE 100.0 * room_nights / (rooms_total * days) END
+         AS occupancy_pct,
+       CASE WHEN room_nights = 0 THEN 0 ELSE revenue / room_nights END AS adr,
+       CASE WHEN rooms_total IS NULL OR rooms_total = 0 THEN NULL ELSE revenue / (rooms_total * days) END AS revpar
+FROM j
+"""

@@ -29,13 +29,14 @@ CASES = {
     "stay_length_summary": (bk.stay_length_summary, bk.STAY_LENGTH_SUMMARY_SQL),
     "trim_booking_outliers": (bk.trim_booking_outliers, bk.TRIM_BOOKING_OUTLIERS_SQL),
     "kpi_dashboard_job": (bk.kpi_dashboard_job, bk.KPI_DASHBOARD_SQL),
+    "property_monthly_kpis": (bk.property_monthly_kpis, bk.PROPERTY_MONTHLY_KPIS_SQL),
 }
 
 
 # With repeated extracts at one snapshot time, which row is first is a free
 # choice; the SQL and Spark may pick different ones, so those queries are
 # compared only on tables without such ties.
-TIE_DEPENDENT = {"kpi_dashboard_job"}
+TIE_DEPENDENT = {"kpi_dashboard_job", "property_monthly_kpis"}
 
 
 @pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
