@@ -70,6 +70,26 @@ def seasonal_arima_forecast(spark: SparkSession, root: str, horizon: int = HORIZ
                                                                  "status")
 
 
+def forecast_vs_actual(spark: SparkSession, root: str, horizon: int = HORIZON) -> DataFrame:
+    """Both per-property forecasters over the holdout, aligned to the actual
+    nightly rooms: one row per model, property and holdout date with the
+    forecast ``step`` (1 = first holdout date), so models are compared only at
+    equal horizons. Dates without an actual keep a null ``actual``.
+
+    The seasonal regression reads lags of actual rooms, so its steps are not
+    blind; the seasonal ARIMA forecasts every step from the training data only.
+    """
+    actual = _property_daily(spark, root).select("property_id", "ds", F.col("rooms").alias("actual"))
+    step = F.row_number().over(Window.partitionBy("property_id").orderBy("ds"))
+    regression = seasonal_regression_forecast(spark, root, horizon=horizon).select(
+        F.lit("seasonal_regression").alias("model"), "property_id", "ds", step.cast("int").alias("step"), "yhat")
+    arima = seasonal_arima_forecast(spark, root, horizon).select(
+        F.lit("seasonal_arima").alias("model"), "property_id", "ds", F.col("step").cast("int").alias("step"), "yhat")
+    aligned = regression.unionByName(arima).join(actual, ["property_id", "ds"], "left")
+    return aligned.select("model", "property_id", "ds", "step", "yhat", "actual",
+                          F.abs(F.col("actual") - F.col("yhat")).alias("abs_error"))
+
+
 def _total_series(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "daily-features")
     write_parquet(daily_features(spark, root), path)

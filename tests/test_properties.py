@@ -198,3 +198,15 @@ def test_streamed_volumes_match_batch_answer(spark, odd):
     got = sorted(((r.material_id, r.month, round(r.total, 6), r.rows, r.outlets)
                   for r in streams.volume_stream_monthly(spark, odd).collect()), key=str)
     assert got == expected
+
+
+def test_forecasts_align_to_actuals(spark, sf001):
+    from demand_analytics.plans import forecasting
+    out = forecasting.forecast_vs_actual(spark, sf001)
+    per = out.groupBy("model", "property_id").agg(F.count(F.lit(1)).alias("n"), F.min("step").alias("lo"),
+                                                  F.max("step").alias("hi"), F.count("actual").alias("with_actual"))
+    rows = per.collect()
+    assert {r.model for r in rows} == {"seasonal_regression", "seasonal_arima"}
+    for r in rows:
+        assert r.lo == 1 and r.hi == r.n <= 90
+        assert r.with_actual == r.n
