@@ -126,31 +126,52 @@ def classification_report(predicted: DataFrame, label: str = "label", prediction
     return rows.unionByName(macro).unionByName(weighted)
 
 
-def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+def roc_curve(scored: DataFrame, score: str = "score", label: str = "label", buckets: int = 64) -> DataFrame:
     """ROC points for every distinct score, highest first, plus the origin (with
     score +infinity), and the exact trapezoid area on every row (null unless
     both classes occur).
 
-    The cumulative counts run over the distinct-score histogram, one row per
-    distinct score; for very large tables with continuous scores use
-    ``binned_auc``.
+    The cumulative counts are a distributed prefix sum over the distinct-score
+    histogram: the scores are cut into ``buckets`` ordered ranges at
+    approximate quantiles (a few numbers on the driver), each range is summed
+    in its own window partition, and the running totals of the earlier ranges
+    (one small row per range) are added back. No step orders all scores in one
+    task, so tables with continuous scores are fine; ``binned_auc`` remains the
+    cheaper approximate option.
     """
     counts = score_counts(scored, score, label)
     origin = scored.sparkSession.range(1).select(F.lit(float("inf")).alias("score"), F.lit(0).cast("bigint").alias("pos"),
                                                   F.lit(0).cast("bigint").alias("neg"))
     pts = counts.unionByName(origin)
-    w = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy()
-    pts = (pts.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w))
-           .withColumn("P", F.sum("pos").over(whole)).withColumn("N", F.sum("neg").over(whole)))
-    pts = pts.withColumn("tpr", F.try_divide(F.col("tp").cast("double"), F.col("P"))).withColumn(
-        "fpr", F.try_divide(F.col("fp").cast("double"), F.col("N")))
-    order = Window.orderBy(F.col("score").desc())
-    area = (F.col("fpr") - F.lag("fpr").over(order)) * (F.col("tpr") + F.lag("tpr").over(order)) / 2.0
-    pts = pts.withColumn("_a", area)
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.sum(F.coalesce("_a", F.lit(0.0))).over(whole))
-    return pts.select("score", F.coalesce("fpr", F.lit(0.0)).alias("fpr"), F.coalesce("tpr", F.lit(0.0)).alias("tpr"),
-                      auc.alias("auc"))
+    finite = counts.filter(~F.isnan("score"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(finite.approxQuantile("score", probs, 0.001))) if buckets > 1 else []
+    # Range number: how many cuts lie at or above the score, so higher scores
+    # fall in lower ranges and equal scores share one range.
+    edges = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
+    pts = pts.withColumn("_b", F.size(F.filter(edges, lambda c: c >= F.col("score"))))
+    sums = pts.groupBy("_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_b", F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"),
+                          F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"))
+    totals = sums.agg(F.struct(F.sum("_bp").alias("p"), F.sum("_bn").alias("n")).alias("t")).scalar()
+    big_p, big_n = totals.getField("p"), totals.getField("n")
+    inside = Window.partitionBy("_b").orderBy(F.col("score").desc())
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    pts = (pts.join(F.broadcast(offsets), "_b")
+           .withColumn("tp", F.col("_op") + F.sum("pos").over(upto))
+           .withColumn("fp", F.col("_on") + F.sum("neg").over(upto)))
+    rate = {"tpr": ("tp", big_p), "fpr": ("fp", big_n)}
+    for name, (num, den) in rate.items():
+        pts = pts.withColumn(name, F.coalesce(F.try_divide(F.col(num).cast("double"), den), F.lit(0.0)))
+    prev_tpr = F.coalesce(F.lag("tpr").over(inside), F.coalesce(F.try_divide(F.col("_op").cast("double"), big_p),
+                                                                F.lit(0.0)))
+    prev_fpr = F.coalesce(F.lag("fpr").over(inside), F.coalesce(F.try_divide(F.col("_on").cast("double"), big_n),
+                                                                F.lit(0.0)))
+    pts = pts.withColumn("_a", (F.col("fpr") - prev_fpr) * (F.col("tpr") + prev_tpr) / 2.0)
+    area = pts.agg(F.sum("_a")).scalar()
+    auc = F.when((big_p > 0) & (big_n > 0), area)
+    return pts.select("score", "fpr", "tpr", auc.alias("auc"))
 
 
 def binned_auc(scored: DataFrame, score: str = "score", label: str = "label", bins: int = 10000) -> DataFrame:

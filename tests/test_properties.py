@@ -210,3 +210,21 @@ def test_forecasts_align_to_actuals(spark, sf001):
     for r in rows:
         assert r.lo == 1 and r.hi == r.n <= 90
         assert r.with_actual == r.n
+
+
+def test_roc_area_matches_rank_statistic(spark):
+    from demand_analytics.operators import evaluate
+    rng = np.random.default_rng(3)
+    labels = rng.integers(0, 2, size=3000)
+    # Rounded scores so that many ties cross the range cuts.
+    scores = np.round(rng.normal(labels * 0.7, 1.0), 2)
+    df = spark.createDataFrame([(int(y), float(s)) for y, s in zip(labels, scores)], "label int, score double")
+    pos, neg = scores[labels == 1], scores[labels == 0]
+    wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+    expected = wins / (len(pos) * len(neg))
+    curve = evaluate.roc_curve(df, buckets=16)
+    assert curve.count() == len(set(scores.tolist())) + 1
+    (auc,) = {r.auc for r in curve.collect()}
+    assert auc == pytest.approx(expected, abs=1e-12)
+    last = curve.orderBy("score").first()
+    assert (last.fpr, last.tpr) == (1.0, 1.0)
