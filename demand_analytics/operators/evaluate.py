@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,7 +140,9 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label", buc
     task, so tables with continuous scores are fine; ``binned_auc`` remains the
     cheaper approximate option.
     """
-    counts = score_counts(scored, score, label)
+    # The histogram feeds the range cuts, the range totals and the curve; keep
+    # it so the scoring upstream (often a model transform) runs once.
+    counts = score_counts(scored, score, label).persist(StorageLevel.MEMORY_AND_DISK)
     origin = scored.sparkSession.range(1).select(F.lit(float("inf")).alias("score"), F.lit(0).cast("bigint").alias("pos"),
                                                   F.lit(0).cast("bigint").alias("neg"))
     pts = counts.unionByName(origin)
