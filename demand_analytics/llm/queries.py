@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_analytics.llm import byte_bpe
+from demand_analytics.llm import byte_bpe, decontaminate, line_dedup, simhash, top_k
+from demand_analytics.llm.texts import numbered, stored
 from demand_analytics.sources.tables import table_path
 
 
@@ -33,3 +34,42 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded.select(
         F.col("doc_id").cast("long"), byte_bpe.token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(byte_bpe.decoder(ranks)("ids"), 256).alias("decoded_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats ten-word windows of benchmark items, and which items."""
+    docs = table(spark, sf_dir, "documents")
+    found = decontaminate.contamination(docs, table(spark, sf_dir, "benchmark"))
+    return numbered(docs, F.col("doc_id").cast("long")).join(found, "_row").select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the multi-line chunks that an earlier document holds.
+
+    ``removed`` lists the spans taken out of the original text and whose copy stays.
+    """
+    return line_dedup.without_repeated_chunks(table(spark, sf_dir, "documents"), removed="removed").select(
+        "doc_id", "text", "removed")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches among all embeddings for every hundredth embedding.
+
+    Components count as whole numbers of 1/1024. Vectors that are null or hold null or
+    non-finite components take no part, nor do rows without an id.
+    """
+    usable = "vec_id is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
+    vectors = table(spark, sf_dir, "embeddings").where(usable).select(
+        F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return top_k.top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fingerprint of every document and the smallest doc_id that links of near copies reach."""
+    docs = table(spark, sf_dir, "documents")
+    prints = stored(docs.select(F.col("doc_id").cast("long"), simhash.fingerprints()("text").alias("fingerprint")),
+                    "fingerprints")
+    return simhash.near_duplicates(prints).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

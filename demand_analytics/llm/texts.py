@@ -38,13 +38,15 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def keyed(docs: DataFrame, name: str = "_row") -> DataFrame:
-    """Number the rows of a stored table.
+def numbered(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``_row``, a number for each row of a stored table, with ``columns`` of it.
 
     The numbers follow the files and the order within them, so each later read of the same
     table gives every row its number again, repeated rows and rows without an id included.
+    Without ``columns``, the whole row comes as one struct ``_doc``: its column names then
+    meet no others.
     """
-    return docs.withColumn(name, F.monotonically_increasing_id())
+    return docs.select(F.monotonically_increasing_id().alias("_row"), *(columns or [F.struct("*").alias("_doc")]))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
