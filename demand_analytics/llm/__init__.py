@@ -6,3 +6,10 @@ through untouched. Operators over a whole corpus take a stored table (one that c
 be read again with the same rows) and write what they reuse under
 ``spark.checkpoint.dir``.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

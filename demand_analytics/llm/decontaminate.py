@@ -119,10 +119,9 @@ def find_entries(index: DataFrame, entries: list[tuple[int, list[str]]], window_
     words ``[start, end)`` that matches cover, merged where they touch, and how many of the
     matched windows were exact phrases.
     """
-    phrases = index.sparkSession.sparkContext.broadcast(Phrases(entries, window_words))
+    look = Phrases(entries, window_words)
 
     def matches(segment: dict) -> Iterator[dict]:
-        look = phrases.value
         n_words = segment["n_words"].values.to_numpy()
         ends = np.cumsum(n_words)
         found = list(look.search(segment["terms"].values, segment["counts"].values.to_numpy(),

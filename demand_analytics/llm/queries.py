@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_analytics.llm import byte_bpe, decontaminate, line_dedup, simhash, top_k
+from demand_analytics.llm import byte_bpe, decontaminate, line_dedup, quality, simhash, top_k, toxicity
 from demand_analytics.llm.texts import numbered, stored
 from demand_analytics.sources.tables import table_path
 
@@ -73,3 +73,31 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
                     "fingerprints")
     return simhash.near_duplicates(prints).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def training_labels(spark: SparkSession, sf_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """Labels outside the held-out fold, as ``doc_id`` and ``label``."""
+    return table(spark, sf_dir, "labels").where(fold("doc_id", folds) != held_out).select("doc_id", F.col(label).alias("label"))
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """The fold of a document, by the checksum of its id."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document; fold 0 of 5 is held out of the training labels."""
+    docs = table(spark, sf_dir, "documents")
+    weights = toxicity.fit(docs, training_labels(spark, sf_dir, "toxic", 5, 0))
+    return docs.select(F.col("doc_id").cast("long"), (fold("doc_id", 5) == 0).alias("held_out"),
+                       toxicity.scorer(weights)("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document; fold 1 of 3 is held out of the training labels."""
+    docs = table(spark, sf_dir, "documents")
+    machine = quality.fit(docs, training_labels(spark, sf_dir, "quality", 3, 1))
+    return docs.select(F.col("doc_id").cast("long"), (fold("doc_id", 3) == 1).alias("held_out"),
+                       quality.scorer(machine)("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
