@@ -113,7 +113,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
     def scale(raw):
         value = raw.values.copy()
         value[-len(STRUCTURE):] = np.clip((value[-len(STRUCTURE):] - mean) / spread, -5, 5)
-        return Vectors.sparse(width, raw.indices, value)
+        return Vectors.sparse(width, raw.indices[value != 0], value[value != 0])  # the trainer takes no stored zeros
 
     scaled = stored(rows.select("label", F.udf(scale, VectorUDT())("raw").alias("features")), "quality-scaled")
     model = FMClassifier(factorSize=FACTORS, stepSize=0.05, maxIter=150, regParam=1e-5, initStd=0.01, seed=1,
