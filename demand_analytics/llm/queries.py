@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_analytics.llm import byte_bpe, decontaminate, line_dedup, quality, simhash, top_k, toxicity
+from demand_analytics.llm import (byte_bpe, decontaminate, line_dedup, passage_dedup, quality, simhash, token_counts, top_k,
+                                  toxicity, warc)
 from demand_analytics.llm.texts import numbered, stored
 from demand_analytics.sources.tables import table_path
 
@@ -101,3 +102,20 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), (fold("doc_id", 3) == 1).alias("held_out"),
                        quality.scorer(machine)("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of tokens of every document under a unigram vocabulary."""
+    ranks = byte_bpe.read_ranks(spark, vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    count = token_counts.counter(token_counts.rank_scores(ranks))
+    return table(spark, sf_dir, "documents").select("doc_id", count("text").alias("n_tokens"))
+
+
+def page_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Metadata and plain-text WARC records of every crawled page."""
+    return warc.derivatives(warc.responses(table(spark, sf_dir, "pages")))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every passage that an earlier document holds, with its place and whose copy stays."""
+    return passage_dedup.repeated_passages(table(spark, sf_dir, "documents")).drop("_row")
