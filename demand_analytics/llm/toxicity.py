@@ -22,17 +22,14 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demand_analytics.llm.labelled import SAMPLE_ROWS, bucket, letters, sample
+from demand_analytics.llm.labelled import SAMPLE_ROWS, letters, sample
 from demand_analytics.llm.texts import blocks, by_blocks, stored
 
 #: Voters of each kind. All vote patterns together are at most 2 ** (2 * VOTERS).
 VOTERS = 6
 
-#: Letters of a word beginning, terms that voters hold in all, and features of the classifier.
-PREFIX, TERMS, BUCKETS = 5, 2000, 1 << 18
-
-#: Terms after which a scoring task starts remembering anew.
-CACHED_TERMS = 500_000
+#: Letters of a word beginning, terms that voters hold in all, and further terms that the classifier weighs.
+PREFIX, TERMS, FREQUENT_TERMS = 5, 2000, 20_000
 
 
 def terms(text: str | None) -> set[str]:
@@ -41,12 +38,8 @@ def terms(text: str | None) -> set[str]:
     return words | {w[:PREFIX] + "*" for w in words if len(w) > PREFIX}
 
 
-def mine_terms(training: DataFrame, limit: int = TERMS) -> list[str]:
-    """Terms that occur more often in toxic texts than chance explains, the surest first.
-
-    A term needs three toxic texts, log odds of three standard errors above none, and three
-    toxic texts for each clean one.
-    """
+def term_counts(training: DataFrame) -> DataFrame:
+    """In how many toxic and clean texts of the sample each term occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, clean = Counter(), Counter()
@@ -57,14 +50,21 @@ def mine_terms(training: DataFrame, limit: int = TERMS) -> list[str]:
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), pa.array([toxic[t] for t in seen], pa.int64()),
                                           pa.array([clean[t] for t in seen], pa.int64())], ["term", "toxic", "clean"])
 
-    sizes = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
-    a, b, toxic, clean = F.col("a") + 0.5, F.col("b") + 0.5, sizes.get(1, 0) + 1, sizes.get(0, 0) + 1
+    return training.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def mine_terms(counted: DataFrame, toxic_texts: int, clean_texts: int, limit: int = TERMS) -> list[str]:
+    """Terms that occur more often in toxic texts than chance explains, the surest first.
+
+    A term needs three toxic texts, log odds of three standard errors above none, and three
+    toxic texts for each clean one.
+    """
+    a, b, toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5, toxic_texts + 1, clean_texts + 1
     odds = F.log(a / (toxic - a)) - F.log(b / (clean - b))
     error = F.sqrt(1 / a + 1 / (toxic - a) + 1 / b + 1 / (clean - b))
-    counted = training.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(
-        F.sum("toxic").alias("a"), F.sum("clean").alias("b"))
-    found = counted.where("a >= 3 and a >= 3 * b").withColumn("surely", odds - 3 * error).where("surely > 0").orderBy(
-        F.desc("surely"), "term").limit(limit)
+    found = counted.where("toxic >= 3 and toxic >= 3 * clean").withColumn("surely", odds - 3 * error).where(
+        "surely > 0").orderBy(F.desc("surely"), "term").limit(limit)
     return [r.term for r in found.collect()]
 
 
@@ -150,24 +150,31 @@ class LabelModel:
         return float(self._posterior(self._bits(np.array([marks])))[0])
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[int, float]:
-    """Weights of the linear classifier by feature number; -1 holds the constant.
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, float]:
+    """Weights of the linear classifier by term; the empty term holds the constant.
 
     ``labels`` (``doc_id``, ``label``) only serve to mine the voters' terms, from about
     ``sample_rows`` documents at most; the classifier is trained on the same texts with
-    the label model's posteriors. The label model reads every document. Without any toxic
-    label no voter has terms, and every text scores near 0.
+    the label model's posteriors. It weighs the voters' terms and the most frequent others.
+    The label model reads every document. Without any toxic label no voter has terms, and
+    every text scores near 0.
     """
     training = stored(sample(docs, labels, sample_rows), "toxicity-sample")
-    voter = voters(mine_terms(training))
-    if not voter:
-        return {-1: math.log(1e-3)}
+    counted = stored(term_counts(training), "toxicity-terms")
+    toxic = training.where("label = 1").count()
+    mined = mine_terms(counted, toxic, training.count() - toxic)
+    if not mined:
+        return {"": math.log(1e-3)}
+    voter = voters(mined)
     model = LabelModel(vote_counts(docs, voter))
-    chance = F.udf(lambda text: model.probability(votes(text, voter)), "double")
+    frequent = counted.orderBy(F.desc(F.col("toxic") + F.col("clean")), "term").limit(FREQUENT_TERMS).collect()
+    weighed = list(dict.fromkeys(mined + [r.term for r in frequent]))
+    number = {term: i for i, term in enumerate(weighed)}
 
     def vector(text: str):
-        return Vectors.sparse(BUCKETS, [(i, 1.0) for i in sorted({bucket(t, BUCKETS) for t in terms(text)})])
+        return Vectors.sparse(len(number), [(i, 1.0) for i in sorted(number[t] for t in number.keys() & terms(text))])
 
+    chance = F.udf(lambda text: model.probability(votes(text, voter)), "double")
     rows = stored(training.select(F.udf(vector, VectorUDT())("text").alias("features"), chance("text").alias("p")),
                   "toxicity-features")
     both = rows.select("features", F.explode(F.array(
@@ -176,40 +183,23 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> d
     trained = LogisticRegression(weightCol="weight", maxIter=60, regParam=1e-4, elasticNetParam=1.0).fit(
         both.where("weight > 0.001"))
     weights = trained.coefficients.toArray()
-    return {int(i): float(weights[i]) for i in np.flatnonzero(weights)} | {-1: float(trained.intercept)}
-
-
-class _TermWeights(dict):
-    """The weight of each term seen so far."""
+    return {weighed[i]: float(weights[i]) for i in np.flatnonzero(weights)} | {"": float(trained.intercept)}
 
-    def __init__(self, weights: dict[int, float]):
-        super().__init__()
-        self.weights = weights
 
-    def __missing__(self, term: str) -> float:
-        if len(self) > CACHED_TERMS:
-            self.clear()
-        self[term] = found = self.weights.get(bucket(term, BUCKETS), 0.0)
-        return found
-
-
-def scorer(weights: dict[int, float]):
+def scorer(weights: dict[str, float]):
     """A column function from text to its toxicity between 0 and 1; null counts as empty."""
 
-    @F.arrow_udf("double")
-    def compute(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _TermWeights(weights)
+    def score(text: str | None) -> float:
+        total = weights[""] + sum(weights[t] for t in weights.keys() & terms(text))
+        return 1 / (1 + math.exp(-max(-500.0, min(500.0, total))))
 
-        def score(text: str | None) -> float:
-            total = weights[-1] + sum(map(known.__getitem__, terms(text)))
-            return 1 / (1 + math.exp(-max(-500.0, min(500.0, total))))
-
-        for batch in texts:
-            yield by_blocks(lambda block: [score(t) for t in block], batch, pa.float64())
+    @F.arrow_udf("double")
+    def compute(texts: pa.Array) -> pa.Array:
+        return by_blocks(lambda block: [score(t) for t in block], texts, pa.float64())
 
     return compute
 
 
-def without_toxic(docs: DataFrame, weights: dict[int, float], threshold: float = 0.5) -> DataFrame:
+def without_toxic(docs: DataFrame, weights: dict[str, float], threshold: float = 0.5) -> DataFrame:
     """The rows whose text scores below ``threshold``, with all their columns."""
     return docs.where(scorer(weights)("text") < threshold)

@@ -64,4 +64,4 @@ def test_odd_texts_and_missing_labels(spark):
         for score in (toxicity.scorer(toxicity.fit(docs, known)), quality.scorer(quality.fit(docs, known))):
             out = docs.select("*", score("text").alias("p")).collect()
             assert len(out) == len(TEXTS) and all(0 <= r.p <= 1 and r.score == "mine" for r in out)
-    assert toxicity.without_toxic(docs.limit(0), {-1: 0.0}).count() == 0
+    assert toxicity.without_toxic(docs.limit(0), {"": 0.0}).count() == 0
