@@ -21,9 +21,8 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_analytics.operators import evaluate
@@ -53,22 +52,23 @@ class FeatureSpec:
         return names + list(self.numeric)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The preparation as a table ``(kind, column, level, lo, hi)`` for storage."""
+        """The preparation as a table for storage; ``position`` keeps the order of the features."""
         rows = [("level", c, lv, None, None) for c, lvs in self.levels.items() for lv in lvs]
         rows += [("bounds", c, None, float(lo), float(hi)) for c, (lo, hi) in self.bounds.items()]
-        return spark.createDataFrame(rows, "kind string, column string, level string, lo double, hi double")
+        return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                     "position int, kind string, column string, level string, lo double, hi double")
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "FeatureSpec":
         spec = cls()
         numeric = []
-        for r in df.orderBy("kind", "column", "level").collect():
+        for r in df.orderBy("position").collect():
             if r.kind == "level":
                 spec.levels.setdefault(r.column, []).append(r.level)
             else:
                 spec.bounds[r.column] = (r.lo, r.hi)
                 numeric.append(r.column)
-        spec.numeric = tuple(sorted(numeric))
+        spec.numeric = tuple(numeric)
         return spec
 
 
@@ -115,11 +115,11 @@ def with_balanced_weight(df: DataFrame, label: str = "success", out: str = "weig
     """Instance weights: balanced (total / (2 * class count)) or a fixed positive weight."""
     if positive_weight is not None:
         return df.withColumn(out, F.when(F.col(label) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0)))
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    whole = Window.partitionBy()
-    weights = counts.select(label, (F.sum("_n").over(whole) / (F.count(F.lit(1)).over(whole) * F.col("_n")))
-                            .alias(out))
-    return df.join(weights, label, "left")
+    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    weight = F.lit(None).cast("double")
+    for value, n in counts.items():
+        weight = F.when(F.col(label).eqNullSafe(F.lit(value)), sum(counts.values()) / (len(counts) * n)).otherwise(weight)
+    return df.withColumn(out, weight)
 
 
 def probability_of_success(scored: DataFrame, out: str = "probability") -> DataFrame:
@@ -127,17 +127,26 @@ def probability_of_success(scored: DataFrame, out: str = "probability") -> DataF
     return scored.withColumn(out, vector_to_array(F.col("probability")).getItem(1))
 
 
+#: The deepest trees that MLlib grows; trees and forests may use it all.
+MAX_DEPTH = 30
+
 MODEL_CONFIGS: dict[str, dict[str, dict]] = {
     "logistic": {f"C={c}": {"C": c} for c in (0.01, 0.1, 1.0, 5.0, 10.0)},
-    "tree": {"gini_depth10": {"impurity": "gini", "maxDepth": 10},
-             "entropy_depth20": {"impurity": "entropy", "maxDepth": 20},
-             "gini_depth30": {"impurity": "gini", "maxDepth": 30}},
+    "tree": {"gini": {"impurity": "gini"},
+             "entropy_min5": {"impurity": "entropy", "minInstancesPerNode": 5},
+             "gini_min3": {"impurity": "gini", "minInstancesPerNode": 3}},
     "forest": {"trees50_sqrt": {"numTrees": 50, "featureSubsetStrategy": "sqrt"},
                "trees100_log2": {"numTrees": 100, "featureSubsetStrategy": "log2"},
-               "trees150_sqrt": {"numTrees": 150, "featureSubsetStrategy": "sqrt"},
-               "trees200_sqrt": {"numTrees": 200, "featureSubsetStrategy": "sqrt", "minInstancesPerNode": 2},
-               "trees300_log2": {"numTrees": 300, "featureSubsetStrategy": "log2", "minInstancesPerNode": 4}},
-    "boosted": {f"pos_weight={w}": {"positive_weight": w} for w in (2, 3, 4, 5)},
+               "trees200_sqrt": {"numTrees": 200, "featureSubsetStrategy": "sqrt"},
+               "trees150_sqrt_min2": {"numTrees": 150, "featureSubsetStrategy": "sqrt", "minInstancesPerNode": 2},
+               "trees300_log2_min2": {"numTrees": 300, "featureSubsetStrategy": "log2", "minInstancesPerNode": 2}},
+    "boosted": {"pos_weight=3": {"positive_weight": 3, "maxIter": 500, "stepSize": 0.1, "maxDepth": 6},
+                "pos_weight=4": {"positive_weight": 4, "maxIter": 1000, "stepSize": 0.05, "maxDepth": 8},
+                "pos_weight=2": {"positive_weight": 2, "maxIter": 800, "stepSize": 0.2, "maxDepth": 4,
+                                 "featureSubsetStrategy": "0.8"},
+                "pos_weight=5": {"positive_weight": 5, "maxIter": 600, "stepSize": 0.15, "maxDepth": 10},
+                "pos_weight=3.5": {"positive_weight": 3.5, "maxIter": 1200, "stepSize": 0.07, "maxDepth": 6,
+                                   "featureSubsetStrategy": "0.9"}},
     "naive_bayes": {"gaussian": {}},
 }
 
@@ -153,16 +162,20 @@ def make_classifier(kind: str, params: Mapping, n_weighted_rows: float | None =
         return LogisticRegression(regParam=reg, elasticNetParam=0.0, standardization=False,
                                   weightCol="weight", maxIter=200, **common)
     if kind == "tree":
-        return DecisionTreeClassifier(impurity=params["impurity"], maxDepth=min(int(params["maxDepth"]), 30),
+        return DecisionTreeClassifier(impurity=params["impurity"], maxDepth=params.get("maxDepth", MAX_DEPTH),
+                                      minInstancesPerNode=params.get("minInstancesPerNode", 1),
                                       weightCol="weight", seed=seed, **common)
     if kind == "forest":
         return RandomForestClassifier(numTrees=params["numTrees"],
                                       featureSubsetStrategy=params.get("featureSubsetStrategy", "sqrt"),
                                       minInstancesPerNode=params.get("minInstancesPerNode", 1),
-                                      maxDepth=params.get("maxDepth", 12), weightCol="weight", seed=seed, **common)
+                                      maxDepth=params.get("maxDepth", MAX_DEPTH), maxMemoryInMB=1024,
+                                      weightCol="weight", seed=seed, **common)
     if kind == "boosted":
-        return GBTClassifier(maxIter=params.get("maxIter", 50), maxDepth=params.get("maxDepth", 5),
-                             stepSize=params.get("stepSize", 0.1), weightCol="weight", seed=seed, **common)
+        return GBTClassifier(maxIter=params.get("maxIter", 500), maxDepth=params.get("maxDepth", 6),
+                             stepSize=params.get("stepSize", 0.1), maxMemoryInMB=1024,
+                             featureSubsetStrategy=params.get("featureSubsetStrategy", "all"),
+                             weightCol="weight", seed=seed, **common)
     if kind == "naive_bayes":
         return NaiveBayes(modelType="gaussian", weightCol="weight", **common)
     raise ValueError(f"unknown classifier kind {kind!r}")
@@ -174,12 +187,22 @@ def weighted_training_rows(train: DataFrame, kind: str, params: Mapping) -> Data
     return with_balanced_weight(train)
 
 
-def fit_classifier(train: DataFrame, kind: str, params: Mapping, seed: int = 42) -> Model:
+def fit_classifier(train: DataFrame, kind: str, params: Mapping, seed: int = 42,
+                   validation: DataFrame | None = None) -> Model:
+    """Fit one configuration. Boosting stops when its error on ``validation``
+    (rows like those of ``train``) no longer falls, if that table is given."""
     weighted = weighted_training_rows(train, kind, params)
     total = None
     if kind == "logistic":
         total = weighted.agg(F.sum("weight")).first()[0]
-    return make_classifier(kind, params, total, seed).fit(weighted)
+    estimator = make_classifier(kind, params, total, seed)
+    if kind == "boosted" and validation is not None and not validation.isEmpty():
+        held = weighted_training_rows(validation, kind, params)
+        columns = ["features", "success", "weight"]
+        weighted = weighted.select(*columns, F.lit(False).alias("held")).unionByName(
+            held.select(*columns, F.lit(True).alias("held")))
+        estimator = estimator.setValidationIndicatorCol("held")
+    return estimator.fit(weighted)
 
 
 def test_metrics(model: Model, test: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -192,12 +215,12 @@ def test_metrics(model: Model, test: DataFrame, threshold: float = 0.5) -> DataF
 
 
 def compare_configs(train: DataFrame, test: DataFrame, kind: str,
-                    configs: Mapping[str, Mapping] | None = None) -> DataFrame:
+                    configs: Mapping[str, Mapping] | None = None, validation: DataFrame | None = None) -> DataFrame:
     """One row of test metrics per configuration of one model kind."""
     configs = configs or MODEL_CONFIGS[kind]
     out = None
     for name, params in configs.items():
-        model = fit_classifier(train, kind, params)
+        model = fit_classifier(train, kind, params, validation=validation)
         part = test_metrics(model, test).select(F.lit(name).alias("config"), "*")
         out = part if out is None else out.unionByName(part)
     return out
@@ -228,7 +251,3 @@ def kmeans_segments(points: DataFrame, k: int = 5, features: str = "features", w
     if weight:
         km = km.setWeightCol(weight)
     return km.fit(points)
-
-
-def vector_features(df: DataFrame, columns: Sequence[str], out: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="keep").transform(df)

@@ -45,13 +45,34 @@ def parse_booking_dates(bookings: DataFrame, with_bad_count: bool = False) -> Da
     return out.withColumns(parsed)
 
 
+def coerce_id(c: str) -> Column:
+    """Text holding a whole number, also with zero decimals or spaces around it, as that
+    number; null for any other text."""
+    digits = F.regexp_extract(F.col(c), r"^\s*([+-]?[0-9]+)(\.0*)?\s*$", 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
+
+
+def intake(feed: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Booking records as a front end sends them, typed and with their status name.
+
+    Ids arrive as text and dates as ``yyyyMMdd``; what cannot be read becomes null, as do
+    non-finite fares. Every record is returned, also those without a check-in date.
+    """
+    typed = feed.select(
+        "booking_id", parse_yyyymmdd_int("booked_on").alias("booked_on"), parse_yyyymmdd("check_in").alias("check_in"),
+        "nights", "rooms", F.when(~F.isnan("fare") & (F.abs("fare") != float("inf")), F.col("fare")).alias("fare"),
+        *[coerce_id(c).alias(c) for c in ("property_id", "channel_id", "agency_id", "status_id")])
+    return typed.join(statuses.select("status_id", "status_name"), "status_id", "left").select(
+        *typed.columns, "status_name")
+
+
 def _snapshot_order(df: DataFrame, ts_col: str) -> Column:
     """The extract time as a timestamp, parsing text when the column is still raw."""
     dtype = dict(df.dtypes)[ts_col]
     return parse_snapshot_ts(ts_col) if dtype == "string" else F.col(ts_col)
 
 
-TIE_BREAK_COLUMNS = ("status_id", "check_in", "check_out", "nights", "rooms", "fare")
+TIE_BREAK_COLUMNS = ("status_id", "check_in", "check_out", "nights", "rooms", "fare", "property_id")
 
 
 def _row_fingerprint(df: DataFrame, columns=TIE_BREAK_COLUMNS) -> Column:
@@ -290,7 +311,7 @@ def clean_bookings(bookings: DataFrame, channels: DataFrame, properties: DataFra
     normalised agency city key.
 
     ``materialize``, when given, is applied to the deduplicated rows before the
-    quantiles are taken (for example a reliable checkpoint), so the shuffle of
+    quantiles are taken (for example a stored table), so the shuffle of
     the raw extracts runs once and feeds both the bounds and the filter.
     """
     # Deduplicate on the raw rows (the snapshot text is parsed for the order)
@@ -298,6 +319,8 @@ def clean_bookings(bookings: DataFrame, channels: DataFrame, properties: DataFra
     # over the shuffle partitions and only one row per reservation is left.
     df = parse_booking_dates(dedupe_first(bookings))
     df = filter_non_negative(df)
+    df = df.select("booking_id", "snapshot_at", "booked_on", "check_in", "registered_on", "check_out", *COUNT_MEASURES,
+                   "fare", "property_id", "channel_id", "agency_id", "status_id")
     if materialize is not None and pct is not None:
         df = materialize(df)
     if pct is not None:

@@ -136,6 +136,67 @@ def score_seasonal_regression(rows: DataFrame, model: DataFrame, keys: Sequence[
     return out.drop(*[f"c__{t}" for t in all_terms])
 
 
+def _history_regressors(y: np.ndarray, names: Sequence[str]) -> dict[str, float]:
+    """Lags (``lag_n``), means (``mean_n``) and deviations (``std_n``) of the days
+    before the next one. While there are fewer days, the mean of those there are
+    stands in, and 0 for a deviation."""
+    out = {}
+    for name in names:
+        kind, n = name.split("_")
+        n = int(n)
+        if len(y) < n or not len(y):
+            out[name] = 0.0 if kind == "std" or not len(y) else float(np.mean(y))
+        else:
+            out[name] = {"lag": lambda: y[-n], "mean": lambda: np.mean(y[-n:]), "std": lambda: np.std(y[-n:], ddof=1)}[kind]()
+    return out
+
+
+def forecast_seasonal_regression(frame: DataFrame, keys: Sequence[str], terms: Sequence[str], target: str = "rooms",
+                                 alpha: float = 1.0, interval=INTERVAL) -> DataFrame:
+    """Fit each series on its ``train`` dates and forecast its ``test`` dates blind.
+
+    ``frame`` has ``ds``, ``split`` and, for every date, those ``terms`` that the date
+    alone decides. Terms named ``lag_n``, ``mean_n`` and ``std_n`` come from the target:
+    from actual values while training, from earlier forecasts afterwards, so no actual
+    value of a test date is read. The interval comes from the errors of the same forecast
+    made for the last training dates. Returns ``(keys..., ds, yhat, yhat_lower,
+    yhat_upper)``; forecasts are never negative.
+    """
+    keys = list(keys)
+    own = [t for t in terms if t.split("_")[0] in ("lag", "mean", "std")]
+    known = [t for t in terms if t not in own]
+    key_schema = ", ".join(f"{k} {t}" for k, t in frame.select(*keys).dtypes)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        is_test = (pdf["split"] == "test").to_numpy()
+        n, x = int((~is_test).sum()), pdf[known].to_numpy(dtype="float64")
+        y = pdf[target].to_numpy(dtype="float64")[:n]
+        past = np.array([[v for v in _history_regressors(y[:t], own).values()] for t in range(n)]).reshape(n, len(own))
+
+        def predict(until: int, horizon: int) -> np.ndarray:
+            if until < 2 or np.std(y[:until]) == 0:
+                return np.full(horizon, y[:until].mean() if until else 0.0)
+            constant, beta = _ridge_fit(np.column_stack([x[:until], past[:until]]), y[:until], alpha)
+            seen = list(y[:until])
+            for t in range(until, until + horizon):
+                row = [*x[t], *_history_regressors(np.array(seen[-400:]), own).values()]
+                seen.append(max(constant + float(np.dot(beta, row)), 0.0))
+            return np.array(seen[until:])
+
+        horizon = int(is_test.sum())
+        yhat = predict(n, horizon)
+        held = min(horizon, n // 3)
+        errors = y[n - held:] - predict(n - held, held) if held else np.zeros(1)
+        low, high = np.quantile(errors, interval[0]), np.quantile(errors, interval[1])
+        out = pdf.loc[is_test, [*keys, "ds"]].copy()
+        out["yhat"], out["yhat_lower"], out["yhat_upper"] = yhat, np.maximum(yhat + min(low, 0), 0), yhat + max(high, 0)
+        return out
+
+    return frame.select(*keys, "ds", "split", target, *known).groupBy(*keys).applyInPandas(
+        run, f"{key_schema}, ds date, yhat double, yhat_lower double, yhat_upper double")
+
+
 def finite_or_null(c: str) -> Column:
     x = F.col(c)
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
@@ -143,65 +204,80 @@ def finite_or_null(c: str) -> Column:
 
 # ---------------------------------------------------------------- seasonal ARIMA
 
-def _lagged(v: np.ndarray, lags: Sequence[int], start: int) -> np.ndarray:
-    return np.column_stack([v[start - lag: len(v) - lag] for lag in lags]) if lags else np.empty((len(v) - start, 0))
+def _expanded(plain: np.ndarray, seasonal: np.ndarray, s: int) -> np.ndarray:
+    """Lag weights 1, 2, ... of the product of a plain and a seasonal polynomial
+    ``1 - w1 B - w2 B^2 ...``."""
+    far = np.zeros(s * len(seasonal) + 1)
+    far[0], far[s::s] = 1.0, -seasonal
+    return -np.convolve(np.concatenate(([1.0], -plain)), far)[1:]
+
+
+def _innovations(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """One-step errors of an ARMA model, with nothing before the first value."""
+    open_errors = np.convolve(w, np.concatenate(([1.0], -ar)))[:len(w)]
+    eps = np.zeros(len(w) + len(ma))
+    back = ma[::-1]
+    for t, value in enumerate(open_errors):
+        eps[t + len(ma)] = value + back @ eps[t:t + len(ma)]
+    return eps[len(ma):]
 
 
 def sarima_forecast_array(y: np.ndarray, horizon: int, order=(3, 1, 6), seasonal=(1, 1, 1, 7),
-                          long_ar: int = 28) -> tuple[np.ndarray, str]:
-    """Forecast ``horizon`` steps with a seasonal ARIMA fitted by Hannan-Rissanen.
-
-    The series is differenced once and once seasonally; a long autoregression
-    estimates the innovations; then the differenced series is regressed on its
-    own lags and the lagged innovations, using the expanded multiplicative lag
-    sets. Forecasts set future innovations to 0 and integrate back. Returns
-    the forecast and a status; unusable fits fall back to seasonal naive.
+                          rounds: int = 25) -> tuple[np.ndarray, str]:
+    """Forecast ``horizon`` steps with a seasonal ARIMA, differenced once and once seasonally.
+
+    The weights minimise the sum of squared one-step errors (Levenberg-Marquardt steps from
+    an exponential smoothing start). Forecasts set future errors to 0, integrate back and
+    are never negative. Returns the forecast and a status: ``fitted``, or
+    ``seasonal_naive`` where a series is constant or too short for the weights, or its
+    forecast diverges, and the last season is repeated.
     """
     p, _, q = order
     sp, _, sq, s = seasonal
     y = np.asarray(y, dtype="float64")
-    naive = np.array([y[len(y) - s + (i % s)] for i in range(horizon)]) if len(y) >= s else np.full(horizon, y[-1] if len(y) else 0.0)
-    if len(y) < 4 * s + long_ar + 2 * (p + q + s) or np.std(y) == 0:
+    last = y[-s:] if len(y) >= s else y[-1:] if len(y) else np.zeros(1)
+    naive = np.array([last[i % len(last)] for i in range(horizon)])
+    if len(y) < 4 * (p + q + s * (sp + sq + 1)) or np.std(y) == 0:
         return naive, "seasonal_naive"
     w = np.diff(y)
     w = w[s:] - w[:-s]
-    ar_lags = sorted({*range(1, p + 1), *[s * j for j in range(1, sp + 1)],
-                      *[s * j + i for j in range(1, sp + 1) for i in range(1, p + 1)]})
-    ma_lags = sorted({*range(1, q + 1), *[s * j for j in range(1, sq + 1)],
-                      *[s * j + i for j in range(1, sq + 1) for i in range(1, q + 1)]})
-    try:
-        m = long_ar
-        x1 = _lagged(w, range(1, m + 1), m)
-        coef1, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(x1)), x1]), w[m:], rcond=None)
-        eps = np.zeros_like(w)
-        eps[m:] = w[m:] - np.column_stack([np.ones(len(x1)), x1]) @ coef1
-        start = m + max(max(ar_lags), max(ma_lags))
-        xa = _lagged(w, ar_lags, start)
-        xm = _lagged(eps, ma_lags, start)
-        design = np.column_stack([np.ones(len(xa)), xa, xm])
-        coef, *_ = np.linalg.lstsq(design, w[start:], rcond=None)
-        c, phi, theta = coef[0], coef[1:1 + len(ar_lags)], coef[1 + len(ar_lags):]
-        wf = list(w)
-        ef = list(eps)
-        for _ in range(horizon):
-            nxt = c + sum(phi[i] * wf[-lag] for i, lag in enumerate(ar_lags)) + sum(
-                theta[i] * ef[-lag] for i, lag in enumerate(ma_lags))
-            wf.append(nxt)
-            ef.append(0.0)
-        w_new = np.array(wf[len(w):])
-        d = list(np.diff(y))
-        yy = list(y)
-        for i in range(horizon):
-            dn = w_new[i] + d[-s]
-            d.append(dn)
-            yy.append(yy[-1] + dn)
-        fc = np.array(yy[len(y):])
-        bound = 10.0 * (np.max(np.abs(y)) + 1.0)
-        if not np.all(np.isfinite(fc)) or np.max(np.abs(fc)) > bound:
-            return naive, "seasonal_naive"
-        return fc, "fitted"
-    except np.linalg.LinAlgError:
+
+    def errors(weights: np.ndarray) -> np.ndarray:
+        ar = _expanded(weights[:p], weights[p:p + sp], s)
+        ma = _expanded(weights[p + sp:p + sp + q], weights[p + sp + q:], s)
+        with np.errstate(all="ignore"):
+            return _innovations(w, ar, ma)
+
+    weights = np.zeros(p + sp + q + sq)
+    weights[p + sp], weights[p + sp + q:] = 0.8, 0.8 / sq
+    now, damping = errors(weights), 1e-2
+    for _ in range(rounds):
+        slope = np.column_stack([(errors(weights + step) - now) / 1e-5 for step in np.eye(len(weights)) * 1e-5])
+        normal = slope.T @ slope
+        while damping < 1e6:
+            moved = weights - np.linalg.solve(normal + damping * np.diag(np.diag(normal) + 1e-9), slope.T @ now)
+            after = errors(moved)
+            if np.abs(after).max() < 1e100 and after @ after < now @ now:
+                break
+            damping *= 10
+        else:
+            break
+        gain = 1 - (after @ after) / (now @ now)
+        weights, now, damping = moved, after, damping / 10
+        if gain < 1e-5:
+            break
+    ar = _expanded(weights[:p], weights[p:p + sp], s)
+    ma = _expanded(weights[p + sp:p + sp + q], weights[p + sp + q:], s)
+    ahead, eps, steps, level = list(w), list(now), list(np.diff(y)), list(y)
+    for _ in range(horizon):
+        ahead.append(float(ar @ ahead[:-len(ar) - 1:-1] - ma @ eps[:-len(ma) - 1:-1]))
+        eps.append(0.0)
+        steps.append(ahead[-1] + steps[-s])
+        level.append(level[-1] + steps[-1])
+    forecast = np.array(level[len(y):])
+    if not np.all(np.isfinite(forecast)) or np.abs(forecast).max() > 10 * (np.abs(y).max() + 1):
         return naive, "seasonal_naive"
+    return np.maximum(forecast, 0.0), "fitted"
 
 
 def sarima_per_series(history: DataFrame, keys: Sequence[str], horizon: int = 90, target: str = "y",
@@ -293,8 +369,3 @@ def fit_window_regression(train: DataFrame, reg_param: float = 10.0, elastic_net
     lr = LinearRegression(featuresCol="features", labelCol="target", regParam=reg_param,
                           elasticNetParam=elastic_net, standardization=True, maxIter=200)
     return lr.fit(train)
-
-
-def forecast_schema_fields(keys_schema: T.StructType) -> T.StructType:
-    return T.StructType([*keys_schema.fields, T.StructField("ds", T.DateType()),
-                         T.StructField("yhat", T.DoubleType())])

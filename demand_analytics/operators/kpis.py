@@ -146,7 +146,7 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int = 30) -> Dat
     lo, hi = stats.getField("lo"), stats.getField("hi")
     nbins = F.when(hi > lo, F.lit(bins)).otherwise(F.lit(1))
     width = F.when(hi > lo, (hi - lo) / bins).otherwise(F.lit(0.0))
-    bin_of = F.when(hi > lo, F.least(F.floor((F.col("_v") - lo) / width).cast("int") + 1, F.lit(bins))).otherwise(1)
+    bin_of = F.when(hi > lo, F.least(F.floor((F.col("_v") - lo) * bins / (hi - lo)).cast("int") + 1, F.lit(bins))).otherwise(1)
     counts = data.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = (values.sparkSession.range(1).filter(lo.isNotNull())
             .select(F.explode(F.sequence(F.lit(1), nbins)).alias("bin")))
@@ -164,6 +164,30 @@ def lead_time_histogram(bookings: DataFrame, bins: int = 30) -> DataFrame:
     return equal_width_histogram(lead, "lead", bins)
 
 
+PACE_DAYS = (0, 7, 14, 30, 60, 90)
+
+
+def booking_pace(bookings: DataFrame, days_ahead=PACE_DAYS) -> DataFrame:
+    """Room-nights on the books so many days ahead, per property and month of stay.
+
+    Each booking counts on every night from check-in to the day before check-out, in that
+    night's month. ``share`` compares with all room-nights of the month, whenever booked.
+    """
+    rows = bookings.filter(F.col("property_id").isNotNull() & F.col("booked_on").isNotNull()
+                           & (F.col("check_in") < F.col("check_out")))
+    nights = rows.select("property_id", "booked_on", F.col("rooms").cast("bigint").alias("rooms"),
+                         F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("ds"))
+    ahead = F.datediff("ds", "booked_on")
+    sums = nights.groupBy("property_id", F.trunc("ds", "month").alias("month")).agg(
+        F.sum("rooms").alias("total"),
+        *[F.coalesce(F.sum(F.when(ahead >= d, F.col("rooms"))), F.lit(0)).alias(f"d{d}") for d in days_ahead])
+    each = F.explode(F.array(*[F.struct(F.lit(d).alias("days_ahead"), F.col(f"d{d}").alias("room_nights"))
+                               for d in days_ahead]))
+    return sums.select("property_id", "month", "total", each.alias("e")).select(
+        "property_id", "month", "e.days_ahead", "e.room_nights",
+        F.try_divide(F.col("e.room_nights"), F.col("total")).alias("share"))
+
+
 def value_histogram(values: DataFrame, column: str) -> DataFrame:
     """``(value, cnt, start, cum, n)``: a frequency table with cumulative ranks.
 

@@ -102,7 +102,7 @@ def later_streak_label(rows: DataFrame, skip: int = 2, run: int = 3) -> DataFram
     """1 when, after the ``skip`` earliest rows, any ``run`` adjacent entries are
     consecutive months."""
     months = rows.groupBy(*PAIR).agg(F.array_sort(F.collect_list("month_start")).alias("m"))
-    rest = F.slice(F.col("m"), skip + 1, 1_000_000)
+    rest = F.slice(F.col("m"), skip + 1, F.size("m"))
     starts = F.sequence(F.lit(1), F.size(rest) - (run - 1))
     found = F.when(F.size(rest) >= run, F.exists(starts, lambda i: F.forall(
         F.sequence(F.lit(0), F.lit(run - 2)),
@@ -167,28 +167,75 @@ def category_volume_share(rows: DataFrame, products: DataFrame) -> DataFrame:
                            F.coalesce(F.try_divide(v, F.col("total")), F.lit(0.0)).alias("share"))
 
 
+def retention(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """How many of the outlet-product pairs that start in a month still buy in each later one.
+
+    ``pairs`` has ``first_month`` and the distinct ``months`` of each pair. Every product
+    category and first month gets a row for each ``age`` in months up to the latest month
+    of any pair. Unknown products form a category of their own, null.
+    """
+    start = pairs.join(products.select("material_id", F.trim("product_category").alias("product_category")),
+                       "material_id", "left").select("product_category", "first_month", "months")
+
+    def months_after(month):
+        return F.months_between(month, F.col("first_month")).cast("int")
+
+    latest = pairs.agg(F.max(F.array_max("months"))).scalar()
+    key = ["product_category", "first_month"]
+    cohorts = start.groupBy(*key).agg(F.count(F.lit(1)).alias("pairs")).withColumn(
+        "age", F.explode(F.sequence(F.lit(0), months_after(latest))))
+    active = start.select(*key, F.explode("months").alias("month")).groupBy(*key, months_after(F.col("month")).alias("age")).agg(
+        F.count(F.lit(1)).alias("active"))
+    same = [cohorts[c].eqNullSafe(active[c]) for c in (*key, "age")]
+    return cohorts.join(active, same, "left").select(
+        cohorts.product_category, cohorts.first_month, cohorts.age, "pairs", F.coalesce("active", F.lit(0)).alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("pairs")).alias("share"))
+
+
+def product_affinity(pairs: DataFrame) -> DataFrame:
+    """For every two products that some outlet buys both of: how many outlets buy each and
+    both, and the lift over chance.
+
+    An outlet holds at most one entry per catalogue product, so its product list is short;
+    counts of product pairs are summed in each task before they are shuffled.
+    """
+    bought = pairs.select(*PAIR).distinct()
+    outlets = bought.agg(F.count_distinct("outlet_id")).scalar()
+    buyers = bought.groupBy("material_id").agg(F.count(F.lit(1)).alias("outlets"))
+    lists = bought.groupBy("outlet_id").agg(F.array_sort(F.collect_list("material_id")).alias("m"))
+    both = lists.select("m", F.posexplode("m").alias("i", "material_a")).select(
+        "material_a", F.explode(F.slice("m", F.col("i") + 2, F.size("m"))).alias("material_b")).groupBy(
+        "material_a", "material_b").agg(F.count(F.lit(1)).alias("outlets_both"))
+    for side in ("a", "b"):
+        both = both.join(buyers.withColumnsRenamed({"material_id": f"material_{side}", "outlets": f"outlets_{side}"}),
+                         f"material_{side}")
+    lift = F.col("outlets_both") * outlets / (F.col("outlets_a") * F.col("outlets_b"))
+    return both.select("material_a", "material_b", "outlets_a", "outlets_b", "outlets_both", lift.alias("lift"))
+
+
 def outlet_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("outlet_id").agg(F.sum("volume_boxes").alias("total"))
 
 
 def top_outlets(rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` outlets with the largest totals (ties by smaller id) and their
-    shares of the top-``k`` total. ``orderBy().limit()`` plans as a per-task
+    shares of the top-``k`` total (null when that is 0). ``orderBy().limit()`` plans as a per-task
     top-k followed by a merge, with no global sort."""
     top = outlet_totals(rows).orderBy(F.col("total").desc(), F.col("outlet_id")).limit(k)
     w = Window.orderBy(F.col("total").desc(), F.col("outlet_id"))
     return top.select(F.row_number().over(w).alias("rank"), "outlet_id", "total",
-                      (F.col("total") / F.sum("total").over(Window.partitionBy())).alias("share"))
+                      F.try_divide("total", F.sum("total").over(Window.partitionBy())).alias("share"))
 
 
 def sales_share_with_other(rows: DataFrame, chosen: DataFrame, threshold: float = 0.02) -> DataFrame:
     """Totals of the chosen outlets; those under ``threshold`` of the subset
-    total merge into one ``Other`` label."""
+    total merge into one ``Other`` label. With a subset total of 0 nothing merges
+    and shares are null."""
     totals = outlet_totals(rows.join(chosen.select("outlet_id").distinct(), "outlet_id", "left_semi"))
     subset = totals.agg(F.sum("total")).scalar()
-    label = F.when(F.col("total") / subset < threshold, F.lit("Other")).otherwise(F.col("outlet_id").cast("string"))
+    label = F.when(F.try_divide(F.col("total"), subset) < threshold, F.lit("Other")).otherwise(F.col("outlet_id").cast("string"))
     return (totals.groupBy(label.alias("label")).agg(F.sum("total").alias("total"))
-            .withColumn("share", F.col("total") / subset))
+            .withColumn("share", F.try_divide(F.col("total"), subset)))
 
 
 def _sum0(cols: Iterable[str]) -> Column:

@@ -67,9 +67,3 @@ def class_balance(labels: DataFrame, label: str = "success") -> DataFrame:
     classes = F.count(F.lit(1)).over(whole)
     return counts.select("label", "n", (100.0 * F.col("n") / total).alias("pct"),
                          (total / (classes * F.col("n"))).alias("weight"))
-
-
-def balanced_weights(labels: DataFrame, label: str = "success", out: str = "weight") -> DataFrame:
-    """Attach each row's balanced class weight (computed over ``labels``)."""
-    weights = class_balance(labels, label).select(F.col("label").alias(label), F.col("weight").alias(out))
-    return labels.join(weights, label, "left")

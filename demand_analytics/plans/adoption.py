@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_analytics.operators import sales, splits
+from demand_analytics.operators import encode, sales, splits
 from demand_analytics.session import scratch_path
-from demand_analytics.sources.files import write_parquet
+from demand_analytics.sources.files import parquet_roundtrip, write_parquet
 from demand_analytics.sources.tables import read_table
 
 
@@ -65,6 +65,23 @@ def category_volume_share(spark: SparkSession, root: str) -> DataFrame:
     return sales.category_volume_share(_counted_rows(spark, root), read_table(spark, root, "products"))
 
 
+def adoption_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """What share of outlets still buys a product each month after first buying it."""
+    return sales.retention(labelled_pairs(spark, root), read_table(spark, root, "products"))
+
+
+def product_affinity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the same outlets buy more often than chance."""
+    return sales.product_affinity(labelled_pairs(spark, root))
+
+
+def label_encode_products(spark: SparkSession, root: str, codes: str | None = None) -> DataFrame:
+    """Integer codes of each product's container and type; the fitted codes are stored at ``codes``."""
+    products, columns = read_table(spark, root, "products"), ["container", "product_type"]
+    fitted = parquet_roundtrip(spark, encode.fit_codes(products, columns), codes or scratch_path(spark, "product-codes"))
+    return encode.apply_codes(products, fitted, columns).select("material_id", "container_code", "product_type_code")
+
+
 def top_outlets(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return sales.top_outlets(_counted_rows(spark, root), k)
 
@@ -138,7 +155,7 @@ def pair_features(spark: SparkSession, root: str) -> DataFrame:
 def adoption_feature_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Build the model input per outlet-product pair and write it as Parquet."""
     output = output or scratch_path(spark, "adoption-features")
-    write_parquet(pair_features(spark, root), output)
+    write_parquet(pair_features(spark, root).drop("first_month"), output)
     return spark.read.parquet(output)
 
 
@@ -294,3 +311,35 @@ SELECT label, n, 100.0 * n / sum(n) OVER () AS pct, sum(n) OVER () / (count(*) O
 """.format(labels=ADOPTION_LABELS_SQL.strip())
 
 PRODUCT_LAUNCHES_SQL = PRODUCT_LAUNCHES_SQL.format(labels=ADOPTION_LABELS_SQL.strip())
+
+LABEL_ENCODE_PRODUCTS_SQL = """
+WITH c AS (SELECT DISTINCT trim(container, ' ') AS v FROM products WHERE container IS NOT NULL),
+t AS (SELECT DISTINCT trim(product_type, ' ') AS v FROM products WHERE product_type IS NOT NULL)
+SELECT material_id,
+       CASE WHEN container IS NOT NULL THEN (SELECT count(*) FROM c WHERE v < trim(p.container, ' ')) END::INTEGER AS container_code,
+       CASE WHEN product_type IS NOT NULL THEN (SELECT count(*) FROM t WHERE v < trim(p.product_type, ' ')) END::INTEGER
+         AS product_type_code
+FROM products p
+"""
+
+PRODUCT_AFFINITY_SQL = """
+WITH l AS (SELECT DISTINCT outlet_id, material_id FROM ({labels})),
+n AS (SELECT material_id, count(*) AS outlets FROM l GROUP BY 1),
+b AS (SELECT x.material_id AS a, y.material_id AS b, count(*) AS n_both
+      FROM l x JOIN l y ON x.outlet_id = y.outlet_id AND x.material_id < y.material_id GROUP BY ALL)
+SELECT b.a AS material_a, b.b AS material_b, p.outlets AS outlets_a, q.outlets AS outlets_b, n_both AS outlets_both,
+       n_both * (SELECT count(DISTINCT outlet_id) FROM l) / (p.outlets * q.outlets) AS lift
+FROM b JOIN n p ON p.material_id = b.a JOIN n q ON q.material_id = b.b
+""".format(labels=ADOPTION_LABELS_SQL.strip())
+
+ADOPTION_RETENTION_SQL = """
+WITH l AS (SELECT l.*, trim(p.product_category, ' ') AS product_category
+           FROM ({labels}) l LEFT JOIN products p USING (material_id)),
+m AS (SELECT product_category, first_month, unnest(months) AS month FROM l),
+g AS (SELECT product_category, first_month, count(*) AS pairs FROM l GROUP BY ALL),
+s AS (SELECT *, unnest(range(0, date_diff('month', first_month, (SELECT max(month) FROM m)) + 1))::INTEGER AS age FROM g),
+a AS (SELECT product_category, first_month, date_diff('month', first_month, month)::INTEGER AS age, count(*) AS active
+      FROM m GROUP BY ALL)
+SELECT s.product_category, s.first_month, s.age, s.pairs, coalesce(a.active, 0) AS active, coalesce(a.active, 0) / s.pairs AS share
+FROM s LEFT JOIN a ON a.age = s.age AND a.first_month = s.first_month AND a.product_category IS NOT DISTINCT FROM s.product_category
+""".format(labels=ADOPTION_LABELS_SQL.strip())

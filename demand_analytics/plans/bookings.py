@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_analytics.operators import cleaning, kpis, stays
-from demand_analytics.sources.files import write_parquet
+from demand_analytics.sources.files import parquet_roundtrip, write_parquet
 from demand_analytics.sources.tables import read_table
-from demand_analytics.session import checkpoint_root, scratch_path
+from demand_analytics.session import scratch_path
 
 
 def _bookings(spark: SparkSession, root: str, typed: bool = True) -> DataFrame:
@@ -103,8 +103,7 @@ CLEAN_COLUMNS = ("booking_id", "snapshot_at", "booked_on", "check_in", "register
 
 def _reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the files."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return parquet_roundtrip(df.sparkSession, df, scratch_path(df.sparkSession, "first-extracts"))
 
 
 def cleaned_bookings(spark: SparkSession, root: str, pct: float | None = 0.01,
@@ -134,6 +133,19 @@ def booking_cleaning_job(spark: SparkSession, root: str, output: str | None = No
     return spark.read.parquet(output).select(*CLEAN_COLUMNS)
 
 
+def booking_intake_job(spark: SparkSession, feed: DataFrame, statuses: DataFrame, rejected: str | None = None) -> DataFrame:
+    """Type a feed of booking records and return those with a check-in date; the others are
+    written to ``rejected``."""
+    typed = parquet_roundtrip(spark, cleaning.intake(feed, statuses), scratch_path(spark, "booking-intake"))
+    write_parquet(typed.filter(F.col("check_in").isNull()), rejected or scratch_path(spark, "bookings-without-check-in"))
+    return typed.filter(F.col("check_in").isNotNull())
+
+
+def booking_pace_job(spark: SparkSession, root: str) -> DataFrame:
+    """How early each property's nights fill up, from the cleaned bookings."""
+    return kpis.booking_pace(cleaned_bookings(spark, root))
+
+
 def expand_stay_nights(spark: SparkSession, root: str, max_nights: int | None = None) -> DataFrame:
     df = stays.expand_stays(_bookings(spark, root), max_nights)
     return df.select("booking_id", "ds", "rooms", "guests", "adults", "children")
@@ -157,7 +169,7 @@ def period_kpis(spark: SparkSession, root: str, freqs=("D", "W", "M"),
                 capacity=kpis.DEFAULT_CAPACITY) -> DataFrame:
     """Daily KPIs rolled up to each frequency in ``freqs``, stacked.
 
-    The daily aggregate is computed once and persisted for the roll-ups.
+    The roll-ups share one daily aggregate: Spark plans its shuffle once.
     """
     daily = kpis.daily_kpis(_bookings(spark, root), capacity).select("ds", "room_nights", "revenue")
     out = None
@@ -228,7 +240,7 @@ def property_monthly_kpis(spark: SparkSession, root: str, freq: str = "M", start
     room capacity.
 
     One row per reservation (its first extract) is sliced, joined to the small
-    property table for ``rooms_total`` (a broadcast), prorated over its nights
+    property table for ``rooms_total``, prorated over its nights
     and rolled up per property and period. Periods between a property's first
     and last occupied ones that hold nothing are zeros. A property with no
     rooms on record has null occupancy and RevPAR.
@@ -236,7 +248,7 @@ def property_monthly_kpis(spark: SparkSession, root: str, freq: str = "M", start
     df = cleaning.parse_booking_dates(cleaning.dedupe_first(read_table(spark, root, "bookings")))
     df = cleaning.slice_bookings(df, start, end, property_ids, channel_ids, agency_ids)
     capacity = read_table(spark, root, "properties").select("property_id", "rooms_total")
-    df = df.filter(F.col("property_id").isNotNull()).join(F.broadcast(capacity), "property_id", "left")
+    df = df.filter(F.col("property_id").isNotNull()).join(capacity, "property_id", "left")
     keys = ["property_id", "rooms_total"]
     daily = kpis.daily_kpis(df, "rooms_total", keys).select(*keys, "ds", "room_nights", "revenue")
     out = kpis.period_kpis(daily, freq, "rooms_total", keys)

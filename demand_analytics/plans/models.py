@@ -23,7 +23,7 @@ from demand_analytics.sources.files import write_parquet
 from demand_analytics.sources.tables import read_table
 
 FOREST = {"numTrees": 150, "featureSubsetStrategy": "sqrt"}
-BOOSTED = {"positive_weight": 3}
+BOOSTED = classify.MODEL_CONFIGS["boosted"]["pos_weight=3"]
 
 
 def prepared_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -39,13 +39,10 @@ def _split(df: DataFrame, name: str) -> DataFrame:
 
 
 def fitted_inputs(spark: SparkSession, root: str):
-    """(spec, train, test) with feature vectors, preparation fitted on train only."""
+    """(spec, train, validation, test) with feature vectors, preparation fitted on train only."""
     pairs = prepared_pairs(spark, root)
-    train_raw = _split(pairs, "train")
-    spec = classify.fit_features(train_raw)
-    train = classify.transform_features(train_raw, spec)
-    test = classify.transform_features(_split(pairs, "test"), spec)
-    return spec, train, test
+    spec = classify.fit_features(_split(pairs, "train"))
+    return spec, *[classify.transform_features(_split(pairs, name), spec) for name in ("train", "validation", "test")]
 
 
 def adoption_classifier_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -56,12 +53,12 @@ def adoption_classifier_job(spark: SparkSession, root: str, output: str | None =
     (``models/forest``, ``models/boosted``) and per-row test scores (``scores``).
     """
     output = output or scratch_path(spark, "adoption-classifier")
-    spec, train, test = fitted_inputs(spark, root)
+    spec, train, validation, test = fitted_inputs(spark, root)
     write_parquet(spec.to_frame(spark), f"{output}/scaler")
     models = {"forest": ("forest", FOREST), "boosted": ("boosted", BOOSTED)}
     scores = None
     for name, (kind, params) in models.items():
-        model = classify.fit_classifier(train, kind, params)
+        model = classify.fit_classifier(train, kind, params, validation=validation)
         model.write().overwrite().save(f"{output}/models/{name}")
         scored = classify.probability_of_success(model.transform(test)).select(
             F.lit(name).alias("model"), "outlet_id", "material_id", F.col("success").alias("label"),
@@ -74,7 +71,7 @@ def adoption_classifier_job(spark: SparkSession, root: str, output: str | None =
 
 
 def _forest(spark: SparkSession, root: str):
-    spec, train, test = fitted_inputs(spark, root)
+    spec, train, _, _ = fitted_inputs(spark, root)
     return spec, classify.fit_classifier(train, "forest", FOREST)
 
 
@@ -159,8 +156,8 @@ def launch_backtest_job(spark: SparkSession, root: str, start: str = "2022-06-01
 
 
 def _compare(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    _, train, test = fitted_inputs(spark, root)
-    return classify.compare_configs(train, test, kind).select(
+    _, train, validation, test = fitted_inputs(spark, root)
+    return classify.compare_configs(train, test, kind, validation=validation).select(
         "config", "accuracy", "precision", "recall", "f1", "roc_auc")
 
 
@@ -191,7 +188,7 @@ def feature_elimination(spark: SparkSession, root: str, keep: int = 10, C: float
     vectors. One row per dropped feature (with its round) and one per kept
     feature (``selected``)."""
     from pyspark.ml.feature import VectorSlicer
-    spec, train, _ = fitted_inputs(spark, root)
+    spec, train, _, _ = fitted_inputs(spark, root)
     names = spec.feature_names
     weighted = classify.with_balanced_weight(train).select("features", "success", "weight").persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -201,7 +198,7 @@ def feature_elimination(spark: SparkSession, root: str, keep: int = 10, C: float
     round_no = 0
     while len(active) > keep:
         sliced = VectorSlicer(inputCol="features", outputCol="sel", indices=active).transform(weighted)
-        lr = classify.make_classifier("logistic", {"C": C}, total).setFeaturesCol("sel").setMaxIter(50)
+        lr = classify.make_classifier("logistic", {"C": C}, total).setFeaturesCol("sel")
         coef = np.abs(lr.fit(sliced).coefficients.toArray())
         n_drop = min(step, len(active) - keep)
         weakest = sorted(np.argsort(coef, kind="stable")[:n_drop].tolist(), reverse=True)
@@ -217,13 +214,13 @@ def feature_elimination(spark: SparkSession, root: str, keep: int = 10, C: float
         "round", "feature", F.col("dropped").isNull().alias("selected"), "abs_coefficient", "remaining")
 
 
-def mlp_adoption(spark: SparkSession, root: str, hidden_layers=((16, 8), (32, 16, 8), (32, 16, 16, 8)),
+def mlp_adoption(spark: SparkSession, root: str, hidden_layers=((96, 96), (32, 32, 32), (160,) * 5),
                  n_selected: int = 10) -> DataFrame:
     """Dense networks of two to five layers on the ten features kept by
     feature elimination, class-balanced by resampling positives."""
     from pyspark.ml.feature import VectorSlicer
-    spec, train, test = fitted_inputs(spark, root)
-    chosen = feature_elimination(spark, root, keep=n_selected, step=4).filter("selected").select("feature").collect()
+    spec, train, _, test = fitted_inputs(spark, root)
+    chosen = feature_elimination(spark, root, keep=n_selected).filter("selected").select("feature").collect()
     names = spec.feature_names
     idx = sorted(names.index(r.feature) for r in chosen)
     slicer = VectorSlicer(inputCol="features", outputCol="sel", indices=idx)
@@ -250,7 +247,7 @@ def parameter_search(spark: SparkSession, root: str, trials: int = 8, seed: int
     rng = random.Random(seed)
     results = []
     for t in range(trials):
-        params = {"numTrees": rng.choice([50, 100, 150, 200]), "maxDepth": rng.randint(4, 14),
+        params = {"numTrees": rng.choice([50, 100, 150, 200]), "maxDepth": rng.randint(4, classify.MAX_DEPTH),
                   "featureSubsetStrategy": rng.choice(["sqrt", "log2"]),
                   "minInstancesPerNode": rng.choice([1, 2, 4, 8])}
         model = classify.fit_classifier(train, "forest", params, seed=seed + t)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_analytics.session import scratch_path
-from demand_analytics.sources.tables import read_table
+from demand_analytics.sources.tables import read_table, table_path
 from demand_analytics.streaming.bookings import BookingStateStream, current_state, upsert_bookings
 from demand_analytics.streaming.volumes import MonthlyVolumeStream
 
@@ -31,7 +31,7 @@ def bookings_snapshot_upsert(spark: SparkSession, root: str, batches: int = 3, t
 
 def _booking_stream(spark: SparkSession, root: str, workdir: str | None) -> BookingStateStream:
     job = BookingStateStream(spark, workdir or scratch_path(spark, "booking-stream"))
-    job.run(root, "bookings.parquet")
+    job.run(table_path(root, "bookings"))
     return job
 
 
@@ -48,5 +48,5 @@ def occupancy_stream_by_night(spark: SparkSession, root: str, workdir: str | Non
 def volume_stream_monthly(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Monthly totals, row counts and distinct outlets per product, from a stream."""
     job = MonthlyVolumeStream(spark, workdir or scratch_path(spark, "volume-stream"))
-    job.run(root, "monthly_volumes.parquet")
+    job.run(table_path(root, "monthly_volumes"))
     return job.monthly()

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from demand_analytics.functions.dates import parse_snapshot_ts, parse_yyyymmdd
 from demand_analytics.operators.cleaning import CANCELLED_STATUS, NO_SHOW_STATUS, dedupe_latest
 from demand_analytics.sources.tables import SCHEMAS
-from demand_analytics.streaming.state import VersionedTable, run_available
+from demand_analytics.streaming.state import VersionedTable, arriving_files, run_available
 
 BOOKINGS = SCHEMAS["bookings"]
 STATE_SCHEMA = T.StructType([
@@ -102,15 +102,9 @@ class BookingStateStream:
             self.nights.commit(_sum_nights(prior.unionByName(delta)), batch_id, night_buckets)
         delta.unpersist()
 
-    def run(self, source: str, pattern: str | None = None, max_files_per_trigger: int | None = None) -> None:
-        """Process every file under the folder ``source`` (optionally only names
-        matching ``pattern``) that earlier runs have not processed."""
-        reader = self.spark.readStream.schema(BOOKINGS)
-        if pattern:
-            reader = reader.option("pathGlobFilter", pattern)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        run_available(reader.parquet(source), self.process, self.checkpoint)
+    def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
+        """Process every file of the table at ``source`` that earlier runs have not processed."""
+        run_available(arriving_files(self.spark, source, BOOKINGS, max_files_per_trigger), self.process, self.checkpoint)
 
     def status_counts(self, statuses: DataFrame) -> DataFrame:
         """Reservations per current status with the status name (null status kept)."""

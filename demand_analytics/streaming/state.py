@@ -27,6 +27,9 @@ LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField
                            T.StructField("written", T.BooleanType())])
 BUCKET = "bucket"
 
+#: Rows of a first batch for each bucket, and the fewest buckets of a table.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 1_000_000, 8
+
 
 class VersionedTable:
     """An immutable-version table under ``root`` with a fixed ``schema``,
@@ -34,18 +37,32 @@ class VersionedTable:
     merge may leave a touched bucket without rows (a sum that cancels out);
     only then is the written output listed to log which buckets hold rows.
 
-    Size ``buckets`` so that one bucket's state is a comfortable task (for
-    example state bytes / 256 MB); a batch rewrites only the buckets it touches.
+    The first batch decides the number of buckets unless ``buckets`` does: one for
+    every ``ROWS_PER_BUCKET`` rows, ``LEAST_BUCKETS`` at least. The number is stored
+    with the table and holds from then on. A batch rewrites only the buckets it touches.
+    Versions that no bucket uses any more stay until the owner of the folder removes them.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-                 buckets: int = 8, can_empty: bool = False):
+                 buckets: int | None = None, can_empty: bool = False):
         self.spark = spark
         self.can_empty = can_empty
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
-        self.buckets = int(buckets)
+        self._buckets, self._settled = buckets, False
+
+    def _settle_buckets(self, df: DataFrame) -> None:
+        """Take the stored number of buckets, or store one that suits a first batch."""
+        path, schema = f"{self.root}/_layout", "buckets int"
+        try:
+            self._buckets = self.spark.read.schema(schema).parquet(path).first()[0]
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            self._buckets = self._buckets or max(LEAST_BUCKETS, -(-df.count() // ROWS_PER_BUCKET))
+            self.spark.createDataFrame([(self._buckets,)], schema).write.mode("overwrite").parquet(path)
+        self._settled = True
 
     @property
     def _log(self) -> str:
@@ -55,17 +72,21 @@ class VersionedTable:
         return f"{self.root}/v{int(version):012d}"
 
     def bucket_of(self, df: DataFrame) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        if not self._settled:
+            self._settle_buckets(df)
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self._buckets)).cast("int")
 
     def touched(self, df: DataFrame) -> list[int]:
-        """The buckets holding keys of ``df`` (at most ``buckets`` small ints)."""
+        """The buckets holding keys of ``df``: small numbers, few of them."""
         return sorted(r[0] for r in df.select(self.bucket_of(df).alias(BUCKET)).distinct().collect())
 
     def _current_paths(self, before: int | None, only: Sequence[int] | None) -> list[str]:
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log)
-        except AnalysisException:
-            return []
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # nothing is committed yet
         if before is not None:
             log = log.filter(F.col("version") < before)
         if only is not None:
@@ -91,10 +112,8 @@ class VersionedTable:
         # of one per bucket in every task of the merge.
         out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         if self.can_empty:
-            try:
-                written = {r[0] for r in self.spark.read.parquet(path).select(BUCKET).distinct().collect()}
-            except AnalysisException:
-                written = set()
+            with_bucket = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+            written = {r[0] for r in self.spark.read.schema(with_bucket).parquet(path).select(BUCKET).distinct().collect()}
         else:
             written = {int(b) for b in touched}
         rows = [(int(version), int(b), int(b) in written) for b in touched]
@@ -111,6 +130,17 @@ class VersionedTable:
             self.commit(combine(self.latest(before=version, only=touched), batch), version, touched)
 
 
+def arriving_files(spark: SparkSession, path: str, schema: T.StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of a table, be it one file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A stream takes a plain path for a folder; as a pattern the same path may name a file too.
+    folder, _, name = path.rpartition("/")
+    return reader.parquet(f"{folder}/[{name[0]}]{name[1:]}")
+
+
 def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
                   query_name: str | None = None) -> None:
     """Process everything available in ``stream`` with ``on_batch`` and stop.

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from demand_analytics.functions.dates import parse_month_int
 from demand_analytics.sources.tables import SCHEMAS
-from demand_analytics.streaming.state import VersionedTable, run_available
+from demand_analytics.streaming.state import VersionedTable, arriving_files, run_available
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("material_id", T.LongType()), T.StructField("month", T.DateType()),
@@ -45,15 +45,9 @@ class MonthlyVolumeStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.partials.merge(batch, batch_id, _add)
 
-    def run(self, source: str, pattern: str | None = None, max_files_per_trigger: int | None = None) -> None:
-        """Process every file under the folder ``source`` (optionally only names
-        matching ``pattern``) that earlier runs have not processed."""
-        reader = self.spark.readStream.schema(SCHEMAS["monthly_volumes"])
-        if pattern:
-            reader = reader.option("pathGlobFilter", pattern)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        run_available(reader.parquet(source), self.process, self.checkpoint)
+    def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
+        """Process every file of the table at ``source`` that earlier runs have not processed."""
+        run_available(arriving_files(self.spark, source, SCHEMAS["monthly_volumes"], max_files_per_trigger), self.process, self.checkpoint)
 
     def monthly(self) -> DataFrame:
         return self.partials.latest().groupBy("material_id", "month").agg(

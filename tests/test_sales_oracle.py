@@ -25,6 +25,9 @@ CASES = {
     "cohort_split": (ad.cohort_split, ad.COHORT_SPLIT_SQL),
     "random_split": (ad.random_split, ad.RANDOM_SPLIT_SQL),
     "class_balance": (ad.class_balance, ad.CLASS_BALANCE_SQL),
+    "adoption_retention_job": (ad.adoption_retention_job, ad.ADOPTION_RETENTION_SQL),
+    "product_affinity_job": (ad.product_affinity_job, ad.PRODUCT_AFFINITY_SQL),
+    "label_encode_products": (ad.label_encode_products, ad.LABEL_ENCODE_PRODUCTS_SQL),
     "product_launches": (ad.product_launches, ad.PRODUCT_LAUNCHES_SQL),
 }
 
