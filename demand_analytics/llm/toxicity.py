@@ -57,13 +57,13 @@ def term_counts(training: DataFrame) -> DataFrame:
 def mine_terms(counted: DataFrame, toxic_texts: int, clean_texts: int, limit: int = TERMS) -> list[str]:
     """Terms that occur more often in toxic texts than chance explains, the surest first.
 
-    A term needs three toxic texts, log odds of three standard errors above none, and three
-    toxic texts for each clean one.
+    A term needs three toxic texts, log odds of three standard errors above none, and ten
+    toxic texts for each clean one, so that chance company of toxic words is not mined too.
     """
     a, b, toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5, toxic_texts + 1, clean_texts + 1
     odds = F.log(a / (toxic - a)) - F.log(b / (clean - b))
     error = F.sqrt(1 / a + 1 / (toxic - a) + 1 / b + 1 / (clean - b))
-    found = counted.where("toxic >= 3 and toxic >= 3 * clean").withColumn("surely", odds - 3 * error).where(
+    found = counted.where("toxic >= 3 and toxic >= 10 * clean").withColumn("surely", odds - 3 * error).where(
         "surely > 0").orderBy(F.desc("surely"), "term").limit(limit)
     return [r.term for r in found.collect()]
 
@@ -159,7 +159,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> d
     The label model reads every document. Without any toxic label no voter has terms, and
     every text scores near 0.
     """
-    training = stored(sample(docs, labels, sample_rows), "toxicity-sample")
+    texts = sample(docs, labels, sample_rows).groupBy("text").agg(F.max("label").alias("label"))  # copies count once
+    training = stored(texts, "toxicity-sample")
     counted = stored(term_counts(training), "toxicity-terms")
     toxic = training.where("label = 1").count()
     mined = mine_terms(counted, toxic, training.count() - toxic)
