@@ -1,6 +1,7 @@
 """Removal of passages that repeat across a corpus, by hashing lines and sentences.
 
-A text is cut into units at line breaks and sentence ends. Units are normalised, and their
+A text is cut into units at line breaks and sentence ends; where these are far apart, words
+chosen by their own hash end a unit, so a passage is cut alike wherever it stands. Units are normalised, and their
 digests are grouped over the whole corpus: the earliest occurrence stays and later ones go.
 Short units repeat by chance, so a repeat only counts as part of an unbroken run with
 enough words. What goes is reported by its place in the original text.
@@ -9,6 +10,8 @@ enough words. What goes is reported by its place in the original text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,7 +21,10 @@ from pyspark.sql import types as T
 from demand_analytics.llm.texts import by_blocks, numbered, stored
 
 #: Fewest words of a run of repeated units that is removed.
-RUN_WORDS = 20
+RUN_WORDS = 30
+
+#: Words in a unit before its own words cut it, and one in how many words does.
+LONG_UNIT, CUT_EVERY = 40, 8
 
 #: The end of a sentence, of a line or of the text.
 UNIT_END = re.compile(r"[.!?]+(?=\s)|\n|\Z")
@@ -26,6 +32,17 @@ UNIT_END = re.compile(r"[.!?]+(?=\s)|\n|\Z")
 _FIELDS = [("unit", "int"), ("start", "int"), ("end", "int"), ("words", "int"), ("digest", "long")]
 
 
+def _cuts(text: str) -> Iterator[int]:
+    """Where the units of a text end."""
+    start = 0
+    for match in UNIT_END.finditer(text):
+        end = match.end()
+        if end - start > LONG_UNIT and len(words := list(re.finditer(r"\S+", text[start:end]))) > LONG_UNIT:
+            yield from (start + w.end() for w in words[:-1] if crc32(w[0].lower().encode("utf-8")) % CUT_EVERY == 0)
+        yield end
+        start = end
+
+
 def units(text: str | None) -> list[dict]:
     """Lines, and the sentences within them, that hold words.
 
@@ -34,8 +51,7 @@ def units(text: str | None) -> list[dict]:
     import xxhash
 
     text, found, start = text or "", [], 0
-    for match in UNIT_END.finditer(text):
-        end = match.end()
+    for end in _cuts(text):
         words = text[start:end].lower().split()
         if words:
             value = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8"))

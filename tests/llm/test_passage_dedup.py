@@ -38,3 +38,9 @@ def test_units_cover_the_text():
     found = passage_dedup.units(text)
     assert [text[u["start"]:u["end"]].strip() for u in found] == ["One two.", "Three?!", "four", "five.", "..."]
     assert passage_dedup.units(None) == passage_dedup.units(" \n ") == []
+
+
+def test_unpunctuated_passages_are_cut_alike():
+    passage = " ".join(f"w{i}" for i in range(300))
+    digests = [{u["digest"] for u in passage_dedup.units(t)} for t in (passage, "other words " + passage + " and an end")]
+    assert len(digests[0] & digests[1]) >= len(digests[0]) - 2 > 10
