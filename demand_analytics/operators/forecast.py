@@ -5,8 +5,8 @@
   expressions; the small per-series solve runs in ``applyInPandas`` (one task
   per series, a series is bounded by its calendar); the fitted model is a
   coefficient table and scoring is a join plus column arithmetic on the JVM.
-* Seasonal ARIMA ``(p,1,q)(P,1,Q)_s`` estimated per series by the two-stage
-  least-squares method of Hannan and Rissanen (1982) and forecast blind.
+* Seasonal ARIMA ``(p,1,q)(P,1,Q)_s`` estimated per series by conditional least
+  squares and forecast blind.
 * Recursive one-step regression on lags, rebuilt from its own predictions.
 * Window regression: one MLlib model mapping a flattened feature window to the
   value ``h`` steps ahead, over all samples of all series.
