@@ -12,7 +12,7 @@ import hashlib
 import re
 import uuid
 from base64 import b32encode
-from html.parser import HTMLParser
+from html import unescape
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -25,6 +25,19 @@ HIDDEN = {"script", "style", "noscript", "template"}
 BLOCKS = {"address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "footer", "form", "h1", "h2", "h3", "h4",
           "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "title", "tr", "ul"}
 
+#: The start of a comment, a declaration, or a tag up to its first ``>``.
+TAG = re.compile(r"<!--|<[!?][^>]*>|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>[^>]*)>")
+
+#: How many ``>`` within its quoted values a tag may hold.
+QUOTED_ENDS = 20
+
+HREF = re.compile(r"""(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+CLOSED = {name: re.compile(rf"</{name}[^>]*>", re.IGNORECASE) for name in HIDDEN}
+
+#: The start of an address up to its path, and paths that need no resolving against one.
+SITE = re.compile(r"https?://[A-Za-z0-9.:-]+(?=[/?#]|$)")
+PLAIN_PATH = re.compile(r"/(?:[\w-][^\s/?#;.]*)?")
+
 #: What the time of capture is taken for where a source has none.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -33,46 +46,55 @@ RECORD = T.StructType([T.StructField(n, t) for n, t in (
     ("block_digest", T.StringType()), ("content_length", T.LongType()), ("record", T.StringType()))])
 
 
-class _Page(HTMLParser):
-    """Collects a page's visible text, title and links."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.text, self.title, self.links = [], [], []
-        self.hidden, self.in_title = "", False
-
-    def handle_starttag(self, tag, attrs):
-        if tag in HIDDEN:
-            self.hidden = self.hidden or tag
-        elif tag in BLOCKS:
-            self.text.append("\n")
-        self.in_title = tag == "title"
-        if tag == "a":
-            self.links += [v for k, v in attrs if k == "href" and v]
-
-    def handle_endtag(self, tag):
-        if tag == self.hidden:
-            self.hidden = ""
-        elif tag in BLOCKS:
-            self.text.append("\n")
-        self.in_title = False
-
-    def handle_data(self, data):
-        if not self.hidden:
-            (self.title if self.in_title else self.text).append(data)
-
-
 def _clean(parts: list[str]) -> str:
-    lines = (" ".join(line.split()) for line in "".join(parts).split("\n"))
+    lines = (" ".join(line.split()) for line in unescape("".join(parts)).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def _attributes(html: str, tag: re.Match) -> tuple[str, int]:
+    """A tag's attributes and where it ends, past any ``>`` in quoted values."""
+    rest, end = tag["rest"], tag.end()
+    for _ in range(QUOTED_ENDS):
+        if rest.count('"') % 2 == 0:
+            return rest, end
+        if (close := html.find(">", end)) < 0:
+            break
+        rest, end = html[tag.start("rest"):close], close + 1
+    return tag["rest"], tag.end()
+
+
 def read_page(html: str) -> tuple[str, str, list[str]]:
-    """Plain text (one line for each block of the page), title, and link targets as written."""
-    page = _Page()
-    page.feed(html)
-    page.close()
-    return _clean(page.text), _clean(page.title).replace("\n", " "), page.links
+    """Plain text (one line for each block of the page), title, and link targets as written.
+
+    Comments and the contents of ``HIDDEN`` elements are left out; an element or comment
+    that is never closed hides the rest of the page.
+    """
+    text, title, links = [], [], []
+    into, at, last = text, 0, html.rfind(">") + 1  # no tag ends further on
+    while tag := TAG.search(html, at, last):
+        into.append(html[at:tag.start()])
+        at = tag.end()
+        closing, name, rest = tag.groups()
+        if not name:
+            if tag[0] == "<!--":
+                close = html.find("-->", at)
+                at = close + 3 if close >= 0 else len(html)
+            continue
+        name = name.lower()
+        if rest:
+            rest, at = _attributes(html, tag)
+        if name in BLOCKS:
+            text.append("\n")
+        into = title if name == "title" and not closing else text
+        if closing:
+            continue
+        if name in HIDDEN:
+            close = CLOSED[name].search(html, at, last)
+            at = close.end() if close else len(html)
+        elif name == "a" and (href := HREF.search(rest)):
+            links.append(unescape(href[1] or href[2] or href[3] or ""))
+    into.append(html[at:].partition("<!--")[0])
+    return _clean(text), _clean(title).replace("\n", " "), [link for link in links if link]
 
 
 def digest(block: bytes) -> str:
@@ -81,7 +103,9 @@ def digest(block: bytes) -> str:
 
 def _field(name: str, value: str | None) -> str:
     """One header line; line breaks in a value cannot start another."""
-    return "" if value is None else f"{name}: {re.sub('[\r\n]+', ' ', value)}\r\n"
+    if value is None:
+        return ""
+    return f"{name}: {re.sub('[\r\n]+', ' ', value) if '\n' in value or '\r' in value else value}\r\n"
 
 
 def _record(kind: str, source: dict, content_type: str, block: str) -> dict:
@@ -101,7 +125,11 @@ def derive(source: dict) -> list[dict]:
     html = source["body"] or ""
     text, title, links = read_page(html)
 
+    site = SITE.match(source["target_uri"] or "")
+
     def target(link: str) -> str:
+        if site and PLAIN_PATH.fullmatch(link):
+            return site[0] + link
         try:
             return urljoin(source["target_uri"] or "", link)
         except ValueError:  # such as a broken IPv6 host

@@ -42,3 +42,11 @@ def test_records_refer_to_their_response(spark, tmp_path):
     written = next((tmp_path / "out").glob("part-*")).read_bytes().decode()
     assert written.endswith("\r\n\r\n") and fields(written)[0]["WARC-Type"] in ("metadata", "conversion")
     assert warc.derivatives(warc.responses(pages.limit(0))).count() == 0
+
+
+def test_malformed_pages_are_read_in_linear_time():
+    assert warc.read_page('<p title="a > b">one</p> 1 < 2 <!-- never closed') == ("one\n1 < 2", "", [])
+    assert warc.read_page("a<script>b") == ("a", "", []) and warc.read_page("") == ("", "", [])
+    for part in ("<a href='", "<", '<a "', "<a>", "<!--", "<script>", "</script"):
+        warc.read_page("<script>" + part * 50_000)
+        warc.read_page(part * 50_000)
