@@ -19,7 +19,7 @@ from demand_analytics.llm.byte_bpe import SPLIT_PATTERN
 from demand_analytics.llm.texts import by_blocks
 
 #: Prefixes after which a task starts a new trie.
-TRIE_NODES = 400_000
+TRIE_NODES = 1_000_000
 
 
 def rank_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
@@ -32,12 +32,9 @@ class Trie:
     """Prefixes of pre-tokens with their best score and its fewest tokens."""
 
     def __init__(self, scores: dict[bytes, float]):
-        self.scores = scores
-        lengths: dict[bytes, set[int]] = {}
-        for piece in scores:
-            lengths.setdefault(piece[-2:], set()).add(len(piece))
-        #: Lengths of the pieces that end with the same two bytes (or are that one byte).
-        self.lengths = {end: sorted(found) for end, found in lengths.items()}
+        #: The score of each piece, and null for other ends of pieces: a longer piece may follow.
+        self.ends: dict[bytes, float | None] = {piece[i:]: None for piece in scores for i in range(len(piece))}
+        self.ends.update(scores)
         self.clear()
 
     def clear(self) -> None:
@@ -46,22 +43,22 @@ class Trie:
 
     def count(self, word: bytes) -> int:
         """Insert a pre-token and return the number of tokens of its best segmentation."""
-        node, path = 0, [0]
+        node, path, ends = 0, [0], self.ends
         for end, byte in enumerate(word, 1):
             key = node << 8 | byte
             node = self.children.get(key, -1)
             if node < 0:
-                before = path[end - 1]
-                best, tokens = self.best[before] + self.scores[word[end - 1:end]], self.tokens[before] + 1
-                for length in self.lengths.get(word[max(end - 2, 0):end], ()) if end > 1 else ():
-                    if length > end:
+                best, tokens = -math.inf, 0
+                for start in range(end - 1, -1, -1):
+                    score = ends.get(word[start:end], 0)
+                    if score is None:
+                        continue
+                    if score == 0:  # no piece ends like this
                         break
-                    score = self.scores.get(word[end - length:end])
-                    if score is not None:
-                        before = path[end - length]
-                        score += self.best[before]
-                        if score > best or score == best and self.tokens[before] < tokens - 1:
-                            best, tokens = score, self.tokens[before] + 1
+                    before = path[start]
+                    score += self.best[before]
+                    if score > best or score == best and self.tokens[before] < tokens - 1:
+                        best, tokens = score, self.tokens[before] + 1
                 self.children[key] = node = len(self.best)
                 self.best.append(best)
                 self.tokens.append(tokens)
@@ -87,7 +84,7 @@ class _Counts(dict):
 def counter(scores: dict[bytes, float], pattern: str = SPLIT_PATTERN):
     """A column function from text to its number of tokens; null and empty texts have none.
 
-    ``scores`` are log probabilities of pieces and must hold every single byte.
+    ``scores`` are log probabilities of pieces, all below 0, and must hold every single byte.
     """
     if any(bytes([b]) not in scores for b in range(256)):
         raise ValueError("every single byte must have a score")
