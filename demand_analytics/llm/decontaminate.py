@@ -187,8 +187,8 @@ def _passes(entries: DataFrame, window_words: int) -> Iterator[list[tuple[int, l
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """Which words of each document lie in windows of benchmark items.
 
-    ``docs`` is a stored table with ``doc_id`` and ``text``, ``benchmark`` has ``item_id``
-    and ``text``. Returns one row for each row of ``docs``: ``_row`` (see ``numbered``),
+    ``docs`` has ``doc_id`` and ``text``, or is such a table ``numbered``; ``benchmark`` has
+    ``item_id`` and ``text``. Returns one row for each row of ``docs``: ``_row`` (see ``numbered``),
     ``n_words``, ``n_hit``, ``spans`` of hit words and ``items``, the sorted item ids as
     text. Null and empty texts have no words and no hits; a null item_id is not listed.
     """
@@ -215,6 +215,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of a stored table in which no window of a benchmark item occurs."""
-    hit = contamination(docs, benchmark, window_words).where("n_hit > 0")
-    return numbered(docs).join(hit.select("_row"), "_row", "left_anti").select("_doc.*")
+    """The rows in which no window of a benchmark item occurs."""
+    rows = numbered(docs)
+    hit = contamination(rows, benchmark, window_words).where("n_hit > 0")
+    return rows.join(hit.select("_row"), "_row", "left_anti").select("_doc.*")

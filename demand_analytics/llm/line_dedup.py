@@ -90,8 +90,9 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     ``_row``, ``start``, ``end`` and ``kept_doc_id``, the document whose copy stays. Two
     chunks of one digest whose texts differ both stay.
     """
-    cut = stored(numbered(docs, "doc_id", chunk_spans("text").alias("spans")).select("_row", "doc_id", F.inline("spans")),
-                 "chunks")
+    docs = numbered(docs)
+    cut = stored(numbered(docs, "doc_id", "text").select("_row", "doc_id", chunk_spans("text").alias("spans")).select(
+        "_row", "doc_id", F.inline("spans")), "chunks")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "start")
     first = stored(cut.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
                    .select("digest", F.col("first.doc_id").alias("kept_doc_id"), F.col("first._row").alias("first_row"),
@@ -116,11 +117,12 @@ def without_repeated_chunks(docs: DataFrame, removed: str | None = None) -> Data
     table has it, follows the new text. ``removed`` names an extra column for the spans
     taken out of the original text (empty where there are none).
     """
-    spans = stored(repeated_chunks(docs), "removed").groupBy("_row").agg(F.array_sort(
+    numbers = numbered(docs)
+    spans = stored(repeated_chunks(numbers), "removed").groupBy("_row").agg(F.array_sort(
         F.collect_list(F.struct("start", "end", "kept_doc_id"))).alias("_spans"))
     old, found = F.col("_doc.text"), F.col("_spans").isNotNull()
     cut = without_spans(F.when(found, old), F.transform("_spans", lambda s: F.struct(s.start, s.end)))
-    rows = numbered(docs).join(spans, "_row", "left").select("_doc", "_spans", F.coalesce(cut, old).alias("_text"))
+    rows = numbers.join(spans, "_row", "left").select("_doc", "_spans", F.coalesce(cut, old).alias("_text"))
     new = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

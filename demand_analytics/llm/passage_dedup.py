@@ -75,8 +75,8 @@ def repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     row for each removed run: ``_row`` (see ``numbered``), ``doc_id``, ``start`` and ``end``
     in the original text, ``words``, and ``kept_doc_ids``, the documents whose copies stay.
     """
-    cut = stored(numbered(docs, "doc_id", text_units("text").alias("units")).select("_row", "doc_id", F.inline("units")),
-                 "units")
+    cut = stored(numbered(docs, "doc_id", "text").select("_row", "doc_id", text_units("text").alias("units")).select(
+        "_row", "doc_id", F.inline("units")), "units")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "unit")
     first = stored(cut.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select(
         "digest", F.col("first.doc_id").alias("kept"), F.col("first._row").alias("first_row"),
@@ -102,9 +102,10 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def without_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """All rows of a stored table, their texts without the repeated passages."""
-    spans = stored(repeated_passages(docs, run_words), "passages").groupBy("_row").agg(
+    numbers = numbered(docs)
+    spans = stored(repeated_passages(numbers, run_words), "passages").groupBy("_row").agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))
     old = F.col("_doc.text")
     text = F.coalesce(_without(F.when(F.col("_spans").isNotNull(), old), F.col("_spans")), old)
-    rows = numbered(docs).join(spans, "_row", "left").select("_doc", text.alias("_text"))
+    rows = numbers.join(spans, "_row", "left").select("_doc", text.alias("_text"))
     return rows.select(*[(F.col("_text") if c == "text" else F.col("_doc").getField(c)).alias(c) for c in docs.columns])

@@ -39,10 +39,10 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document repeats ten-word windows of benchmark items, and which items."""
-    docs = table(spark, sf_dir, "documents")
+    docs = numbered(table(spark, sf_dir, "documents"))
     found = decontaminate.contamination(docs, table(spark, sf_dir, "benchmark"))
-    return numbered(docs, F.col("doc_id").cast("long")).join(found, "_row").select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    return numbered(docs, "doc_id").join(found, "_row").select(
+        F.col("doc_id").cast("long"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 

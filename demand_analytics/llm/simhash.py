@@ -193,8 +193,10 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     that id, the first. A row without a doc_id stays unless an identified document has its
     fingerprint.
     """
-    prints = stored(numbered(docs, "doc_id", fingerprints(shingle_words)("text").alias("fingerprint")), "fingerprints")
+    rows = numbered(docs)
+    prints = stored(numbered(rows, "doc_id", "text").select(
+        "_row", "doc_id", fingerprints(shingle_words)("text").alias("fingerprint")), "fingerprints")
     grouped = near_duplicates(prints, radius)
     kept = grouped.where("doc_id = component_id").groupBy("component_id").agg(F.min("_row").alias("_row")).select(
         "_row").union(grouped.where("component_id is null").select("_row"))
-    return numbered(docs).join(kept, "_row", "left_semi").select("_doc.*")
+    return rows.join(kept, "_row", "left_semi").select("_doc.*")

@@ -38,15 +38,18 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def numbered(docs: DataFrame, *columns: str | Column) -> DataFrame:
-    """``_row``, a number for each row of a stored table, with ``columns`` of it.
-
-    The numbers follow the files and the order within them, so each later read of the same
-    table gives every row its number again, repeated rows and rows without an id included.
-    Without ``columns``, the whole row comes as one struct ``_doc``: its column names then
-    meet no others.
+def numbered(docs: DataFrame, *columns: str) -> DataFrame:
+    """``_row``, a number for each row, with the named ``columns`` of ``docs``.
+
+    The table is written once with its numbers. How Spark splits files, and with it any
+    number made while reading, follows the cores at hand; stored numbers name the same row
+    in every later read, repeated rows and rows without an id included. Without
+    ``columns``, the whole row comes as one struct ``_doc``: its column names then meet no
+    others. Such a table can be passed again for further columns and keeps its numbers.
     """
-    return docs.select(F.monotonically_increasing_id().alias("_row"), *(columns or [F.struct("*").alias("_doc")]))
+    if docs.columns != ["_row", "_doc"]:
+        docs = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc")), "numbered")
+    return docs.select("_row", *[F.col("_doc").getField(c).alias(c) for c in columns]) if columns else docs
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
