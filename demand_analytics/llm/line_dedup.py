@@ -1,10 +1,10 @@
-"""Removal of repeated runs of lines with content-defined chunks.
+"""Removal of repeated runs of lines, found by a hash that rolls over the lines.
 
-Lines are hashed, and a rolling hash over the last few line hashes decides where a chunk
-ends. A boundary thus depends only on the lines just before it: a passage that was moved,
-or follows inserted lines, is cut at the same places wherever it stands. Chunks of several
-lines that occur more than once in the corpus are compared character by character with
-their earliest occurrence, which stays; equal ones are removed.
+Every two neighbouring lines that hold text form a chunk, so chunks overlap and follow the
+content alone: a passage has the same chunks wherever it stands, up to its first and last
+line. Chunks that occur more than once in the corpus are compared character by character
+with their earliest occurrence; the lines of equal ones are removed. A line that repeats
+without a neighbour stays.
 """
 
 from __future__ import annotations
@@ -16,41 +16,28 @@ from pyspark.sql import types as T
 
 from demand_analytics.llm.texts import by_blocks, numbered, stored
 
-#: Lines that the rolling hash covers, and one in how many places ends a chunk.
-ROLLING_LINES, BOUNDARY_EVERY = 2, 2
-
-#: Fewest lines of a chunk; those with fewer lines that hold text are never removed.
+#: Lines with text in a chunk.
 CHUNK_LINES = 2
 
-_MULTIPLIER, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
-
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.int64())]))
 
 
 def chunks(text: str | None) -> list[dict]:
-    """The multi-line chunks of a text as character spans with a 64-bit digest.
+    """The overlapping chunks of a text as character spans with a 64-bit digest.
 
-    A span ends before its last line break. Lines end at ``\\n`` alone.
+    A span ends before its last line break and holds the blank lines between its lines.
+    Lines end at ``\\n`` alone.
     """
     import xxhash
 
-    if not text:
-        return []
-    found, at, start, held, filled, rolling = [], 0, 0, 0, 0, []
-    lines = text.split("\n")
-    for i, line in enumerate(lines):
-        rolling = [xxhash.xxh64_intdigest(line.encode()), *rolling[:ROLLING_LINES - 1]]
-        held += 1
-        filled += not line.isspace() and line != ""
+    found, at, starts = [], 0, []
+    for line in (text or "").split("\n"):
         end = at + len(line)
-        value = 0
-        for h in rolling:
-            value = (value * _MULTIPLIER + h) & _MASK
-        if i == len(lines) - 1 or held >= CHUNK_LINES and (value >> 32) % BOUNDARY_EVERY == 0:
-            if filled >= CHUNK_LINES:
-                digest = xxhash.xxh64_intdigest(text[start:end].encode())
-                found.append({"start": start, "end": end, "digest": digest - (digest >> 63 << 64)})
-            start, held, filled = end + 1, 0, 0
+        if line and not line.isspace():
+            starts = [*starts[1 - CHUNK_LINES:], at]
+            if len(starts) == CHUNK_LINES:
+                digest = xxhash.xxh64_intdigest(text[starts[0]:end].encode())
+                found.append({"start": starts[0], "end": end, "digest": digest - (digest >> 63 << 64)})
         at = end + 1
     return found
 
@@ -83,31 +70,66 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
                     pa.string())
 
 
+def disjoint(repeats: list[dict]) -> list[dict]:
+    """The lines that the repeated chunks of one text cover, as spans that do not overlap.
+
+    Each repeat has ``start``, ``end``, ``kept_row`` and ``kept_start``, the place of its
+    earliest copy. Where a chunk overlaps that copy, as in a run of equal lines, the copy's
+    lines stay. Every span is one stretch of text in the document that ``repeat``, the
+    place of a repeat in the list, names.
+    """
+    found, last = [], None
+    for i in sorted(range(len(repeats)), key=lambda i: repeats[i]["start"]):
+        own = repeats[i]
+        start, end, source = own["start"], own["end"], (own["kept_row"], own["start"] - own["kept_start"])
+        if own["overlaps"]:
+            start = max(start, own["kept_start"] + end - start + 1)
+        if found and start <= found[-1]["end"]:
+            if source == last:
+                found[-1]["end"] = end
+                continue
+            start = found[-1]["end"] + 1
+        found.append({"start": start, "end": end, "repeat": i})
+        last = source
+    return found
+
+
+@F.arrow_udf(T.ArrayType(T.StructType([T.StructField(n, T.IntegerType()) for n in ("start", "end", "repeat")])))
+def disjoint_spans(repeats: pa.Array) -> pa.Array:
+    return pa.array((disjoint(r.as_py()) for r in repeats),
+                    pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "end", "repeat")])))
+
+
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of a stored table that repeat an earlier one, after comparing their texts.
+    """The lines of each text whose chunks repeat earlier ones, after comparing their texts.
 
     Occurrences rank by doc_id, rows without one last, then by row and place. Returns
-    ``_row``, ``start``, ``end`` and ``kept_doc_id``, the document whose copy stays. Two
-    chunks of one digest whose texts differ both stay.
+    ``_row`` (see ``numbered``) and ``spans`` of ``start``, ``end`` and ``kept_doc_id``,
+    the document with the earliest copy. Chunks of one digest whose texts differ all stay.
     """
     docs = numbered(docs)
     cut = stored(numbered(docs, "doc_id", "text").select("_row", "doc_id", chunk_spans("text").alias("spans")).select(
         "_row", "doc_id", F.inline("spans")), "chunks")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "start")
     first = stored(cut.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-                   .select("digest", F.col("first.doc_id").alias("kept_doc_id"), F.col("first._row").alias("first_row"),
-                           F.col("first.start").alias("first_start")), "repeated")
+                   .select("digest", F.col("first.doc_id").alias("kept_doc_id"), F.col("first._row").alias("kept_row"),
+                           F.col("first.start").alias("kept_start")), "repeated")
     spans = cut.join(first, "digest").groupBy("_row").agg(F.collect_list(F.struct(
-        "start", "end", "digest", "kept_doc_id",
-        ((F.col("_row") == F.col("first_row")) & (F.col("start") == F.col("first_start"))).alias("stays"))).alias("spans"))
+        "start", "end", "digest", "kept_doc_id", "kept_row", "kept_start",
+        ((F.col("_row") == F.col("kept_row")) & (F.col("start") == F.col("kept_start"))).alias("stays"))).alias("spans"))
     texts = stored(
         numbered(docs, "text").join(spans, "_row")
         .select("_row", "spans", cut_out("text", F.transform("spans", lambda s: F.struct(s.start, s.end))).alias("texts"))
         .select("_row", F.inline(F.arrays_zip("spans", "texts"))).select("_row", "spans.*", F.col("texts").alias("chunk")),
         "repeated-texts")
     original = texts.where("stays").select("digest", F.col("chunk").alias("original"))
-    return texts.where("not stays").join(original, "digest").where("chunk = original").select(
-        "_row", "start", "end", "kept_doc_id")
+    repeats = texts.where("not stays").join(original, "digest").where("chunk = original").groupBy("_row").agg(
+        F.collect_list(F.struct("start", "end", "kept_doc_id", "kept_row", "kept_start",
+                                (F.col("_row") == F.col("kept_row")).alias("overlaps"))).alias("repeats"))
+    places = F.transform("repeats", lambda r: F.struct(r.start, r.end, r.kept_row, r.kept_start, r.overlaps))
+    return repeats.select("_row", "repeats", disjoint_spans(places).alias("spans")).select("_row", F.transform(
+        "spans", lambda s: F.struct(s.start.alias("start"), s.end.alias("end"),
+                                    F.col("repeats")[s["repeat"]]["kept_doc_id"].alias("kept_doc_id"))).alias("spans"))
 
 
 def without_repeated_chunks(docs: DataFrame, removed: str | None = None) -> DataFrame:
@@ -118,8 +140,7 @@ def without_repeated_chunks(docs: DataFrame, removed: str | None = None) -> Data
     taken out of the original text (empty where there are none).
     """
     numbers = numbered(docs)
-    spans = stored(repeated_chunks(numbers), "removed").groupBy("_row").agg(F.array_sort(
-        F.collect_list(F.struct("start", "end", "kept_doc_id"))).alias("_spans"))
+    spans = repeated_chunks(numbers).withColumnRenamed("spans", "_spans")
     old, found = F.col("_doc.text"), F.col("_spans").isNotNull()
     cut = without_spans(F.when(found, old), F.transform("_spans", lambda s: F.struct(s.start, s.end)))
     rows = numbers.join(spans, "_row", "left").select("_doc", "_spans", F.coalesce(cut, old).alias("_text"))

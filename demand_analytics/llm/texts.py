@@ -59,5 +59,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     only its own part, and each reader of the table shares one computation.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -67,3 +67,21 @@ def test_removed_spans_are_the_missing_text(write):
 def test_empty_table(write):
     docs = write([(1, "a\nb", 3, None)]).limit(0)
     assert line_dedup.without_repeated_chunks(docs).count() == 0
+
+
+@pytest.mark.parametrize("gap", ["\n", "\n\n", "\n \n\n"])
+def test_short_passages_go_whole(write, gap):
+    passages = {n: gap.join(lines(30 + n, n)) for n in range(2, 7)}
+    first = [(n, gap.join([*lines(40 + n, n % 3 + 1), p, *lines(50 + n, 2)])) for n, p in passages.items()]
+    around = {n: (gap.join(lines(60 + n, n % 2 + 1)) + gap, gap + gap.join(lines(70 + n, 3))) for n in passages}
+    later = [(100 + n, around[n][0] + p + around[n][1]) for n, p in passages.items()]
+    copies = [(200 + n, p) for n, p in passages.items()]
+    docs = write([(i, t, None, None) for i, t in first + later + copies])
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(docs).collect()}
+    assert found == dict(first) | {100 + n: a + b[1:] for n, (a, b) in around.items()} | {200 + n: "" for n in passages}
+
+
+def test_runs_of_one_line_keep_their_first_two(write):
+    docs = write([(1, "\n".join("aaaab"), None, None), (2, "a\na\nc", None, None), (3, "c\nb\na", None, None)])
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(docs).collect()}
+    assert found == {1: "a\na\nb", 2: "c", 3: "c\nb\na"}
