@@ -31,6 +31,9 @@ VOTERS = 6
 #: Letters of a word beginning, terms that voters hold in all, and further terms that the classifier weighs.
 PREFIX, TERMS, FREQUENT_TERMS = 5, 2000, 20_000
 
+#: How many times likelier a voter's term is in a toxic text than in a clean one, at least.
+TIMES_LIKELIER = 80
+
 
 def terms(text: str | None) -> set[str]:
     """The distinct words of a text, and the beginnings of the longer ones marked by ``*``."""
@@ -57,13 +60,16 @@ def term_counts(training: DataFrame) -> DataFrame:
 def mine_terms(counted: DataFrame, toxic_texts: int, clean_texts: int, limit: int = TERMS) -> list[str]:
     """Terms that occur more often in toxic texts than chance explains, the surest first.
 
-    A term needs three toxic texts, log odds of three standard errors above none, and ten
-    toxic texts for each clean one, so that chance company of toxic words is not mined too.
+    A term needs three toxic texts and log odds of three standard errors above none. So that
+    chance company of toxic words is not mined too, it must also be ``TIMES_LIKELIER`` times likelier in a
+    toxic text, however rare these are, or occur in ten toxic texts for each clean one.
     """
     a, b, toxic, clean = F.col("toxic") + 0.5, F.col("clean") + 0.5, toxic_texts + 1, clean_texts + 1
     odds = F.log(a / (toxic - a)) - F.log(b / (clean - b))
     error = F.sqrt(1 / a + 1 / (toxic - a) + 1 / b + 1 / (clean - b))
-    found = counted.where("toxic >= 3 and toxic >= 10 * clean").withColumn("surely", odds - 3 * error).where(
+    found = counted.where((F.col("toxic") >= 3) & (
+        (F.col("toxic") >= 10 * F.col("clean"))
+        | (F.col("toxic") * clean_texts >= TIMES_LIKELIER * F.col("clean") * toxic_texts))).withColumn("surely", odds - 3 * error).where(
         "surely > 0").orderBy(F.desc("surely"), "term").limit(limit)
     return [r.term for r in found.collect()]
 

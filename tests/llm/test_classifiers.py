@@ -65,3 +65,16 @@ def test_odd_texts_and_missing_labels(spark):
             out = docs.select("*", score("text").alias("p")).collect()
             assert len(out) == len(TEXTS) and all(0 <= r.p <= 1 and r.score == "mine" for r in out)
     assert toxicity.without_toxic(docs.limit(0), {"": 0.0}).count() == 0
+
+
+def test_rare_toxicity_is_found(spark, tmp_path):
+    rng = random.Random(9)
+    common, rude = [f"word{c}" for c in "abcdefghijklmnopqrst"], ["zork", "blim", "quax", "frob", "snig", "drub"]  # made up
+    texts = [(i, int(i % 100 == 0)) for i in range(4000)]
+    say = lambda toxic: rng.sample(rude, 3) if toxic else [w for w in rude if rng.random() < 0.003]
+    rows = [(i, " ".join([*rng.choices(common, k=12), *say(toxic)]), toxic) for i, toxic in texts]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    weights = toxicity.fit(labelled.select("doc_id", "text"), labelled.select("doc_id", "label"))
+    scored = labelled.select("label", toxicity.scorer(weights)("text").alias("score")).collect()
+    assert np.mean([r.score >= 0.5 for r in scored if r.label]) > 0.9
+    assert np.mean([r.score >= 0.5 for r in scored if not r.label]) < 0.005
