@@ -25,13 +25,11 @@ HIDDEN = {"script", "style", "noscript", "template"}
 BLOCKS = {"address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "footer", "form", "h1", "h2", "h3", "h4",
           "h5", "h6", "header", "hr", "li", "main", "nav", "ol", "p", "pre", "section", "table", "title", "tr", "ul"}
 
-#: The start of a comment, a declaration, or a tag up to its first ``>``.
-TAG = re.compile(r"<!--|<[!?][^>]*>|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*)(?P<rest>[^>]*)>")
+#: The start of a comment, a declaration, or a tag with its whole quoted values. A tag that never ends reaches to the end.
+TAG = re.compile(r"""<!--|<[!?][^>]*>|<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*+)
+                 (?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)(?P<close>>|\Z)""", re.VERBOSE)
 
-#: How many ``>`` within its quoted values a tag may hold.
-QUOTED_ENDS = 20
-
-HREF = re.compile(r"""(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/=>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""")
 CLOSED = {name: re.compile(rf"</{name}[^>]*>", re.IGNORECASE) for name in HIDDEN}
 
 #: The start of an address up to its path, and paths that need no resolving against one.
@@ -51,16 +49,12 @@ def _clean(parts: list[str]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _attributes(html: str, tag: re.Match) -> tuple[str, int]:
-    """A tag's attributes and where it ends, past any ``>`` in quoted values."""
-    rest, end = tag["rest"], tag.end()
-    for _ in range(QUOTED_ENDS):
-        if rest.count('"') % 2 == 0:
-            return rest, end
-        if (close := html.find(">", end)) < 0:
-            break
-        rest, end = html[tag.start("rest"):close], close + 1
-    return tag["rest"], tag.end()
+def _href(attributes: str) -> str:
+    """The first ``href`` among a tag's attributes, as written."""
+    for name, double, single, bare in ATTRIBUTE.findall(attributes):
+        if name.lower() == "href":
+            return double or single or bare
+    return ""
 
 
 def read_page(html: str) -> tuple[str, str, list[str]]:
@@ -72,17 +66,17 @@ def read_page(html: str) -> tuple[str, str, list[str]]:
     text, title, links = [], [], []
     into, at, last = text, 0, html.rfind(">") + 1  # no tag ends further on
     while tag := TAG.search(html, at, last):
+        closing, name, rest, close = tag.groups()
+        if close == "":
+            break
         into.append(html[at:tag.start()])
         at = tag.end()
-        closing, name, rest = tag.groups()
         if not name:
             if tag[0] == "<!--":
                 close = html.find("-->", at)
                 at = close + 3 if close >= 0 else len(html)
             continue
         name = name.lower()
-        if rest:
-            rest, at = _attributes(html, tag)
         if name in BLOCKS:
             text.append("\n")
         into = title if name == "title" and not closing else text
@@ -91,8 +85,8 @@ def read_page(html: str) -> tuple[str, str, list[str]]:
         if name in HIDDEN:
             close = CLOSED[name].search(html, at, last)
             at = close.end() if close else len(html)
-        elif name == "a" and (href := HREF.search(rest)):
-            links.append(unescape(href[1] or href[2] or href[3] or ""))
+        elif name == "a":
+            links.append(unescape(_href(rest)))
     into.append(html[at:].partition("<!--")[0])
     return _clean(text), _clean(title).replace("\n", " "), [link for link in links if link]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from base64 import b32encode
+from html.parser import HTMLParser
 
 from demand_analytics.llm import warc
 
@@ -50,3 +51,26 @@ def test_malformed_pages_are_read_in_linear_time():
     for part in ("<a href='", "<", '<a "', "<a>", "<!--", "<script>", "</script"):
         warc.read_page("<script>" + part * 50_000)
         warc.read_page(part * 50_000)
+
+
+def test_tags_end_where_a_parser_ends_them():
+    class Reader(HTMLParser):
+        def __init__(self, page):
+            super().__init__()
+            self.text, self.links = "", []
+            self.feed(page)
+            self.close()
+
+        def handle_starttag(self, tag, attrs):
+            self.links += [v for k, v in attrs if tag == "a" and k == "href"]
+
+        def handle_data(self, data):
+            self.text += data
+
+    for tag in ("<a title='x > y' href=\"/p\">", '<a data-x="' + "<b>" * 30 + '" href=/p>', "<a data-x='<a href=\"/q\">' href='/p'>",
+                '<a title="see href=/q > here" HREF = "/p?a=1&amp;b=2">', "<a it's href=/p?x=\"1>", "<a href='/p' title=\"it's > that\"/>"):
+        page = f"one {tag}two</a> three"
+        read = Reader(page)
+        assert warc.read_page(page) == (read.text, "", read.links) and read.links and read.text == "one two three"
+    for page in ("<a " * 50_000 + "b='>'", "<a b='" * 50_000 + ">", '<a b=">' * 50_001):
+        warc.read_page(page)
