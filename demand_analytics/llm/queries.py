@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_analytics.llm import (byte_bpe, decontaminate, line_dedup, passage_dedup, quality, simhash, token_counts, top_k,
-                                  toxicity, warc)
+from demand_analytics.llm import (byte_bpe, decontaminate, line_dedup, packing, passage_dedup, quality, simhash, token_counts,
+                                  top_k, toxicity, warc, word_bpe)
 from demand_analytics.llm.texts import numbered, stored
 from demand_analytics.sources.tables import table_path
 
@@ -119,3 +119,15 @@ def page_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every passage that an earlier document holds, with its place and whose copy stays."""
     return passage_dedup.repeated_passages(table(spark, sf_dir, "documents")).drop("_row")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as unpadded sequences of power-of-two lengths, at most 4096 tokens each.
+
+    Every piece fills a sequence of its own, so its offset there is 0. Token 2 ends a document.
+    """
+    with open(vocabulary_path("word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    pieces = packing.sequences(table(spark, sf_dir, "documents"), lambda: word_bpe.WordBpe(definition).encode, end_id=2)
+    return pieces.select(F.col("doc_id").cast("long"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", F.lit(0).cast("long").alias("offset"))
