@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_analytics.llm import (byte_bpe, decontaminate, line_dedup, packing, passage_dedup, quality, simhash, token_counts,
-                                  top_k, toxicity, warc, word_bpe)
+from demand_analytics.llm import (byte_bpe, decontaminate, line_dedup, merkle, packing, passage_dedup, quality, simhash,
+                                  token_counts, top_k, toxicity, warc, word_bpe)
 from demand_analytics.llm.texts import numbered, stored
 from demand_analytics.sources.tables import table_path
 
@@ -131,3 +131,21 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.sequences(table(spark, sf_dir, "documents"), lambda: word_bpe.WordBpe(definition).encode, end_id=2)
     return pieces.select(F.col("doc_id").cast("long"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", F.lit(0).cast("long").alias("offset"))
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build a Merkle manifest of the documents and check every one of them against it.
+
+    To show that the check works, every document with an even checksum of its id is taken as
+    it would be without its line breaks; those that had any no longer lead to the root.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars")
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    entries = table(spark, sf_dir, "documents").select(
+        F.col("doc_id").cast("long"), "source", merkle.digest(*map(F.col, fields), F.col("text")).alias("leaf"),
+        merkle.digest(*map(F.col, fields), text).alias("now"))
+    manifest = merkle.build(entries, source="source", order="doc_id", leaf="leaf")
+    root = F.lit(manifest.root)
+    return merkle.proofs(manifest, "now").select(
+        "entry.doc_id", "leaf", "subroot", root.alias("root"), F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
+        F.col("folded").alias("folded_root"), (F.col("folded") == root).alias("verified"))
