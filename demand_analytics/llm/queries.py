@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_analytics.llm import (byte_bpe, decontaminate, line_dedup, merkle, packing, passage_dedup, quality, simhash,
-                                  token_counts, top_k, toxicity, warc, word_bpe)
+from demand_analytics.llm import (alignment, byte_bpe, decontaminate, line_dedup, merkle, packing, passage_dedup, quality,
+                                  simhash, token_counts, top_k, toxicity, warc, word_bpe)
 from demand_analytics.llm.texts import numbered, stored
 from demand_analytics.sources.tables import table_path
 
@@ -149,3 +149,17 @@ def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merkle.proofs(manifest, "now").select(
         "entry.doc_id", "leaf", "subroot", root.alias("root"), F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
         F.col("folded").alias("folded_root"), (F.col("folded") == root).alias("verified"))
+
+
+def tokenizer_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far a byte-level vocabulary and a sentencepiece model cut every document alike."""
+    with open(vocabulary_path("byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    with open(vocabulary_path("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+
+    def both() -> tuple[alignment.Tokens, alignment.Tokens]:
+        return alignment.byte_level_tokens(definition), alignment.piece_tokens(model)
+
+    documents = alignment.aligned(table(spark, sf_dir, "documents"), both)
+    return alignment.summary(documents, tuple(len(t.token_bytes) for t in both())).withColumn("doc_id", F.col("doc_id").cast("long"))
