@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demand_analytics.operators import evaluate
+from demand_analytics.session import scratch_path
 
 CATEGORICAL = ("container", "product_type", "product_category", "sub_channel")
 NUMERIC = ("ml_size", "first_month_num", "n_products", "schools", "population", "any_park", "any_supermarket",
@@ -170,6 +174,7 @@ def make_classifier(kind: str, params: Mapping, n_weighted_rows: float | None =
                                       featureSubsetStrategy=params.get("featureSubsetStrategy", "sqrt"),
                                       minInstancesPerNode=params.get("minInstancesPerNode", 1),
                                       maxDepth=params.get("maxDepth", MAX_DEPTH), maxMemoryInMB=1024,
+                                      cacheNodeIds=True, checkpointInterval=10,
                                       weightCol="weight", seed=seed, **common)
     if kind == "boosted":
         return GBTClassifier(maxIter=params.get("maxIter", 500), maxDepth=params.get("maxDepth", 6),
@@ -191,6 +196,8 @@ def fit_classifier(train: DataFrame, kind: str, params: Mapping, seed: int = 42,
                    validation: DataFrame | None = None) -> Model:
     """Fit one configuration. Boosting stops when its error on ``validation``
     (rows like those of ``train``) no longer falls, if that table is given."""
+    if kind == "mlp":
+        return fit_mlp(train, params["hidden"], seed)
     weighted = weighted_training_rows(train, kind, params)
     total = None
     if kind == "logistic":
@@ -205,25 +212,40 @@ def fit_classifier(train: DataFrame, kind: str, params: Mapping, seed: int = 42,
     return estimator.fit(weighted)
 
 
-def test_metrics(model: Model, test: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Accuracy, precision, recall and F1 at ``threshold`` plus exact ROC AUC."""
-    scored = probability_of_success(model.transform(test)).select(
+def test_scores(model: Model, test: DataFrame) -> DataFrame:
+    """``label`` and ``score`` of each test row."""
+    return probability_of_success(model.transform(test)).select(
         F.col("success").alias("label"), F.col("probability").alias("score"))
-    sweep = evaluate.threshold_sweep(scored, thresholds=[threshold])
-    auc = evaluate.roc_curve(scored).agg(F.first("auc").alias("roc_auc"))
-    return sweep.join(auc, how="left").drop("threshold")
+
+
+def test_metrics(scored: DataFrame, threshold: float = 0.5, keys: Sequence[str] = ()) -> DataFrame:
+    """Accuracy, precision, recall and F1 at ``threshold`` plus exact ROC AUC, for each key."""
+    sweep = evaluate.threshold_sweep(scored, thresholds=[threshold], keys=keys).drop("threshold")
+    auc = evaluate.auc_by_key(scored, keys).withColumnRenamed("auc", "roc_auc")
+    return sweep.join(auc, list(keys), "left") if keys else sweep.join(auc, how="left")
+
+
+#: Configurations fitted at the same time; their small jobs then fill the cluster between them.
+FITS_AT_ONCE = 5
 
 
 def compare_configs(train: DataFrame, test: DataFrame, kind: str,
                     configs: Mapping[str, Mapping] | None = None, validation: DataFrame | None = None) -> DataFrame:
-    """One row of test metrics per configuration of one model kind."""
-    configs = configs or MODEL_CONFIGS[kind]
-    out = None
-    for name, params in configs.items():
-        model = fit_classifier(train, kind, params, validation=validation)
-        part = test_metrics(model, test).select(F.lit(name).alias("config"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """One row of test metrics per configuration of one model kind.
+
+    Every model scores the test rows once, into a table that all metrics are taken from.
+    """
+    spark, path = train.sparkSession, scratch_path(train.sparkSession, "test-scores")
+
+    def fit_and_score(at: int, name: str, params: Mapping) -> DataFrame:
+        scores = test_scores(fit_classifier(train, kind, params, validation=validation), test)
+        scores.select(F.lit(name).alias("config"), "*").write.parquet(f"{path}/{at}")
+        return spark.read.parquet(f"{path}/{at}")
+
+    jobs = [(at, *config) for at, config in enumerate((configs or MODEL_CONFIGS[kind]).items())]
+    with ThreadPool(min(FITS_AT_ONCE, len(jobs))) as pool:
+        scored = pool.starmap(inheritable_thread_target(spark)(fit_and_score), jobs)
+    return test_metrics(reduce(DataFrame.unionByName, scored), keys=["config"])
 
 
 def balanced_resample(df: DataFrame, label: str = "success") -> DataFrame:
@@ -236,10 +258,10 @@ def balanced_resample(df: DataFrame, label: str = "success") -> DataFrame:
     return df.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), reps))).drop("_rep")
 
 
-def fit_mlp(train: DataFrame, n_features: int, hidden: Sequence[int], seed: int = 42, max_iter: int = 200):
-    """A dense network ``n_features -> hidden... -> 2``, class-balanced by resampling."""
-    layers = [n_features, *hidden, 2]
-    mlp = MultilayerPerceptronClassifier(layers=layers, featuresCol="features", labelCol="success",
+def fit_mlp(train: DataFrame, hidden: Sequence[int], seed: int = 42, max_iter: int = 200) -> Model:
+    """A dense network from the features through the ``hidden`` layers to two classes, balanced by resampling."""
+    n_features = len(train.select("features").first().features)
+    mlp = MultilayerPerceptronClassifier(layers=[n_features, *hidden, 2], featuresCol="features", labelCol="success",
                                          maxIter=max_iter, seed=seed)
     return mlp.fit(balanced_resample(train))
 

@@ -73,58 +73,61 @@ def model_comparison(scored: DataFrame, scorers: Sequence[str], label: str = "la
         "metric", "scorer", "threshold", "value")
 
 
+def scoped_cells(predicted: DataFrame, label: str = "label", prediction: str = "predicted",
+                 group: str = "category") -> DataFrame:
+    """Counts ``c00``, ``c01``, ``c10`` and ``c11`` (actual, then predicted class) of each scope.
+
+    Scope ``all`` covers every row and has no category; scope ``category`` has one row for each
+    value of ``group``, null included. Both come from one pass with grouping sets.
+    """
+    rows = predicted.select(F.col(group).cast("string").alias("category"), F.col(label).cast("int").alias("_actual"),
+                            F.col(prediction).cast("int").alias("_predicted"))
+    cells = {f"c{a}{p}": F.count_if((F.col("_actual") == a) & (F.col("_predicted") == p)) for a in (0, 1) for p in (0, 1)}
+    return rows.groupingSets([["category"], []], "category").agg(
+        F.grouping_id().alias("_all"), *[n.alias(c) for c, n in cells.items()]).select(
+        F.when(F.col("_all") == 0, "category").otherwise("all").alias("scope"), "category", *cells)
+
+
 def confusion_matrix(predicted: DataFrame, label: str = "label", prediction: str = "predicted",
-                     group: str | None = None, all_label: str = "all") -> DataFrame:
-    """Counts of each (actual, predicted) class pair overall (``group`` = ``all_label``)
-    and per value of ``group`` (null kept as its own group); absent cells are 0."""
-    base = predicted.select(F.col(label).cast("int").alias("actual"),
-                            F.col(prediction).cast("int").alias("predicted"),
-                            *([F.col(group).cast("string").alias("category")] if group else []))
-    cells = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(p).alias("p")) for a in (0, 1) for p in (0, 1)])
-    if group:
-        counts = base.groupBy("category", "actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
-        overall = counts.groupBy("actual", "predicted").agg(F.sum("n").alias("n")).withColumn(
-            "category", F.lit(all_label))
-        counts = counts.unionByName(overall)
-        scopes = counts.select("category").distinct()
-    else:
-        counts = base.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n")).withColumn(
-            "category", F.lit(all_label))
-        scopes = predicted.sparkSession.range(1).select(F.lit(all_label).alias("category"))
-    grid = scopes.select("category", F.explode(cells).alias("c")).select(
-        "category", F.col("c.a").alias("actual"), F.col("c.p").alias("predicted"))
-    joined = grid.join(counts.withColumnRenamed("category", "_cat"),
-                       (grid["category"].eqNullSafe(F.col("_cat"))) & (grid["actual"] == counts["actual"])
-                       & (grid["predicted"] == counts["predicted"]), "left")
-    return joined.select(grid["category"], grid["actual"], grid["predicted"],
-                         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+                     group: str = "category") -> DataFrame:
+    """Counts ``n`` of each actual and predicted class over all rows and for each ``group``; absent cells are 0."""
+    cells = F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), F.col(f"c{a}{p}").alias("n"))
+                      for a in (0, 1) for p in (0, 1)])
+    return scoped_cells(predicted, label, prediction, group).select("scope", "category", F.inline(cells))
+
+
+def _report_rows(zero_division: float) -> Column:
+    """Both classes, their plain mean and their mean by support, from the counts of ``scoped_cells``."""
+    one = F.lit(float(zero_division))
+    classes = []
+    for own, other in ((0, 1), (1, 0)):
+        correct = F.col(f"c{own}{own}")
+        support, predicted = correct + F.col(f"c{own}{other}"), correct + F.col(f"c{other}{own}")
+        classes.append({"support": support, "predicted": predicted, "correct": correct,
+                        "precision": F.coalesce(F.try_divide(correct, predicted), one),
+                        "recall": F.coalesce(F.try_divide(correct, support), one),
+                        "f1": F.coalesce(F.try_divide(2.0 * correct, support + predicted), one)})
+    zero, first = classes
+    total = zero["support"] + first["support"]
+    counts = {c: zero[c] + first[c] for c in ("support", "predicted", "correct")}
+    ratios = ("precision", "recall", "f1")
+    macro = counts | {m: (zero[m] + first[m]) / 2 for m in ratios}
+    weighted = counts | {m: F.try_divide(zero[m] * zero["support"] + first[m] * first["support"], total) for m in ratios}
+    named = {"0": zero, "1": first, "macro": macro, "weighted": weighted}
+    return F.array(*[F.struct(F.lit(name).alias("class"), *[value.alias(c) for c, value in row.items()])
+                     for name, row in named.items()])
 
 
 def classification_report(predicted: DataFrame, label: str = "label", prediction: str = "predicted",
-                          zero_division: float = 1.0) -> DataFrame:
-    """Per-class precision, recall, F1 and support, then macro and support-weighted means."""
-    cells = predicted.agg(*[
-        F.count_if((F.col(label) == a) & (F.col(prediction) == p)).alias(f"c{a}{p}") for a in (0, 1) for p in (0, 1)])
-    zd = F.lit(float(zero_division))
-    per_class = []
-    for cls in (0, 1):
-        other = 1 - cls
-        tp = F.col(f"c{cls}{cls}").cast("double")
-        fp = F.col(f"c{other}{cls}").cast("double")
-        fn = F.col(f"c{cls}{other}").cast("double")
-        p = F.coalesce(F.try_divide(tp, tp + fp), zd)
-        r = F.coalesce(F.try_divide(tp, tp + fn), zd)
-        f1 = F.coalesce(F.try_divide(2 * tp, 2 * tp + fp + fn), zd)
-        per_class.append(F.struct(F.lit(str(cls)).alias("class"), p.alias("precision"), r.alias("recall"),
-                                  f1.alias("f1"), (tp + fn).cast("bigint").alias("support")))
-    rows = cells.select(F.explode(F.array(*per_class)).alias("r")).select("r.*")
-    total = F.sum("support")
-    macro = rows.agg(F.lit("macro").alias("class"), F.avg("precision").alias("precision"),
-                     F.avg("recall").alias("recall"), F.avg("f1").alias("f1"), total.alias("support"))
-    weighted = rows.agg(F.lit("weighted").alias("class"),
-                        *[(F.sum(F.col(m) * F.col("support")) / total).alias(m) for m in ("precision", "recall", "f1")],
-                        total.alias("support"))
-    return rows.unionByName(macro).unionByName(weighted)
+                          zero_division: float = 1.0, group: str | None = None) -> DataFrame:
+    """Precision, recall, F1 and counts of each class, then their plain and support-weighted means.
+
+    With ``group``, the rows carry ``scope`` and ``category`` as in ``confusion_matrix``.
+    """
+    keys = ["scope", "category"] if group else []
+    cells = scoped_cells(predicted if group else predicted.withColumn("category", F.lit(None).cast("string")),
+                         label, prediction, group or "category")
+    return (cells if group else cells.where("scope = 'all'")).select(*keys, F.inline(_report_rows(zero_division)))
 
 
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label", buckets: int = 64) -> DataFrame:
@@ -177,6 +180,26 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label", buc
     return pts.select("score", "fpr", "tpr", auc.alias("auc"))
 
 
+def auc_by_key(scored: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "label",
+               ranges: int = 1024) -> DataFrame:
+    """The exact area under the ROC curve of each key, null unless both classes occur.
+
+    It is the share of positive-negative pairs that the score puts in order, ties counting
+    half. Scores between 0 and 1 are summed in ``ranges`` of equal width first, so no task
+    orders all of a key's distinct scores.
+    """
+    counts = score_counts(scored, score, label, keys).withColumn(
+        "_range", F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("score"))) * ranges))
+    lower = Window.partitionBy(*keys, "_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("neg").over(lower), F.lit(0)) + F.col("neg") / 2
+    sums = counts.withColumn("_pairs", F.col("pos") * below).groupBy(*keys, "_range").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum("_pairs").alias("_pairs"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = F.col("_pairs") + F.col("pos") * F.coalesce(F.sum("neg").over(earlier), F.lit(0))
+    return sums.withColumn("_pairs", pairs).groupBy(*keys).agg(
+        F.try_divide(F.sum("_pairs"), (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"))
+
+
 def binned_auc(scored: DataFrame, score: str = "score", label: str = "label", bins: int = 10000) -> DataFrame:
     """Area under the ROC curve from a fixed number of equal-width score bins.
 

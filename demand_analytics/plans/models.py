@@ -2,8 +2,8 @@
 ranking for a proposed product, launch back-tests, neighbour voting and outlet
 segmentation.
 
-Each job builds the pair feature table once, writes it to the checkpoint
-folder (cutting the lineage before iterative fits) and reads it back persisted.
+Each job builds the pair feature table once and writes it to the checkpoint folder,
+which cuts the lineage before iterative fits.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demand_analytics.operators import classify, evaluate, neighbours, sales, splits
+from demand_analytics.operators import classify, elimination, evaluate, neighbours, sales, splits
 from demand_analytics.plans.adoption import _counted_rows, labelled_pairs, pair_features
 from demand_analytics.session import scratch_path
 from demand_analytics.sources.files import write_parquet
@@ -27,11 +27,14 @@ BOOSTED = classify.MODEL_CONFIGS["boosted"]["pos_weight=3"]
 
 
 def prepared_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Pair features with the cohort split, written once and persisted."""
+    """Pair features with the cohort split, written once.
+
+    A table too small for all cores is dealt out to them, as iterative fits read it often.
+    """
     path = scratch_path(spark, "pair-features")
-    feats = splits.cohort_split(classify.expand_profile(pair_features(spark, root)))
-    write_parquet(feats, path)
-    return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+    write_parquet(splits.cohort_split(classify.expand_profile(pair_features(spark, root))), path)
+    pairs, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    return pairs if pairs.rdd.getNumPartitions() >= cores else pairs.repartition(cores)
 
 
 def _split(df: DataFrame, name: str) -> DataFrame:
@@ -70,6 +73,21 @@ def adoption_classifier_job(spark: SparkSession, root: str, output: str | None =
         "model", "threshold", "accuracy", "precision", "recall", "f1")
 
 
+def adoption_category_report_job(spark: SparkSession, root: str, threshold: float = 0.2) -> DataFrame:
+    """How well the forest, trained once on all categories, tells success within each product category.
+
+    A test pair counts as predicted from ``threshold`` on. Scope ``all`` covers every test
+    pair; pairs of products that are not in the product table form a category of their own.
+    """
+    _, train, _, test = fitted_inputs(spark, root)
+    model = classify.fit_classifier(train, "forest", FOREST)
+    scored = classify.probability_of_success(model.transform(test)).select(
+        "material_id", "success", (F.col("probability") >= threshold).cast("int").alias("predicted"))
+    categories = read_table(spark, root, "products").select("material_id", F.trim("product_category").alias("category"))
+    return evaluate.classification_report(scored.join(categories, "material_id", "left"), "success", group="category").select(
+        "scope", "category", "class", "support", "predicted", "correct", "precision", "recall", "f1")
+
+
 def _forest(spark: SparkSession, root: str):
     spec, train, _, _ = fitted_inputs(spark, root)
     return spec, classify.fit_classifier(train, "forest", FOREST)
@@ -181,37 +199,26 @@ def naive_bayes_adoption(spark: SparkSession, root: str) -> DataFrame:
     return _compare(spark, root, "naive_bayes")
 
 
-def feature_elimination(spark: SparkSession, root: str, keep: int = 10, C: float = 1.0, step: int = 1) -> DataFrame:
-    """Recursive feature elimination: refit a balanced logistic regression and
-    drop the ``step`` features with the smallest absolute coefficients until
-    ``keep`` remain. Each refit is a distributed fit over the persisted training
-    vectors. One row per dropped feature (with its round) and one per kept
-    feature (``selected``)."""
-    from pyspark.ml.feature import VectorSlicer
+def _eliminated(spark: SparkSession, spec: classify.FeatureSpec, train: DataFrame, keep: int,
+                C: float = 1.0) -> tuple[list[tuple[int, float]], list[int]]:
+    """Feature numbers dropped, with their coefficients, and kept."""
+    path = scratch_path(spark, "elimination-rows")
+    write_parquet(classify.with_balanced_weight(train).select(
+        classify.vector_to_array("features").alias("features"), "success", "weight"), path)
+    return elimination.eliminate(spark.read.parquet(path), len(spec.feature_names), keep, C)
+
+
+def feature_elimination(spark: SparkSession, root: str, keep: int = 10, C: float = 1.0) -> DataFrame:
+    """Drop the weakest feature of a balanced logistic regression until ``keep`` remain.
+
+    One row per dropped feature (with its round and coefficient) and one per kept feature
+    (``selected``)."""
     spec, train, _, _ = fitted_inputs(spark, root)
     names = spec.feature_names
-    weighted = classify.with_balanced_weight(train).select("features", "success", "weight").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    total = weighted.agg(F.sum("weight")).first()[0]
-    active = list(range(len(names)))
-    rows = []
-    round_no = 0
-    while len(active) > keep:
-        sliced = VectorSlicer(inputCol="features", outputCol="sel", indices=active).transform(weighted)
-        lr = classify.make_classifier("logistic", {"C": C}, total).setFeaturesCol("sel")
-        coef = np.abs(lr.fit(sliced).coefficients.toArray())
-        n_drop = min(step, len(active) - keep)
-        weakest = sorted(np.argsort(coef, kind="stable")[:n_drop].tolist(), reverse=True)
-        for w in weakest:
-            rows.append((round_no, names[active[w]], float(coef[w]), len(active) - n_drop))
-            del active[w]
-        round_no += 1
-    rows += [(None, names[i], None, keep) for i in active]
-    weighted.unpersist()
-    return spark.createDataFrame(
-        [(r[0], r[1] if r[0] is not None else None, r[1], r[2], r[3]) for r in rows],
-        "round int, dropped string, feature string, abs_coefficient double, remaining int").select(
-        "round", "feature", F.col("dropped").isNull().alias("selected"), "abs_coefficient", "remaining")
+    dropped, kept = _eliminated(spark, spec, train, keep, C)
+    rows = [(i, names[feature], False, coefficient, len(names) - i - 1) for i, (feature, coefficient) in enumerate(dropped)]
+    rows += [(None, names[feature], True, None, len(kept)) for feature in kept]
+    return spark.createDataFrame(rows, "round int, feature string, selected boolean, abs_coefficient double, remaining int")
 
 
 def mlp_adoption(spark: SparkSession, root: str, hidden_layers=((96, 96), (32, 32, 32), (160,) * 5),
@@ -220,19 +227,12 @@ def mlp_adoption(spark: SparkSession, root: str, hidden_layers=((96, 96), (32, 3
     feature elimination, class-balanced by resampling positives."""
     from pyspark.ml.feature import VectorSlicer
     spec, train, _, test = fitted_inputs(spark, root)
-    chosen = feature_elimination(spark, root, keep=n_selected).filter("selected").select("feature").collect()
-    names = spec.feature_names
-    idx = sorted(names.index(r.feature) for r in chosen)
-    slicer = VectorSlicer(inputCol="features", outputCol="sel", indices=idx)
-    tr = slicer.transform(train).drop("features").withColumnRenamed("sel", "features")
-    te = slicer.transform(test).drop("features").withColumnRenamed("sel", "features")
-    out = None
-    for hidden in hidden_layers:
-        model = classify.fit_mlp(tr, len(idx), hidden)
-        name = "layers=" + "-".join(str(x) for x in (len(idx), *hidden, 2))
-        part = classify.test_metrics(model, te).select(F.lit(name).alias("config"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out.select("config", "accuracy", "precision", "recall", "f1", "roc_auc")
+    _, kept = _eliminated(spark, spec, train, n_selected)
+    slicer = VectorSlicer(inputCol="features", outputCol="sel", indices=kept)
+    tr, te = (slicer.transform(rows).select("success", F.col("sel").alias("features")) for rows in (train, test))
+    configs = {"layers=" + "-".join(str(x) for x in (len(kept), *hidden, 2)): {"hidden": hidden} for hidden in hidden_layers}
+    return classify.compare_configs(tr, te, "mlp", configs).select(
+        "config", "accuracy", "precision", "recall", "f1", "roc_auc")
 
 
 def parameter_search(spark: SparkSession, root: str, trials: int = 8, seed: int = 42,
@@ -251,13 +251,13 @@ def parameter_search(spark: SparkSession, root: str, trials: int = 8, seed: int
                   "featureSubsetStrategy": rng.choice(["sqrt", "log2"]),
                   "minInstancesPerNode": rng.choice([1, 2, 4, 8])}
         model = classify.fit_classifier(train, "forest", params, seed=seed + t)
-        m = classify.test_metrics(model, valid).first()
+        m = classify.test_metrics(classify.test_scores(model, valid)).first()
         results.append((t, params, float(m[metric])))
     best_t, best_params, _ = max(results, key=lambda r: (r[2], -r[0]))
     full_raw = train_raw.unionByName(valid_raw)
     full_spec = classify.fit_features(full_raw)
     refit = classify.fit_classifier(classify.transform_features(full_raw, full_spec), "forest", best_params, seed)
-    test_m = classify.test_metrics(refit, classify.transform_features(test_raw, full_spec)).first()
+    test_m = classify.test_metrics(classify.test_scores(refit, classify.transform_features(test_raw, full_spec))).first()
     rows = [(t, "validation", str(sorted(p.items())), v, t == best_t) for t, p, v in results]
     rows.append((best_t, "test", str(sorted(best_params.items())), float(test_m[metric]), True))
     return spark.createDataFrame(rows, "trial int, evaluated_on string, params string, score double, best boolean")
