@@ -8,7 +8,6 @@ which cuts the lineage before iterative fits.
 
 from __future__ import annotations
 
-import math
 import random
 
 import numpy as np
@@ -281,24 +280,24 @@ def _knn_inputs(spark: SparkSession, root: str):
     return vec(train_raw), vec(test_raw)
 
 
-def knn_adoption_exact(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+def _knn_votes(spark: SparkSession, root: str, k: int, exact: bool) -> DataFrame:
+    """Votes of the nearest training pairs for each test pair; all pairs of an outlet share its features."""
     train, test = _knn_inputs(spark, root)
-    cands = neighbours.knn_candidates_exact(test, train, k, ["outlet_id", "material_id"])
-    return neighbours.vote(cands, k).select(F.col("q_a").alias("outlet_id"), F.col("q_b").alias("material_id"),
-                                            "votes", "predicted")
+    first_labels = F.slice(F.transform(F.array_sort(F.collect_list(F.struct("material_id", "label"))), lambda x: x["label"]), 1, k)
+    refs = train.groupBy(F.col("outlet_id").alias("item"), "vec").agg(first_labels.alias("labels"))
+    queries = test.select(F.col("outlet_id").alias("query"), "vec").distinct()
+    found = neighbours.votes(queries, neighbours.build_index(refs), k, exact)
+    return test.select("outlet_id", "material_id").join(found.withColumnRenamed("query", "outlet_id"), "outlet_id").select(
+        "outlet_id", "material_id", "votes", "predicted")
 
 
-def knn_adoption_approx(spark: SparkSession, root: str, k: int = 15, n_probe: int = 3) -> DataFrame:
-    """Neighbour voting through an inverted-file index of k-means cells."""
-    train, test = _knn_inputs(spark, root)
-    n = train.count()
-    cells = max(2, int(math.sqrt(max(n, 1)) / 2))
-    pts = train.select(F.col("vec").alias("v")).select(
-        classify.array_to_vector(F.col("v")).alias("features"))
-    centres = np.array([np.asarray(c, dtype=float) for c in classify.kmeans_segments(pts, cells).clusterCenters()])
-    cands = neighbours.knn_candidates_ivf(test, train, k, ["outlet_id", "material_id"], centres, n_probe=n_probe)
-    return neighbours.vote(cands, k).select(F.col("q_a").alias("outlet_id"), F.col("q_b").alias("material_id"),
-                                            "predicted")
+def knn_adoption_exact(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    return _knn_votes(spark, root, k, exact=True)
+
+
+def knn_adoption_approx(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """Neighbour voting within the closest blocks of the index only."""
+    return _knn_votes(spark, root, k, exact=False).drop("votes")
 
 
 def _profiles(spark: SparkSession, root: str) -> DataFrame:

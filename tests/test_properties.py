@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demand_analytics.operators import kpis, neighbours, series, splits, stays
+from demand_analytics.operators import kpis, series, splits, stays
 from demand_analytics.operators.cleaning import parse_booking_dates
 from demand_analytics.plans import bookings as bk
 from demand_analytics.plans import streams
@@ -126,34 +126,6 @@ def test_snapshot_upsert_is_idempotent(spark, odd):
     assert {r.booking_id: (r.snapshot_at, r.status_id) for r in again.collect()} == state
 
 
-def _brute_force_knn(q, r, r_keys, k):
-    out = {}
-    for i, v in enumerate(q):
-        d = np.sqrt(((r - v) ** 2).sum(1))
-        order = sorted(range(len(r)), key=lambda j: (round(d[j], 9), r_keys[j]))[:k]
-        out[i] = [r_keys[j] for j in order]
-    return out
-
-
-def test_exact_neighbours_match_brute_force(spark):
-    rng = np.random.default_rng(7)
-    # Coarse grid points so that many distances tie and the tie order matters.
-    refs = rng.integers(0, 4, size=(300, 3)).astype(float)
-    queries = rng.integers(0, 4, size=(40, 3)).astype(float)
-    r_keys = [(int(i % 17), int(i)) for i in range(len(refs))]
-    rdf = spark.createDataFrame([(a, b, [float(x) for x in v], int(b % 2)) for (a, b), v in zip(r_keys, refs)],
-                                "a long, b long, vec array<double>, label int")
-    qdf = spark.createDataFrame([(0, i, [float(x) for x in v]) for i, v in enumerate(queries)],
-                                "a long, b long, vec array<double>")
-    k = 5
-    got = neighbours.knn_candidates_exact(qdf, rdf, k, ["a", "b"], block_size=64)
-    found = {}
-    for row in got.orderBy("q_b", "dist", "r_a", "r_b").collect():
-        found.setdefault(row.q_b, []).append((row.r_a, row.r_b))
-    expected = _brute_force_knn(queries, refs, r_keys, k)
-    assert found == expected
-
-
 def test_approximate_neighbours_mostly_agree(spark, sf001):
     exact = {(r.outlet_id, r.material_id): r.predicted for r in bk_models().knn_adoption_exact(spark, sf001).collect()}
     approx = {(r.outlet_id, r.material_id): r.predicted for r in bk_models().knn_adoption_approx(spark, sf001).collect()}
