@@ -213,13 +213,17 @@ def _expanded(plain: np.ndarray, seasonal: np.ndarray, s: int) -> np.ndarray:
 
 
 def _innovations(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """One-step errors of an ARMA model, with nothing before the first value."""
-    open_errors = np.convolve(w, np.concatenate(([1.0], -ar)))[:len(w)]
-    eps = np.zeros(len(w) + len(ma))
-    back = ma[::-1]
-    for t, value in enumerate(open_errors):
-        eps[t + len(ma)] = value + back @ eps[t:t + len(ma)]
-    return eps[len(ma):]
+    """One-step errors of several ARMA models, with nothing before the first value.
+
+    Each row of ``ar`` and ``ma`` is one model; all of them share one pass over the series.
+    """
+    open_errors = np.array([np.convolve(w, np.concatenate(([1.0], -weights)))[:len(w)] for weights in ar])
+    lags = ma.shape[1]
+    eps = np.zeros((len(ma), len(w) + lags))
+    back = ma[:, ::-1].copy()
+    for t in range(len(w)):
+        eps[:, t + lags] = open_errors[:, t] + np.einsum("ij,ij->i", back, eps[:, t:t + lags])
+    return eps[:, lags:]
 
 
 def sarima_forecast_array(y: np.ndarray, horizon: int, order=(3, 1, 6), seasonal=(1, 1, 1, 7),
@@ -242,21 +246,21 @@ def sarima_forecast_array(y: np.ndarray, horizon: int, order=(3, 1, 6), seasonal
     w = np.diff(y)
     w = w[s:] - w[:-s]
 
-    def errors(weights: np.ndarray) -> np.ndarray:
-        ar = _expanded(weights[:p], weights[p:p + sp], s)
-        ma = _expanded(weights[p + sp:p + sp + q], weights[p + sp + q:], s)
+    def errors(*models: np.ndarray) -> np.ndarray:
+        ar = np.array([_expanded(m[:p], m[p:p + sp], s) for m in models])
+        ma = np.array([_expanded(m[p + sp:p + sp + q], m[p + sp + q:], s) for m in models])
         with np.errstate(all="ignore"):
             return _innovations(w, ar, ma)
 
     weights = np.zeros(p + sp + q + sq)
     weights[p + sp], weights[p + sp + q:] = 0.8, 0.8 / sq
-    now, damping = errors(weights), 1e-2
+    now, damping = errors(weights)[0], 1e-2
     for _ in range(rounds):
-        slope = np.column_stack([(errors(weights + step) - now) / 1e-5 for step in np.eye(len(weights)) * 1e-5])
+        slope = ((errors(*(weights + np.eye(len(weights)) * 1e-5)) - now) / 1e-5).T
         normal = slope.T @ slope
         while damping < 1e6:
             moved = weights - np.linalg.solve(normal + damping * np.diag(np.diag(normal) + 1e-9), slope.T @ now)
-            after = errors(moved)
+            after = errors(moved)[0]
             if np.abs(after).max() < 1e100 and after @ after < now @ now:
                 break
             damping *= 10

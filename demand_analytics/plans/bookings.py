@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demand_analytics.operators import cleaning, kpis, stays
+from demand_analytics.operators import cleaning, history, kpis, stays
 from demand_analytics.sources.files import parquet_roundtrip, write_parquet
 from demand_analytics.sources.tables import read_table
 from demand_analytics.session import scratch_path
@@ -63,6 +63,19 @@ def trim_booking_outliers_approx(spark: SparkSession, root: str, pct: float = 0.
     return bounds.select("measure", "lo", "hi", kept.agg(F.count(F.lit(1))).scalar().alias("kept"))
 
 
+def booking_status_history_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Add the extracts under ``root`` to what ``target`` knows of them, and write every reservation's status history.
+
+    ``target`` keeps the statuses that each extract showed, which is all that a late extract
+    needs to find its place between earlier ones; one that comes again changes nothing.
+    """
+    target = target or scratch_path(spark, "status-observations")
+    history.observed_statuses(read_table(spark, root, "bookings")).write.mode("append").parquet(target)
+    path = scratch_path(spark, "status-history")
+    write_parquet(history.status_versions(spark.read.parquet(target)), path)
+    return spark.read.parquet(path)
+
+
 def repair_guest_count(spark: SparkSession, root: str) -> DataFrame:
     df = cleaning.repair_guest_count(read_table(spark, root, "bookings"))
     return df.select("booking_id", "guests", "adults", "children")
@@ -471,3 +484,14 @@ SELECT property_id, period_end, rooms_total, room_nights, revenue,
        CASE WHEN rooms_total IS NULL OR rooms_total = 0 THEN NULL ELSE revenue / (rooms_total * days) END AS revpar
 FROM j
 """
+
+BOOKING_STATUS_HISTORY_SQL = """
+WITH o AS (SELECT booking_id, try_strptime(snapshot_at, '%Y-%m-%d %H:%M:%S') AS seen_at, max(status_id) AS status_id
+           FROM bookings WHERE regexp_full_match(snapshot_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           GROUP BY ALL),
+s AS (SELECT *, row_number() OVER w AS rn, lag(status_id) OVER w AS before FROM o WHERE seen_at IS NOT NULL
+      WINDOW w AS (PARTITION BY booking_id ORDER BY seen_at))
+SELECT booking_id, (row_number() OVER w)::INTEGER AS version, status_id, seen_at AS valid_from, lead(seen_at) OVER w AS valid_to
+FROM s WHERE rn = 1 OR status_id IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY booking_id ORDER BY seen_at)
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demand_analytics.functions.dates import parse_yyyymmdd, period_days, period_end
-from demand_analytics.operators import cleaning, evaluate, forecast, kpis, series, stays
+from demand_analytics.operators import cleaning, evaluate, forecast, kpis, series, stays, tuning
 from demand_analytics.plans.bookings import _bookings, _dimensions
 from demand_analytics.plans.series import daily_features
 from demand_analytics.session import scratch_path
@@ -109,13 +109,29 @@ def _total_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recursive_forecast(spark: SparkSession, root: str, horizon: int = HORIZON) -> DataFrame:
-    """Forecast the holdout of the total series one day at a time, rebuilding
-    lags and the rolling mean from earlier predictions."""
-    feats = series.holdout_split(_total_series(spark, root), horizon, [SERIES_KEY])
-    train = feats.filter(F.col("split") == "train").withColumn("y", F.col("rooms").cast("double"))
-    fc = forecast.recursive_forecast_per_series(train, [SERIES_KEY], horizon, "y")
-    actual = feats.filter(F.col("split") == "test").select(SERIES_KEY, "ds", F.col("rooms").alias("actual"))
-    return fc.join(actual, [SERIES_KEY, "ds"], "left").select("ds", "step", "yhat", "actual", "status")
+    """Forecast each property's holdout one day at a time, rebuilding lags and the
+    rolling mean from earlier predictions."""
+    daily = series.holdout_split(_property_daily(spark, root), horizon, ["property_id"])
+    train = daily.filter(F.col("split") == "train").withColumn("y", F.col("rooms").cast("double"))
+    fc = forecast.recursive_forecast_per_series(train, ["property_id"], horizon, "y")
+    actual = daily.filter(F.col("split") == "test").select("property_id", "ds", F.col("rooms").alias("actual"))
+    return fc.join(actual, ["property_id", "ds"], "left").select("property_id", "ds", "step", "yhat", "actual", "status")
+
+
+def occupancy_tuning_job(spark: SparkSession, root: str, output: str | None = None, n_trials: int = 20,
+                         seed: int = 42) -> DataFrame:
+    """Try settings of the occupancy window model for every property and keep the best.
+
+    Every trial is fitted on the dates before a property's last 90 and judged on those 90.
+    Under ``output``: all ``trials``, and the ``best`` settings of each property with the model
+    refitted on its whole series, from which ``tuning.predict`` makes later forecasts.
+    """
+    output = output or scratch_path(spark, "occupancy-tuning")
+    tried = tuning.tune(_property_daily(spark, root), "property_id", "rooms", tuning.draw_trials(n_trials, seed), HORIZON)
+    write_parquet(tried, f"{output}/trials")
+    trials = spark.read.parquet(f"{output}/trials")
+    write_parquet(trials.where("best"), f"{output}/best")
+    return trials.select("property_id", "trial", "window_size", "settings", "mse", "best")
 
 
 def _scaled_features(feats: DataFrame, scaler: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
