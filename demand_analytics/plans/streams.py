@@ -1,32 +1,23 @@
-"""Incremental jobs: booking extracts merged into a current-state table (by
-batch upsert or from a stream) and sales rows aggregated from a stream."""
+"""Incremental jobs: booking extracts merged into a current-state table and sales
+rows summed per month, both from files as they arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from demand_analytics.session import scratch_path
 from demand_analytics.sources.tables import read_table, table_path
-from demand_analytics.streaming.bookings import BookingStateStream, current_state, upsert_bookings
+from demand_analytics.streaming.bookings import BookingStateStream
 from demand_analytics.streaming.volumes import MonthlyVolumeStream
 
 
-def bookings_snapshot_upsert(spark: SparkSession, root: str, batches: int = 3, target: str | None = None) -> DataFrame:
-    """Merge the extract rows into a keyed current-state table in ``batches``
-    arbitrary slices, then replay the first slice; returns the final table.
-
-    The slices hash the reservation id with its snapshot and status, so a
-    reservation's snapshots usually land in different slices and meet only in
-    the target table.
-    """
-    target = target or scratch_path(spark, "bookings-current")
-    bookings = read_table(spark, root, "bookings")
-    slot = F.pmod(F.xxhash64("booking_id", "snapshot_at", "status_id"), F.lit(batches))
-    for i in range(batches):
-        upsert_bookings(spark, target, bookings.filter(slot == i), i)
-    upsert_bookings(spark, target, bookings.filter(slot == 0), batches)
-    return current_state(spark, target)
+def bookings_snapshot_upsert(spark: SparkSession, root: str, target: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Merge the extract files that ``target`` has not seen yet and return the current
+    row of every reservation. Running the job again changes nothing."""
+    job = BookingStateStream(spark, target or scratch_path(spark, "bookings-current"))
+    job.run(table_path(root, "bookings"), files_per_batch)
+    return job.current()
 
 
 def _booking_stream(spark: SparkSession, root: str, workdir: str | None) -> BookingStateStream:

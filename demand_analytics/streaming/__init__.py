@@ -1 +1 @@
-"""Structured Streaming jobs that keep versioned current-state tables."""
+"""Structured Streaming jobs that keep current-state tables."""

@@ -1,116 +1,61 @@
-"""Current reservation state and nightly occupancy from booking extracts that
-arrive over time.
-
-Every extract row carries a snapshot time; a reservation's current row is the
-one with the latest snapshot. Each micro-batch (or batch of an upsert) merges
-its rows into the versioned current-state table, and the nightly occupancy
-table is revised by deltas: the nights of the touched reservations' previous
-current rows are subtracted and those of their new current rows added, so a
-later cancellation retracts its nights.
+"""Current reservation state and nightly occupancy from booking extracts that arrive over time.
+
+Every extract row carries a snapshot time; a reservation's current row is the one with the
+latest snapshot, whatever order the extracts come in. Occupancy is counted from the current
+rows, so a later cancellation takes its nights back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from demand_analytics.functions.dates import parse_snapshot_ts, parse_yyyymmdd
-from demand_analytics.operators.cleaning import CANCELLED_STATUS, NO_SHOW_STATUS, dedupe_latest
+from demand_analytics.operators.cleaning import CANCELLED_STATUS, NO_SHOW_STATUS
 from demand_analytics.sources.tables import SCHEMAS
-from demand_analytics.streaming.state import VersionedTable, arriving_files, run_available
+from demand_analytics.streaming.state import KeyedStream
 
 BOOKINGS = SCHEMAS["bookings"]
-STATE_SCHEMA = T.StructType([
-    T.StructField(f.name, T.TimestampNTZType() if f.name == "snapshot_at" else f.dataType, True)
-    for f in BOOKINGS.fields])
-NIGHTS_SCHEMA = T.StructType([
-    T.StructField("property_id", T.LongType()), T.StructField("ds", T.DateType()),
-    T.StructField("rooms", T.LongType()), T.StructField("bookings", T.LongType())])
-
-
-def typed_extract(batch: DataFrame) -> DataFrame:
-    """Raw extract rows with the snapshot parsed, in state-table column order."""
-    return batch.withColumn("snapshot_at", parse_snapshot_ts("snapshot_at")).select(*STATE_SCHEMA.fieldNames())
-
-
-def latest_rows(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge: the latest snapshot per reservation over the state and the batch."""
-    return dedupe_latest(state.unionByName(typed_extract(batch)))
-
-
-def upsert_bookings(spark: SparkSession, target: str, batch: DataFrame, version: int) -> None:
-    """Merge one extract batch into the current-state table at ``target``.
 
-    Batches may come in any order and may be replayed: the result is the same.
-    """
-    state_table(spark, target).merge(batch, version, latest_rows)
 
+def latest_extracts(extracts: DataFrame) -> DataFrame:
+    """``booking_id`` and its ``latest`` row: the greatest readable snapshot, ties by the other columns."""
+    others = [c for c in BOOKINGS.fieldNames() if c not in ("booking_id", "snapshot_at")]
+    return extracts.groupBy("booking_id").agg(
+        F.max(F.struct(parse_snapshot_ts("snapshot_at").alias("snapshot_at"), *others)).alias("latest"))
 
-def state_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The current-state table: one row per reservation, bucketed on its id."""
-    return VersionedTable(spark, root, STATE_SCHEMA, ["booking_id"])
 
-
-def current_state(spark: SparkSession, target: str) -> DataFrame:
-    return state_table(spark, target).latest()
-
-
-def occupying_nights(current: DataFrame, sign: int = 1) -> DataFrame:
+def occupying_nights(current: DataFrame) -> DataFrame:
     """Nights occupied by counting current rows: both stay dates parse,
     check-in before check-out, rooms > 0, not cancelled and not a no-show."""
     ci, co = parse_yyyymmdd("check_in"), parse_yyyymmdd("check_out")
     rows = current.select("property_id", "rooms", "status_id", ci.alias("ci"), co.alias("co")).filter(
         F.col("ci").isNotNull() & F.col("co").isNotNull() & (F.col("ci") < F.col("co")) & (F.col("rooms") > 0)
         & ~F.coalesce(F.col("status_id").isin(CANCELLED_STATUS, NO_SHOW_STATUS), F.lit(False)))
-    return rows.select("property_id", F.explode(F.sequence("ci", F.date_sub("co", 1))).alias("ds"),
-                       (F.col("rooms").cast("bigint") * sign).alias("rooms"), F.lit(sign).cast("bigint").alias("bookings"))
-
-
-def _sum_nights(df: DataFrame) -> DataFrame:
-    return (df.groupBy("property_id", "ds").agg(F.sum("rooms").alias("rooms"), F.sum("bookings").alias("bookings"))
-            .filter((F.col("rooms") != 0) | (F.col("bookings") != 0)))
+    return rows.select("property_id", F.explode(F.sequence("ci", F.date_sub("co", 1))).alias("ds"), "rooms")
 
 
 class BookingStateStream:
-    """Maintains the current-state table and the nightly occupancy table under
-    ``root`` from a stream of extract files."""
+    """Maintains every reservation's current row under ``root`` from a stream of extract files."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.state = state_table(spark, f"{root}/state")
-        self.nights = VersionedTable(spark, f"{root}/nights", NIGHTS_SCHEMA, ["property_id", "ds"],
-                                     can_empty=True)
-        self.checkpoint = f"{root}/_checkpoint"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch: only the state buckets holding its
-        reservations and the night buckets its deltas touch are rewritten."""
-        keys = batch.select("booking_id").distinct()
-        touched = self.state.touched(keys)
-        if not touched:
-            return
-        previous = self.state.latest(before=batch_id, only=touched)
-        self.state.commit(latest_rows(previous, batch), batch_id, touched)
-        current = self.state.latest(only=touched)
-        old = previous.join(keys, "booking_id", "left_semi")
-        new = current.join(keys, "booking_id", "left_semi")
-        delta = occupying_nights(new, 1).unionByName(occupying_nights(old, -1)).persist()
-        night_buckets = self.nights.touched(delta)
-        if night_buckets:
-            prior = self.nights.latest(before=batch_id, only=night_buckets)
-            self.nights.commit(_sum_nights(prior.unionByName(delta)), batch_id, night_buckets)
-        delta.unpersist()
+        self.state = KeyedStream(spark, root, latest_extracts, ["booking_id"])
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         """Process every file of the table at ``source`` that earlier runs have not processed."""
-        run_available(arriving_files(self.spark, source, BOOKINGS, max_files_per_trigger), self.process, self.checkpoint)
+        self.state.run(source, BOOKINGS, max_files_per_trigger)
+
+    def current(self) -> DataFrame:
+        """One row per reservation, in the columns of the extracts with a typed ``snapshot_at``."""
+        return self.state.current().select("booking_id", "latest.*").select(*BOOKINGS.fieldNames())
 
     def status_counts(self, statuses: DataFrame) -> DataFrame:
         """Reservations per current status with the status name (null status kept)."""
-        counts = self.state.latest().groupBy("status_id").agg(F.count(F.lit(1)).alias("bookings"))
+        counts = self.current().groupBy("status_id").agg(F.count(F.lit(1)).alias("bookings"))
         return counts.join(statuses.select("status_id", "status_name"), "status_id", "left").select(
             "status_id", "status_name", "bookings")
 
     def nights_by_property(self) -> DataFrame:
-        return self.nights.latest().filter(F.col("rooms") > 0).select("property_id", "ds", "rooms", "bookings")
+        """Rooms and reservations of every property and night."""
+        return occupying_nights(self.current()).groupBy("property_id", "ds").agg(
+            F.sum("rooms").alias("rooms"), F.count(F.lit(1)).alias("bookings"))

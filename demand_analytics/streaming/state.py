@@ -1,134 +1,20 @@
-"""Keyed current-state tables maintained from batches or streams.
+"""Streaming aggregates that keep one current row per key and publish it as plain Parquet.
 
-A state table is hash-bucketed on its key and stored as immutable versions:
-version ``n`` holds only the buckets that batch ``n`` touched, each computed
-from that bucket's previous version and the batch rows falling in it. A small
-append-only log records, per version, the buckets it wrote (or emptied), and
-the current table is each bucket's newest logged version. A batch therefore
-costs its own size plus the state of the buckets it touches, not a rewrite of
-the whole table.
-
-Replaying a batch after a failure recomputes and overwrites the same version
-from the same inputs, so a restart resumes without loss or double counting.
-The merges used here are order-independent (latest snapshot per key, sums of
-partial aggregates), so the final state does not depend on batch order either.
+Structured Streaming holds the state: it knows which source files are done and what each key
+has come to, so a restarted job goes on where it stopped. After each micro-batch the changed
+keys are appended to an ordinary Parquet folder; the current table is each key's newest row.
+A batch that is written twice after a failure has the same rows and changes nothing.
+Large states belong in Spark's RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("bucket", T.IntegerType()),
-                           T.StructField("written", T.BooleanType())])
-BUCKET = "bucket"
-
-#: Rows of a first batch for each bucket, and the fewest buckets of a table.
-ROWS_PER_BUCKET, LEAST_BUCKETS = 1_000_000, 8
-
-
-class VersionedTable:
-    """An immutable-version table under ``root`` with a fixed ``schema``,
-    hash-bucketed on ``keys`` into ``buckets`` buckets. ``can_empty`` says a
-    merge may leave a touched bucket without rows (a sum that cancels out);
-    only then is the written output listed to log which buckets hold rows.
-
-    The first batch decides the number of buckets unless ``buckets`` does: one for
-    every ``ROWS_PER_BUCKET`` rows, ``LEAST_BUCKETS`` at least. The number is stored
-    with the table and holds from then on. A batch rewrites only the buckets it touches.
-    Versions that no bucket uses any more stay until the owner of the folder removes them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str],
-                 buckets: int | None = None, can_empty: bool = False):
-        self.spark = spark
-        self.can_empty = can_empty
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        self._buckets, self._settled = buckets, False
-
-    def _settle_buckets(self, df: DataFrame) -> None:
-        """Take the stored number of buckets, or store one that suits a first batch."""
-        path, schema = f"{self.root}/_layout", "buckets int"
-        try:
-            self._buckets = self.spark.read.schema(schema).parquet(path).first()[0]
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            self._buckets = self._buckets or max(LEAST_BUCKETS, -(-df.count() // ROWS_PER_BUCKET))
-            self.spark.createDataFrame([(self._buckets,)], schema).write.mode("overwrite").parquet(path)
-        self._settled = True
-
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_versions"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v{int(version):012d}"
-
-    def bucket_of(self, df: DataFrame) -> Column:
-        if not self._settled:
-            self._settle_buckets(df)
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self._buckets)).cast("int")
-
-    def touched(self, df: DataFrame) -> list[int]:
-        """The buckets holding keys of ``df``: small numbers, few of them."""
-        return sorted(r[0] for r in df.select(self.bucket_of(df).alias(BUCKET)).distinct().collect())
-
-    def _current_paths(self, before: int | None, only: Sequence[int] | None) -> list[str]:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []  # nothing is committed yet
-        if before is not None:
-            log = log.filter(F.col("version") < before)
-        if only is not None:
-            log = log.filter(F.col(BUCKET).isin([int(b) for b in only]))
-        newest = log.groupBy(BUCKET).agg(F.max_by(F.struct("version", "written"), "version").alias("v"))
-        rows = newest.filter(F.col("v.written")).select(BUCKET, "v.version").collect()
-        return [f"{self._version_path(r.version)}/{BUCKET}={r[BUCKET]}" for r in rows]
-
-    def latest(self, before: int | None = None, only: Sequence[int] | None = None) -> DataFrame:
-        """The current table as of versions older than ``before``, optionally
-        only the buckets in ``only``; an empty table when nothing is committed."""
-        paths = self._current_paths(before, only)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
-
-    def commit(self, df: DataFrame, version: int, touched: Sequence[int]) -> None:
-        """Write the rows of the ``touched`` buckets as ``version`` (overwriting
-        a partial earlier attempt), then log which of them hold rows."""
-        path = self._version_path(version)
-        out = df.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of(df))
-        # One shuffle on the bucket gives one file per touched bucket, instead
-        # of one per bucket in every task of the merge.
-        out.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        if self.can_empty:
-            with_bucket = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType())])
-            written = {r[0] for r in self.spark.read.schema(with_bucket).parquet(path).select(BUCKET).distinct().collect()}
-        else:
-            written = {int(b) for b in touched}
-        rows = [(int(version), int(b), int(b) in written) for b in touched]
-        if rows:
-            self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self._log)
-
-    def merge(self, batch: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame],
-              batch_keys: DataFrame | None = None) -> None:
-        """Commit ``combine(previous rows of the touched buckets, batch)`` as
-        ``version``. ``batch_keys`` (default ``batch``) holds the key columns
-        that decide which buckets are touched."""
-        touched = self.touched(batch if batch_keys is None else batch_keys)
-        if touched:
-            self.commit(combine(self.latest(before=version, only=touched), batch), version, touched)
-
 
 def arriving_files(spark: SparkSession, path: str, schema: T.StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -141,15 +27,25 @@ def arriving_files(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(f"{folder}/[{name[0]}]{name[1:]}")
 
 
-def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
-                  query_name: str | None = None) -> None:
-    """Process everything available in ``stream`` with ``on_batch`` and stop.
+class KeyedStream:
+    """Keeps ``aggregate``, a grouping by ``keys``, up to date under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, aggregate: Callable[[DataFrame], DataFrame], keys: Sequence[str]):
+        self.spark, self.aggregate, self.keys = spark, aggregate, list(keys)
+        self.changes, self.checkpoint = f"{root}/changes", f"{root}/checkpoint"
+
+    def run(self, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> None:
+        """Process every file of the table at ``source`` that earlier runs have not processed, then stop."""
+        def publish(changed: DataFrame, batch_id: int) -> None:
+            changed.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(self.changes)
+
+        stream = self.aggregate(arriving_files(self.spark, source, schema, max_files_per_trigger))
+        stream.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", self.checkpoint).trigger(
+            availableNow=True).start().awaitTermination()
 
-    The checkpoint records which source files each micro-batch read, so a
-    restarted job resumes after the last committed batch.
-    """
-    writer = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer.start().awaitTermination()
+    def current(self) -> DataFrame:
+        """The newest row of each key."""
+        changes = self.spark.read.parquet(self.changes)
+        values = [c for c in changes.columns if c not in (*self.keys, "batch")]
+        return changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest")).select(
+            *self.keys, *[F.col("_newest").getField(c).alias(c) for c in values])

@@ -1,55 +1,37 @@
 """Monthly product volumes from sales rows arriving as a stream.
 
-Rows for any month may arrive at any time, so no watermark closes a month.
-Each micro-batch is pre-aggregated to (material, month, outlet) partial sums
-and counts and merged by addition into a versioned partial table bucketed on
-(material, outlet), so a batch rewrites only the buckets its rows fall in; the
-monthly totals, row counts and distinct outlet counts are read off that table.
+Rows for any month may arrive at any time, so no watermark closes a month. The state has one
+row for each product, month and outlet, from which totals and distinct outlets follow.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from demand_analytics.functions.dates import parse_month_int
 from demand_analytics.sources.tables import SCHEMAS
-from demand_analytics.streaming.state import VersionedTable, arriving_files, run_available
+from demand_analytics.streaming.state import KeyedStream
 
-PARTIAL_SCHEMA = T.StructType([
-    T.StructField("material_id", T.LongType()), T.StructField("month", T.DateType()),
-    T.StructField("outlet_id", T.LongType()), T.StructField("total", T.DoubleType()),
-    T.StructField("rows", T.LongType())])
+KEYS = ("material_id", "month", "outlet_id")
 
 
 def partial_sums(batch: DataFrame) -> DataFrame:
     """Valid rows (month 01-12, volume present) summed per material, month and outlet."""
     rows = batch.select("material_id", "outlet_id", "volume_boxes", parse_month_int("calmonth").alias("month"))
-    return (rows.filter(F.col("month").isNotNull() & F.col("volume_boxes").isNotNull())
-            .groupBy("material_id", "month", "outlet_id")
+    return (rows.filter(F.col("month").isNotNull() & F.col("volume_boxes").isNotNull()).groupBy(*KEYS)
             .agg(F.sum("volume_boxes").alias("total"), F.count(F.lit(1)).alias("rows")))
 
 
-def _add(state: DataFrame, batch: DataFrame) -> DataFrame:
-    return (state.unionByName(partial_sums(batch)).groupBy("material_id", "month", "outlet_id")
-            .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows")))
-
-
 class MonthlyVolumeStream:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.partials = VersionedTable(spark, f"{root}/partials", PARTIAL_SCHEMA, ["material_id", "outlet_id"])
-        self.checkpoint = f"{root}/_checkpoint"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.partials.merge(batch, batch_id, _add)
+        self.partials = KeyedStream(spark, root, partial_sums, KEYS)
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         """Process every file of the table at ``source`` that earlier runs have not processed."""
-        run_available(arriving_files(self.spark, source, SCHEMAS["monthly_volumes"], max_files_per_trigger), self.process, self.checkpoint)
+        self.partials.run(source, SCHEMAS["monthly_volumes"], max_files_per_trigger)
 
     def monthly(self) -> DataFrame:
-        return self.partials.latest().groupBy("material_id", "month").agg(
+        return self.partials.current().groupBy("material_id", "month").agg(
             F.sum("total").alias("total"), F.sum("rows").cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("outlets"))

@@ -1,13 +1,12 @@
-"""Streams over files and folders alike, and state tables that rewrite little."""
+"""Streams over files and folders alike, restarts and files that arrive late."""
 
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from demand_analytics.plans import streams
 from demand_analytics.sources.tables import table_path
-from demand_analytics.streaming import state
+from demand_analytics.streaming.bookings import BookingStateStream
 
 JOBS = {"bookings_stream_latest_state": streams.bookings_stream_latest_state,
         "occupancy_stream_by_night": streams.occupancy_stream_by_night,
@@ -31,27 +30,25 @@ def test_one_file_and_a_folder_give_the_same(spark, odd, folder_tables, name):
     assert len(found[0]) == len(found[1])
 
 
-def table(spark, root, **more):
-    return state.VersionedTable(spark, str(root), spark.createDataFrame([], "k long, v long").schema, ["k"], **more)
+COLUMNS = "booking_id long, snapshot_at string, check_in string, check_out string, rooms int, status_id long, property_id long"
 
 
-def keep_latest(old, new):
-    return old.join(new, "k", "left_anti").unionByName(new)
+def test_late_files_and_restarts(spark, odd, tmp_path):
+    source, root = str(tmp_path / "bookings.parquet"), str(tmp_path / "state")
+    columns = spark.read.parquet(table_path(odd, "bookings")).limit(0)
 
+    def arrive(*rows):
+        columns.unionByName(spark.createDataFrame(rows, COLUMNS), allowMissingColumns=True).coalesce(1).write.mode(
+            "append").parquet(source)
+        job = BookingStateStream(spark, root)  # a new job each time, as after a restart
+        job.run(source, max_files_per_trigger=1)
+        return ({r.booking_id: r.status_id for r in job.current().collect()},
+                {str(r.ds): (r.rooms, r.bookings) for r in job.nights_by_property().collect()})
 
-def test_small_batch_rewrites_a_small_part(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "ROWS_PER_BUCKET", 50)
-    table(spark, tmp_path / "t").merge(spark.range(2000).selectExpr("id as k", "0L as v"), 0, keep_latest)
-    again = table(spark, tmp_path / "t", buckets=3)  # the stored number holds
-    again.merge(spark.createDataFrame([(5, 1), (6, 1)], "k long, v long"), 1, keep_latest)
-    buckets = lambda v: len(list((tmp_path / "t" / f"v{v:012d}").glob("bucket=*")))
-    assert buckets(0) == 40 and buckets(1) <= 2
-    assert again.latest().count() == 2000 and again.latest().where("v = 1").count() == 2
-
-
-def test_read_errors_do_not_pass_for_an_empty_table(spark, tmp_path, monkeypatch):
-    broken = table(spark, tmp_path / "t")
-    broken.merge(spark.createDataFrame([(1, 1)], "k long, v long"), 0, keep_latest)
-    monkeypatch.setattr(state, "LOG_SCHEMA", spark.createDataFrame([], "version long, Version long").schema)
-    with pytest.raises(AnalysisException):
-        broken.latest()
+    first = (1, "2020-01-02 00:00:00", "20200201", "20200203", 2, 1, 7)
+    states, nights = arrive(first, (2, None, "20200202", "20200203", 1, 1, 7))
+    assert states == {1: 1, 2: 1} and nights == {"2020-02-01": (2, 1), "2020-02-02": (3, 2)}
+    late = (1, "2020-01-01 00:00:00", "20200201", "20200203", 9, 5, 7)
+    assert arrive(late, first) == (states, nights)
+    cancelled = (1, "2020-01-03 00:00:00", "20200201", "20200203", 2, 2, 7)
+    assert arrive(cancelled) == ({1: 2, 2: 1}, {"2020-02-02": (1, 1)})

@@ -147,15 +147,14 @@ def test_trailing_window_holds_181_dates(spark, data_root, name):
 
 
 def test_streamed_state_matches_batch_answer(spark, odd):
-    from demand_analytics.operators.cleaning import dedupe_latest
-    from demand_analytics.streaming.bookings import _sum_nights, occupying_nights, typed_extract
+    from demand_analytics.streaming.bookings import latest_extracts, occupying_nights
 
-    latest = dedupe_latest(typed_extract(read_table(spark, odd, "bookings")))
+    latest = latest_extracts(read_table(spark, odd, "bookings")).select("booking_id", "latest.*")
     expected_status = {r.status_id: r["count"] for r in latest.groupBy("status_id").count().collect()}
     got_status = {r.status_id: r.bookings for r in streams.bookings_stream_latest_state(spark, odd).collect()}
     assert got_status == expected_status
-    expected_nights = sorted((tuple(r) for r in _sum_nights(occupying_nights(latest)).filter("rooms > 0")
-                              .select("property_id", "ds", "rooms", "bookings").collect()), key=str)
+    expected_nights = sorted((tuple(r) for r in occupying_nights(latest).groupBy("property_id", "ds").agg(
+        F.sum("rooms"), F.count("*")).collect()), key=str)
     got_nights = sorted((tuple(r) for r in streams.occupancy_stream_by_night(spark, odd).collect()), key=str)
     assert got_nights == expected_nights
 
