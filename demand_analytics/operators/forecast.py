@@ -9,7 +9,8 @@
   squares and forecast blind.
 * Recursive one-step regression on lags, rebuilt from its own predictions.
 * Window regression: one MLlib model mapping a flattened feature window to the
-  value ``h`` steps ahead, over all samples of all series.
+  value ``h`` steps ahead, over all samples of all series; linear, or boosted
+  trees where the future depends on the past in a non-linear way.
 
 Each per-series routine returns a status and falls back to a seasonal-naive
 forecast for short, constant or ill-conditioned series instead of failing.
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -373,3 +374,11 @@ def fit_window_regression(train: DataFrame, reg_param: float = 10.0, elastic_net
     lr = LinearRegression(featuresCol="features", labelCol="target", regParam=reg_param,
                           elasticNetParam=elastic_net, standardization=True, maxIter=200)
     return lr.fit(train)
+
+
+def fit_window_trees(train: DataFrame, seed: int = 42):
+    """Boosted regression trees over all training windows; they follow non-linear patterns."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    trees = GBTRegressor(featuresCol="features", labelCol="target", maxIter=40, maxDepth=4, stepSize=0.2, maxBins=64,
+                         minInstancesPerNode=5, maxMemoryInMB=1024, seed=seed)
+    return trees.fit(train.select("features", "target").repartition(cores))

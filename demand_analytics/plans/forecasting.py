@@ -167,6 +167,37 @@ def window_regression_forecast(spark: SparkSession, root: str, n_splits: int = 6
     return test.select("sample", "target", F.col("prediction"))
 
 
+def nonlinear_forecast_training_job(spark: SparkSession, root: str, output: str | None = None,
+                                    n_splits: int = 6) -> DataFrame:
+    """Train boosted trees on 60-day windows of the total series and judge them on its later dates.
+
+    The first dates train, the last seventh of the windows tests; neither the model nor the
+    scaler reads anything from the first test date on. Under ``output``: the ``model`` and its
+    ``scaler`` for scoring without training, the ``predictions`` and the run table (``runs``).
+    """
+    output = output or scratch_path(spark, "nonlinear-forecast")
+    feats = _total_series(spark, root).drop(SERIES_KEY).withColumn("target_rooms", F.col("rooms"))
+    span = feats.agg(F.min("ds").alias("start"), F.count("*").alias("n")).first()
+    reach = WINDOW + HORIZON - 1
+    samples = max(span.n - reach, 0)
+    first_test = F.date_add(F.lit(span.start), reach + samples - samples // (n_splits + 1))
+    _, scaler = _scaled_features(feats.where(F.col("ds") < first_test))
+    runs.save_table(scaler, f"{output}/scaler")
+    scaled, _ = _scaled_features(feats, runs.load_table(spark, f"{output}/scaler"))
+    write_parquet(series.expanding_split(_windows(scaled), n_splits), f"{output}/windows")
+    windows = spark.read.parquet(f"{output}/windows")
+    model = forecast.fit_window_trees(windows.where("split = 'train'"))
+    model.write().save(f"{output}/model")
+    write_parquet(model.transform(windows.where("split = 'test'")).select(
+        F.col("target_ds").alias("ds"), F.col("target").alias("actual"), F.col("prediction").alias("yhat")), f"{output}/predictions")
+    predictions = spark.read.parquet(f"{output}/predictions")
+    errors = evaluate.forecast_errors(predictions.withColumn("model", F.lit("window_trees")), "actual", "yhat", ["model"])
+    run_id = runs.new_run_id()
+    runs.append_run(runs.params_rows(spark, run_id, "window_trees", {"window": WINDOW, "horizon": HORIZON}).unionByName(
+        runs.metric_rows(run_id, errors.unpivot(["model"], ["mae", "rmse", "wmape"], "metric", "value"))), f"{output}/runs")
+    return predictions
+
+
 def occupancy_forecast_training_job(spark: SparkSession, root: str, output: str | None = None,
                                     horizon: int = HORIZON) -> DataFrame:
     """Fit the three forecasters on the total daily series, score the last

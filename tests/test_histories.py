@@ -10,7 +10,7 @@ import os
 import numpy as np
 import pytest
 
-from demand_analytics.operators import forecast, history, tuning
+from demand_analytics.operators import forecast, history, series as shaping, tuning
 from demand_analytics.plans import bookings as bk
 from demand_analytics.plans import forecasting as fc
 from demand_analytics.sources.tables import read_table
@@ -105,3 +105,27 @@ def test_tuning_job_keeps_trials_and_best(spark, sf001, tmp_path):
     counts = out.groupBy("property_id").agg({"trial": "count", "mse": "max"}).collect()
     assert counts and all(r["count(trial)"] == 20 and 0 <= r["max(mse)"] < math.inf for r in counts)
     assert spark.read.parquet(str(tmp_path / "tuned/best")).count() == len(counts)
+
+
+def test_trees_learn_what_no_line_can(spark):
+    """Each value follows from the one 90 dates before as 4x(1-x), a parabola without linear trend."""
+    x = list(np.random.default_rng(4).random(90))
+    while len(x) < 1000:
+        x.append(4 * x[-90] * (1 - x[-90]))
+    days = spark.createDataFrame([(dt.date(2020, 1, 1) + dt.timedelta(days=i), 1000 * float(v)) for i, v in enumerate(x)],
+                                 "ds date, rooms double")
+    windows = shaping.expanding_split(forecast.flatten_windows(shaping.sliding_windows(days, ["rooms"], window=10))).cache()
+    train, test = (windows.where(f"split = '{name}'") for name in ("train", "test"))
+    mean = train.agg({"target": "avg"}).first()[0]
+    spread = test.selectExpr(f"avg(pow(target - {mean}, 2))").first()[0]
+    error = {name: fit(train).transform(test).selectExpr("avg(pow(target - prediction, 2))").first()[0]
+             for name, fit in (("trees", forecast.fit_window_trees), ("line", forecast.fit_window_regression))}
+    assert error["trees"] < 0.2 * spread and error["line"] > 0.7 * spread
+    windows.unpersist()
+
+
+def test_nonlinear_training_job(spark, sf001, tmp_path):
+    out = fc.nonlinear_forecast_training_job(spark, sf001, output=str(tmp_path / "trees")).orderBy("ds").collect()
+    assert all(math.isfinite(r.yhat) for r in out) and len({r.ds for r in out}) == len(out) > 0
+    metrics = {r.name: r.value for r in spark.read.parquet(str(tmp_path / "trees/runs")).where("kind = 'metric'").collect()}
+    assert metrics["mae"] == pytest.approx(np.mean([abs(r.actual - r.yhat) for r in out]))
