@@ -1,7 +1,7 @@
 """Quality scores with a factorisation machine.
 
-Features are hashed words, statistics of a text's structure and its length. The machine
-weighs each feature and, through a few latent factors per feature, each pair of features.
+Features are hashed words, statistics of a text's structure and numbers from the document's
+metadata. The machine weighs each feature and, through a few latent factors per feature, each pair of features.
 Over a text's non-zero features, the sum over all pairs equals half of (square of the sum
 minus sum of the squares) for each factor, so scoring takes time linear in the text.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demand_analytics.llm.labelled import SAMPLE_ROWS, bucket, sample
@@ -58,19 +58,26 @@ class _Numbers(dict):
         return found
 
 
-def features(text: str | None, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def metadata_values(columns: Sequence[str]) -> Column:
+    """The logarithms of numeric metadata columns; a value that is missing or not above 0 is 0."""
+    return F.array(*[F.coalesce(F.when(F.col(c) > 0, F.ln(F.col(c).cast("double") + 1)), F.lit(0.0)) for c in columns]).cast(
+        "array<double>")
+
+
+def features(text: str | None, metadata: Sequence[float], numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers in order and their values; the words' values have length 1 together."""
     words = Counter((text or "").lower().split())
     hashed = np.bincount(np.fromiter(map(numbers.__getitem__, words), int, len(words)),
                          np.fromiter(words.values(), float, len(words)), BUCKETS)
     at = np.flatnonzero(hashed)
     value = hashed[at] / max(np.sqrt((hashed[at] ** 2).sum()), 1e-9)
-    return np.append(at, BUCKETS + np.arange(len(STRUCTURE))), np.append(value, structure(text or "", words))
+    numeric = [*structure(text or "", words), *metadata]
+    return np.append(at, BUCKETS + np.arange(len(numeric))), np.append(value, numeric)
 
 
 @dataclass
 class Machine:
-    """A fitted factorisation machine and the scaling of its structure statistics."""
+    """A fitted factorisation machine and the scaling of its numeric features."""
 
     constant: float
     linear: np.ndarray
@@ -80,39 +87,41 @@ class Machine:
 
     def score(self, at: np.ndarray, value: np.ndarray) -> float:
         """The probability of label 1."""
-        value = value.copy()
-        value[-len(STRUCTURE):] = np.clip((value[-len(STRUCTURE):] - self.mean) / self.spread, -5, 5)
+        value, n = value.copy(), len(self.mean)
+        value[-n:] = np.clip((value[-n:] - self.mean) / self.spread, -5, 5)
         part = self.factors[at] * value[:, None]
         pairs = 0.5 * (part.sum(axis=0) ** 2 - (part ** 2).sum(axis=0)).sum()
         return float(1 / (1 + np.exp(-np.clip(self.constant + self.linear[at] @ value + pairs, -500, 500))))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Machine:
+def fit(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = (), sample_rows: int = SAMPLE_ROWS) -> Machine:
     """Fit on about ``sample_rows`` labelled documents at most (``doc_id``, ``label`` 0 or 1).
 
-    Without labels of both kinds every text gets the smoothed share of label 1.
+    ``metadata`` names numeric columns of ``docs`` that may tell quality. Without labels of
+    both kinds every text gets the smoothed share of label 1.
     """
-    width = BUCKETS + len(STRUCTURE)
+    n = len(STRUCTURE) + len(metadata)
+    width = BUCKETS + n
 
-    def vector(text: str):
-        at, value = features(text, _Numbers())
+    def vector(text: str, more: list[float]):
+        at, value = features(text, more, _Numbers())
         return Vectors.sparse(width, at, value)
 
-    rows = stored(sample(docs, labels, sample_rows).select("label", F.udf(vector, VectorUDT())("text").alias("raw")),
-                  "quality-features")
+    rows = stored(sample(docs, labels, sample_rows, metadata_values(metadata).alias("metadata")).select(
+        "label", F.udf(vector, VectorUDT())("text", "metadata").alias("raw")), "quality-features")
     seen = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(seen) < 2:
         share = (seen.get(1, 0) + 1) / (sum(seen.values()) + 2)
-        nothing = np.zeros(len(STRUCTURE))
+        nothing = np.zeros(n)
         return Machine(math.log(share / (1 - share)), np.zeros(width), np.zeros((width, FACTORS)), nothing, nothing + 1)
-    dense = F.slice(vector_to_array("raw"), BUCKETS + 1, len(STRUCTURE))
+    dense = F.slice(vector_to_array("raw"), BUCKETS + 1, n)
     stats = rows.select(dense.alias("s")).select(*[
-        f(F.col("s")[i]) for f in (F.mean, F.stddev_pop) for i in range(len(STRUCTURE))]).first()
-    mean, spread = np.array(stats[:len(STRUCTURE)]), np.maximum(np.array(stats[len(STRUCTURE):]), 1e-6)
+        f(F.col("s")[i]) for f in (F.mean, F.stddev_pop) for i in range(n)]).first()
+    mean, spread = np.array(stats[:n]), np.maximum(np.array(stats[n:]), 1e-6)
 
     def scale(raw):
         value = raw.values.copy()
-        value[-len(STRUCTURE):] = np.clip((value[-len(STRUCTURE):] - mean) / spread, -5, 5)
+        value[-n:] = np.clip((value[-n:] - mean) / spread, -5, 5)
         return Vectors.sparse(width, raw.indices[value != 0], value[value != 0])  # the trainer takes no stored zeros
 
     scaled = stored(rows.select("label", F.udf(scale, VectorUDT())("raw").alias("features")), "quality-scaled")
@@ -122,12 +131,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> M
 
 
 def scorer(machine: Machine):
-    """A column function from text to the probability of good quality; null counts as empty."""
+    """A column function from text and ``metadata_values`` to the probability of good quality; null text counts as empty."""
 
     @F.arrow_udf("double")
-    def compute(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def compute(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         numbers = _Numbers()
-        for batch in texts:
-            yield by_blocks(lambda block: [machine.score(*features(t, numbers)) for t in block], batch, pa.float64())
+        for texts, metadata in batches:
+            more = iter(metadata.to_pylist())
+            yield by_blocks(lambda block: [machine.score(*features(t, next(more), numbers)) for t in block], texts, pa.float64())
 
     return compute

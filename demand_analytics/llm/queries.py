@@ -96,11 +96,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A quality score for every document; fold 1 of 3 is held out of the training labels."""
+    """A quality score for every document from its text and recorded length; fold 1 of 3 is held out of the training labels."""
     docs = table(spark, sf_dir, "documents")
-    machine = quality.fit(docs, training_labels(spark, sf_dir, "quality", 3, 1))
+    machine = quality.fit(docs, training_labels(spark, sf_dir, "quality", 3, 1), metadata=["n_chars"])
     return docs.select(F.col("doc_id").cast("long"), (fold("doc_id", 3) == 1).alias("held_out"),
-                       quality.scorer(machine)("text").alias("score")).withColumn(
+                       quality.scorer(machine)("text", quality.metadata_values(["n_chars"])).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -162,4 +162,5 @@ def tokenizer_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
         return alignment.byte_level_tokens(definition), alignment.piece_tokens(model)
 
     documents = alignment.aligned(table(spark, sf_dir, "documents"), both)
-    return alignment.summary(documents, tuple(len(t.token_bytes) for t in both())).withColumn("doc_id", F.col("doc_id").cast("long"))
+    n_ids = tuple(len(t.token_bytes) for t in both())
+    return alignment.summary(documents, n_ids).withColumn("doc_id", F.col("doc_id").cast("long"))

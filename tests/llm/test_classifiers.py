@@ -48,11 +48,19 @@ def test_pairs_are_summed_in_linear_time_exactly():
     rng = np.random.default_rng(0)
     width, n = quality.BUCKETS + len(quality.STRUCTURE), len(quality.STRUCTURE)
     machine = quality.Machine(0.1, rng.normal(size=width), rng.normal(size=(width, 3)), np.zeros(n), np.ones(n))
-    at, value = quality.features("one two, two\nthree", quality._Numbers())
+    at, value = quality.features("one two, two\nthree", [], quality._Numbers())
     pairs = sum(machine.factors[at[i]] @ machine.factors[at[j]] * value[i] * value[j] for i in range(len(at)) for j in range(i))
     assert np.isclose(machine.score(at, value), 1 / (1 + np.exp(-(0.1 + machine.linear[at] @ value + pairs))))
 
 
+def test_metadata_alone_can_tell_quality(spark):
+    rows = [(i, "same text", None if i % 10 == 0 else 1 + i % 2 * 50, i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, links int, label int")
+    machine = quality.fit(docs.drop("label"), docs.select("doc_id", "label"), metadata=["links"])
+    out = docs.where("links is not null").select("label", quality.scorer(machine)("text", quality.metadata_values(["links"])).alias("p"))
+    assert {(r.label, r.p >= 0.5) for r in out.collect()} == {(0, False), (1, True)}
+
+
 # Made up for the test.
 TEXTS = [(1, None), (2, ""), (3, "You IDIOT, you clown"), (4, "word " * 50_000), (None, "no id"), (3, "You IDIOT, you clown")]
 
@@ -61,8 +69,10 @@ def test_odd_texts_and_missing_labels(spark):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string").selectExpr("*", "'mine' as score")
     for labels in ([], [(1, 0), (2, None), (None, 1)], [(3, 1), (3, 1), (1, 0)]):
         known = spark.createDataFrame(labels, "doc_id long, label int")
-        for score in (toxicity.scorer(toxicity.fit(docs, known)), quality.scorer(quality.fit(docs, known))):
-            out = docs.select("*", score("text").alias("p")).collect()
+        scores = [toxicity.scorer(toxicity.fit(docs, known))("text"),
+                  quality.scorer(quality.fit(docs, known, ["doc_id"]))("text", quality.metadata_values(["doc_id"]))]
+        for score in scores:
+            out = docs.select("*", score.alias("p")).collect()
             assert len(out) == len(TEXTS) and all(0 <= r.p <= 1 and r.score == "mine" for r in out)
     assert toxicity.without_toxic(docs.limit(0), {"": 0.0}).count() == 0
 
