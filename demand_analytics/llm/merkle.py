@@ -12,7 +12,7 @@ Digests are lower-case hexadecimal SHA-256; inputs are concatenated as text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,7 +28,9 @@ GROUP = RUN ** BAND
 #: The tree over all sources; names of source trees are empty or begin with "=".
 TOP = "/"
 
-ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
+#: Recursive queries stop at a number of rows meant for mistakes; here each leaf gives some.
+#: Their rows are dealt out evenly after each step, so no partition needs to be split.
+CLIMB_SETTINGS = {"spark.sql.cteRecursionRowLimit": "-1", "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "false"}
 
 
 @dataclass
@@ -142,14 +144,15 @@ def build(entries: DataFrame, source: str, order: str, leaf: str) -> Manifest:
 
 
 @contextmanager
-def _any_number_of_rows(spark: SparkSession) -> Iterator[None]:
-    """Recursive queries stop at a number of rows meant for mistakes; here each leaf gives some."""
-    before = spark.conf.get(ROW_LIMIT)
-    spark.conf.set(ROW_LIMIT, "-1")
+def _climb_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in CLIMB_SETTINGS}
     try:
+        for key, value in CLIMB_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(ROW_LIMIT, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 CLIMB_SQL = """
@@ -171,18 +174,20 @@ def _append(proof: str, path: str) -> str:
     return f"aggregate({path}, {proof}, (p, s) -> concat(p, s.before, s.after))"
 
 
-def proofs(manifest: Manifest, now: str) -> DataFrame:
+def proofs(manifest: Manifest, now: str, keep: Sequence[str]) -> DataFrame:
     """Climb from every leaf with the digest that its row has ``now`` (a column of the entries).
 
-    Returns a stored table of the entries' columns as ``entry``, with ``leaf``, ``subroot``,
-    ``folded`` (the root as it follows from the digest and the siblings) and ``proof``, the
-    siblings' 32-byte digests from the leaf up, each run from left to right.
+    Returns the entries' columns to ``keep`` as ``entry``, with ``leaf``, ``subroot``, ``folded``
+    (the root as it follows from the digest and the siblings) and ``proof``, the siblings'
+    32-byte digests from the leaf up, each run from left to right.
     """
-    leaves = manifest.leaves.select("entry", F.col("hash").alias("leaf"), F.col("node.tree").alias("tree"), "up", "path")
+    leaves = manifest.leaves.select(
+        F.struct(*[F.col("entry").getField(c).alias(c) for c in keep]).alias("entry"), F.unhex("hash").alias("leaf"),
+        F.col("entry").getField(now).alias("now"), F.col("node.tree").alias("tree"), "up", "path")
     spark = leaves.sparkSession
-    sql = (CLIMB_SQL.replace("{fold_leaf}", _fold(f"entry.`{now}`", "path")).replace("{append_leaf}", _append("X''", "path"))
+    sql = (CLIMB_SQL.replace("{fold_leaf}", _fold("now", "path")).replace("{append_leaf}", _append("X''", "path"))
            .replace("{fold_node}", _fold("c.folded", "n.path")).replace("{append_node}", _append("c.proof", "n.path")))
-    with _any_number_of_rows(spark):
+    with _climb_settings(spark):
         climbed = stored(spark.sql(sql, leaves=leaves, nodes=manifest.nodes), "proofs")
     subroots = manifest.subroots.select("tree", F.col("hash").alias("subroot"))
-    return climbed.join(subroots, "tree").select("entry", "leaf", "subroot", "folded", "proof")
+    return climbed.join(subroots, "tree").select("entry", F.lower(F.hex("leaf")).alias("leaf"), "subroot", "folded", "proof")

@@ -146,7 +146,7 @@ def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
         merkle.digest(*map(F.col, fields), text).alias("now"))
     manifest = merkle.build(entries, source="source", order="doc_id", leaf="leaf")
     root = F.lit(manifest.root)
-    return merkle.proofs(manifest, "now").select(
+    return merkle.proofs(manifest, "now", keep=["doc_id"]).select(
         "entry.doc_id", "leaf", "subroot", root.alias("root"), F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
         F.col("folded").alias("folded_root"), (F.col("folded") == root).alias("verified"))
 

@@ -43,7 +43,7 @@ def test_proofs_lead_to_the_root(spark, sizes):
                                     "source string, at int, leaf string, now string, tree string").repartition(5)
     manifest = merkle.build(entries, "source", "at", "leaf")
     known = expected(rows)
-    out = merkle.proofs(manifest, "now").collect()
+    out = merkle.proofs(manifest, "now", ["tree", "now", "at"]).collect()
     assert len(out) == len(rows)
     for r in out:
         subroot, root, path = known[r.leaf]
@@ -76,6 +76,6 @@ def test_repeated_rows_and_empty_table(spark):
     leaf = digest("twice")
     rows = spark.createDataFrame([("a", 1, leaf)] * 2, "source string, at int, leaf string")
     manifest = merkle.build(rows, "source", "at", "leaf")
-    assert [r.folded for r in merkle.proofs(manifest, "leaf").collect()] == [digest(leaf * 2)] * 2 == [manifest.root] * 2
+    assert [r.folded for r in merkle.proofs(manifest, "leaf", ["at"]).collect()] == [digest(leaf * 2)] * 2 == [manifest.root] * 2
     none = merkle.build(rows.where("false"), "source", "at", "leaf")
-    assert none.root is None and merkle.proofs(none, "leaf").count() == 0
+    assert none.root is None and merkle.proofs(none, "leaf", ["at"]).count() == 0
