@@ -1,10 +1,15 @@
-"""Removal of repeated runs of lines, found by a hash that rolls over the lines.
-
-Every two neighbouring lines that hold text form a chunk, so chunks overlap and follow the
-content alone: a passage has the same chunks wherever it stands, up to its first and last
-line. Chunks that occur more than once in the corpus are compared character by character
-with their earliest occurrence; the lines of equal ones are removed. A line that repeats
-without a neighbour stays.
+"""Removal of repeated runs of lines by content-defined chunks.
+
+A hash that rolls over the hashes of two neighbouring lines picks where a chunk ends, so
+chunks follow the content and are the same wherever a passage stands. Chunks of several
+lines that occur more than once in the corpus are compared character by character with
+their earliest occurrence and removed.
+
+The ends of a repeated passage, and passages too short to hold a whole chunk, are matched
+line by line: of the chunks that stay, and across the borders of all, every two
+neighbouring lines are looked up and compared in the same way. Together this removes every
+run of two or more lines that an earlier text holds. A line that repeats without a
+neighbour stays.
 """
 
 from __future__ import annotations
@@ -16,36 +21,64 @@ from pyspark.sql import types as T
 
 from demand_analytics.llm.texts import by_blocks, numbered, stored
 
-#: Lines with text in a chunk.
-CHUNK_LINES = 2
+#: Lines with text in a chunk: on average, and at most.
+MEAN_LINES, MAX_LINES = 4, 64
+
+#: Odd multiplier of the rolling hash, 2**64 divided by the golden ratio.
+FACTOR = 0x9E3779B97F4A7C15
+
+SPAN = [T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("digest", T.LongType())]
+PAIRS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.int64())]))
+CHUNKS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.int64()), ("lines", pa.int32()),
+                             ("pairs", PAIRS)]))
 
-SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.int64())]))
+
+def signed(digest: int) -> int:
+    """The low 64 bits as a signed number."""
+    digest &= 2**64 - 1
+    return digest - (digest >> 63 << 64)
 
 
 def chunks(text: str | None) -> list[dict]:
-    """The overlapping chunks of a text as character spans with a 64-bit digest.
+    """The chunks of a text as character spans with a 64-bit digest and their number of lines.
 
-    A span ends before its last line break and holds the blank lines between its lines.
-    Lines end at ``\\n`` alone.
+    ``pairs`` holds the span and digest of every two neighbouring lines of which the second
+    lies in the chunk. Spans end before their last line break and hold the blank lines
+    between their lines. Lines end at ``\\n`` alone; blank ones don't count. A text of one
+    line has no chunks.
     """
     import xxhash
 
-    found, at, starts = [], 0, []
+    found, chunk, at, last = [], None, 0, None
     for line in (text or "").split("\n"):
         end = at + len(line)
         if line and not line.isspace():
-            starts = [*starts[1 - CHUNK_LINES:], at]
-            if len(starts) == CHUNK_LINES:
-                digest = xxhash.xxh64_intdigest(text[starts[0]:end].encode())
-                found.append({"start": starts[0], "end": end, "digest": digest - (digest >> 63 << 64)})
+            own = step = xxhash.xxh64_intdigest(line.encode())
+            if last:
+                start, stop, before = last
+                if at > stop + 1:
+                    step += xxhash.xxh64_intdigest(text[stop:at].encode())
+                rolled = before * FACTOR + step & 2**64 - 1
+            if chunk:
+                chunk["digest"] = signed(chunk["digest"] * FACTOR + step)
+            else:
+                chunk = {"start": at, "digest": signed(FACTOR + own), "lines": 0, "pairs": []}
+                found.append(chunk)
+            chunk["end"] = end
+            chunk["lines"] += 1
+            if last:
+                chunk["pairs"].append({"start": start, "end": end, "digest": signed(rolled)})
+                if rolled < 2**64 // MEAN_LINES or chunk["lines"] == MAX_LINES:
+                    chunk = None
+            last = at, end, own
         at = end + 1
-    return found
+    return [c for c in found if c["pairs"]]
 
 
-@F.arrow_udf(T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
-                                       T.StructField("digest", T.LongType())])))
+@F.arrow_udf(T.ArrayType(T.StructType([*SPAN, T.StructField("lines", T.IntegerType()),
+                                       T.StructField("pairs", T.ArrayType(T.StructType(SPAN)))])))
 def chunk_spans(texts: pa.Array) -> pa.Array:
-    return by_blocks(lambda block: [chunks(t) for t in block], texts, SPANS)
+    return by_blocks(lambda block: [chunks(t) for t in block], texts, CHUNKS)
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
@@ -100,23 +133,35 @@ def disjoint_spans(repeats: pa.Array) -> pa.Array:
                     pa.list_(pa.struct([(n, pa.int32()) for n in ("start", "end", "repeat")])))
 
 
+def earliest(spans: DataFrame, name: str) -> DataFrame:
+    """The first place of every digest that occurs more than once.
+
+    Occurrences rank by doc_id, rows without one last, then by row and place.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "start")
+    return stored(spans.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select(
+        "digest", F.col("first.doc_id").alias("kept_doc_id"), F.col("first._row").alias("kept_row"),
+        F.col("first.start").alias("kept_start")), name)
+
+
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The lines of each text whose chunks repeat earlier ones, after comparing their texts.
+    """The lines of each text that repeat earlier ones, after comparing their texts.
 
-    Occurrences rank by doc_id, rows without one last, then by row and place. Returns
-    ``_row`` (see ``numbered``) and ``spans`` of ``start``, ``end`` and ``kept_doc_id``,
-    the document with the earliest copy. Chunks of one digest whose texts differ all stay.
+    Returns ``_row`` (see ``numbered``) and ``spans`` of ``start``, ``end`` and
+    ``kept_doc_id``, the document with the earliest copy (see ``earliest``). Spans of one
+    digest whose texts differ all stay.
     """
     docs = numbered(docs)
-    cut = stored(numbered(docs, "doc_id", "text").select("_row", "doc_id", chunk_spans("text").alias("spans")).select(
-        "_row", "doc_id", F.inline("spans")), "chunks")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", "start")
-    first = stored(cut.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-                   .select("digest", F.col("first.doc_id").alias("kept_doc_id"), F.col("first._row").alias("kept_row"),
-                           F.col("first.start").alias("kept_start")), "repeated")
-    spans = cut.join(first, "digest").groupBy("_row").agg(F.collect_list(F.struct(
-        "start", "end", "digest", "kept_doc_id", "kept_row", "kept_start",
-        ((F.col("_row") == F.col("kept_row")) & (F.col("start") == F.col("kept_start"))).alias("stays"))).alias("spans"))
+    cut = stored(numbered(docs, "doc_id", "text").select("_row", "doc_id", chunk_spans("text").alias("chunks")).select(
+        "_row", "doc_id", F.inline("chunks")), "chunks")
+    kept = earliest(cut.where("lines > 1"), "repeated-chunks")
+    stays = (F.col("_row") == F.col("kept_row")) & (F.col("start") == F.col("kept_start"))
+    # The first copy of a chunk holds the first copies of its pairs, so later copies need only the pair at their border.
+    pairs = stored(cut.join(kept, "digest", "left").select("_row", "doc_id", F.inline(
+        F.when(~stays, F.filter("pairs", lambda p: p.start < F.col("start"))).otherwise(F.col("pairs")))), "line-pairs")
+    found = cut.drop("lines", "pairs").join(kept, "digest").unionByName(pairs.join(earliest(pairs, "repeated-pairs"), "digest"))
+    spans = found.groupBy("_row").agg(F.collect_list(F.struct(
+        "start", "end", "digest", "kept_doc_id", "kept_row", "kept_start", stays.alias("stays"))).alias("spans"))
     texts = stored(
         numbered(docs, "text").join(spans, "_row")
         .select("_row", "spans", cut_out("text", F.transform("spans", lambda s: F.struct(s.start, s.end))).alias("texts"))

@@ -85,3 +85,42 @@ def test_runs_of_one_line_keep_their_first_two(write):
     docs = write([(1, "\n".join("aaaab"), None, None), (2, "a\na\nc", None, None), (3, "c\nb\na", None, None)])
     found = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(docs).collect()}
     assert found == {1: "a\na\nb", 2: "c", 3: "c\nb\na"}
+
+
+def without_earlier_pairs(texts):
+    """Each text without the lines of any two neighbouring lines that stand at an earlier place."""
+    first, out = {}, []
+    for t, text in enumerate(texts):
+        own = text.split("\n")
+        gone = set()
+        for i in range(len(own) - 1):
+            seen, at = first.setdefault((own[i], own[i + 1]), (t, i))
+            if (seen, at) != (t, i):
+                gone |= {i, i + 1} - ({at, at + 1} if seen == t else set())
+        out.append([line for i, line in enumerate(own) if i not in gone])
+    return out
+
+
+def test_agrees_with_a_search_of_every_pair_of_lines(write):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(300):
+        own = [rng.choice("abcdefghijklmnopqrstuvwxyz") * rng.randint(1, 3) for _ in range(rng.randint(1, 12))]
+        if texts and rng.random() < 0.6:
+            source = rng.choice(texts).split("\n")
+            at = rng.randrange(len(source))
+            own[rng.randint(0, len(own)):0] = source[at:at + rng.randint(1, 30)]
+        texts.append("\n".join(own))
+    texts.append("\n".join(["again"] * 200 + lines(80, 300) + ["again"] * 70))  # longer than any chunk
+    texts.append("\n".join(lines(81, 1) + lines(80, 300)))
+    docs = write([(i, t, None, None) for i, t in enumerate(texts)])
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(docs).collect()}
+    for i, rest in enumerate(without_earlier_pairs(texts)):
+        assert [line for line in found[i].split("\n") if line] == rest, i
+
+
+def test_most_of_a_copy_goes_by_whole_chunks():
+    passage = "\n".join(lines(90, 200))
+    digests = {c["digest"] for c in line_dedup.chunks(passage) if c["lines"] > 1}
+    moved = line_dedup.chunks("\n".join(lines(91, 3)) + "\n" + passage)
+    assert sum(c["lines"] for c in moved if c["digest"] in digests) > 140
