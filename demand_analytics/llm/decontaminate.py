@@ -192,7 +192,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
     ``n_words``, ``n_hit``, ``spans`` of hit words and ``items``, the sorted item ids as
     text. Null and empty texts have no words and no hits; a null item_id is not listed.
     """
-    index = stored(build_index(numbered(docs, "text")), "index")
+    index = stored(build_index(numbered(docs, "text")), "index", large_rows=True)
     entries = benchmark_entries(benchmark)
     found = [stored(find_entries(index, held, window_words, slop), "matches") for held in _passes(entries, window_words)]
     sizes = index.select(F.explode(F.arrays_zip("rows", "n_words")).alias("d")).select(

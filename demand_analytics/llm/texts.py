@@ -52,12 +52,19 @@ def numbered(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select("_row", *[F.col("_doc").getField(c).alias(c) for c in columns]) if columns else docs
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Parquet looks at its buffers every 100 rows at first. For rows of several megabytes it has to
+#: look at each one, so that neither the writer nor a reader holds more than a few of them.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,
+              "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def stored(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     What follows starts from files that every executor sees, so a lost executor repeats
-    only its own part, and each reader of the table shares one computation.
+    only its own part, and each reader of the table shares one computation. With
+    ``large_rows``, memory stays bounded when single rows take megabytes.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").options(**(LARGE_ROWS if large_rows else {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

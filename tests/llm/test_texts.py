@@ -1,10 +1,13 @@
-"""Row numbers stay with their rows however later reads split the files."""
+"""Row numbers stay with their rows however later reads split the files; large rows are stored in small groups."""
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from demand_analytics.llm import decontaminate, line_dedup
+from demand_analytics.llm.texts import stored
 
 SPLITS = "spark.sql.files.minPartitionNum"
 
@@ -31,3 +34,11 @@ def test_lines_are_cut_from_their_own_text_after_another_split(spark, docs):
     spark.conf.set(SPLITS, "8")
     before = {r.doc_id: r.text for r in docs.collect()}
     assert {r.doc_id: r.text for r in out.collect()} == before | {15: ""}
+
+
+def test_large_rows_are_written_a_few_at_a_time(spark):
+    rows = spark.range(0, 12, 1, 1).select("id", F.expr("transform(sequence(1, 500000), x -> xxhash64(x, id))").alias("values"))
+    table = stored(rows, "large-rows", large_rows=True)
+    groups = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in table.inputFiles()]
+    assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) <= 6
+    assert table.where("size(values) = 500000").count() == 12
