@@ -116,6 +116,14 @@ def test_json_records_round_trip(spark, tmp_path):
     assert back[3].fare is None
 
 
+def test_json_records_take_little_space(spark, tmp_path):
+    df = spark.range(20_000).selectExpr("id AS booking_id", "id % 7 AS a_long_column_name", "id % 3 AS another_long_column_name")
+    write_json_records(df, str(tmp_path / "records"))
+    size = sum(f.stat().st_size for f in (tmp_path / "records").glob("part-*"))
+    assert size < 20_000 * 20
+    assert read_json_records(spark, str(tmp_path / "records"), df.schema).exceptAll(df).isEmpty()
+
+
 def test_snapshot_upsert_is_idempotent(spark, odd):
     target = scratch_path(spark, "upsert-test")
     first = streams.bookings_snapshot_upsert(spark, odd, target=target)
