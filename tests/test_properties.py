@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from demand_analytics.operators import kpis, series, splits, stays
 from demand_analytics.operators.cleaning import parse_booking_dates
 from demand_analytics.plans import bookings as bk
-from demand_analytics.plans import streams
+from demand_analytics.plans import models, streams
 from demand_analytics.session import scratch_path
 from demand_analytics.sources.files import read_csv, read_json_records, write_csv, write_json_records
 from demand_analytics.sources.tables import SCHEMAS, read_table
@@ -124,6 +124,20 @@ def test_json_records_take_little_space(spark, tmp_path):
     assert read_json_records(spark, str(tmp_path / "records"), df.schema).exceptAll(df).isEmpty()
 
 
+def test_clustering_reads_few_partitions(spark, tmp_path):
+    rows = [(outlet, 1, 202001 + outlet % 12, float(outlet)) for outlet in range(60)]
+    spark.createDataFrame(rows, "outlet_id long, material_id long, calmonth int, volume_boxes double").write.parquet(
+        str(tmp_path / "monthly_volumes.parquet"))
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        points = models._profiles(spark, str(tmp_path)).persist()
+        assert points.count() == 60
+        assert points.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        points.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_snapshot_upsert_is_idempotent(spark, odd):
     target = scratch_path(spark, "upsert-test")
     first = streams.bookings_snapshot_upsert(spark, odd, target=target)
