@@ -165,7 +165,7 @@ def benchmark_entries(benchmark: DataFrame) -> DataFrame:
 
     Items without words are left out; items of equal words share an entry.
     """
-    cut = F.udf(lambda text: [w.decode() for w in words(text)], T.ArrayType(T.StringType()))
+    cut = F.udf(lambda text: [w.decode() for w in words(text)], T.ArrayType(T.StringType())).asNondeterministic()  # so that the filter does not run it again
     items = benchmark.select("item_id", cut("text").alias("words")).where("size(words) > 0")
     return stored(items.groupBy("words").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")).withColumn(
         "entry", F.monotonically_increasing_id()), "benchmark")

@@ -81,6 +81,10 @@ def chunk_spans(texts: pa.Array) -> pa.Array:
     return by_blocks(lambda block: [chunks(t) for t in block], texts, CHUNKS)
 
 
+# Unfolding the chunks implies a filter on them, for which Spark would cut a deterministic function's texts a second time.
+chunk_spans = chunk_spans.asNondeterministic()
+
+
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The text of each span."""
@@ -185,7 +189,8 @@ def without_repeated_chunks(docs: DataFrame, removed: str | None = None) -> Data
     taken out of the original text (empty where there are none).
     """
     numbers = numbered(docs)
-    spans = repeated_chunks(numbers).withColumnRenamed("spans", "_spans")
+    # Stored, so that no task runs the Python workers of both steps at once.
+    spans = stored(repeated_chunks(numbers).withColumnRenamed("spans", "_spans"), "repeated-lines")
     old, found = F.col("_doc.text"), F.col("_spans").isNotNull()
     cut = without_spans(F.when(found, old), F.transform("_spans", lambda s: F.struct(s.start, s.end)))
     rows = numbers.join(spans, "_row", "left").select("_doc", "_spans", F.coalesce(cut, old).alias("_text"))

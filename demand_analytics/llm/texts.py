@@ -29,8 +29,8 @@ def blocks(texts: pa.Array, size: int = BLOCK_CHARS) -> Iterator[list[str | None
 
 
 def by_blocks(function: Callable[[list[str | None]], list], texts: pa.Array, kind: pa.DataType) -> pa.Array:
-    """``function`` over all texts of an Arrow batch, a bounded block at a time."""
-    return pa.array((x for block in blocks(texts) for x in function(block)), kind)
+    """``function`` over all texts of an Arrow batch. Only one bounded block is held as Python values at a time."""
+    return pa.concat_arrays([pa.array([], kind), *(pa.array(function(block), kind) for block in blocks(texts))])
 
 
 def ascii_lower(text: Column) -> Column:

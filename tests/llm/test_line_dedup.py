@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from demand_analytics.llm import line_dedup
 
@@ -124,3 +125,8 @@ def test_most_of_a_copy_goes_by_whole_chunks():
     digests = {c["digest"] for c in line_dedup.chunks(passage) if c["lines"] > 1}
     moved = line_dedup.chunks("\n".join(lines(91, 3)) + "\n" + passage)
     assert sum(c["lines"] for c in moved if c["digest"] in digests) > 140
+
+
+def test_texts_are_cut_into_chunks_once(write):
+    cut = write([(1, "a\nb", 3, "kept")]).select("doc_id", line_dedup.chunk_spans("text").alias("chunks")).select("doc_id", F.inline("chunks"))
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import weakref
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from demand_analytics.llm import decontaminate, line_dedup
-from demand_analytics.llm.texts import stored
+from demand_analytics.llm.texts import BLOCK_CHARS, by_blocks, stored
 
 SPLITS = "spark.sql.files.minPartitionNum"
 
@@ -42,3 +45,20 @@ def test_large_rows_are_written_a_few_at_a_time(spark):
     groups = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in table.inputFiles()]
     assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) <= 6
     assert table.where("size(values) = 500000").count() == 12
+
+
+def test_values_of_a_block_are_gone_before_the_next():
+    class Text(str):
+        pass
+
+    held = []
+
+    def function(block):
+        assert not any(ref() is not None for ref in held)
+        out = [Text(len(t)) for t in block]
+        held.extend(map(weakref.ref, out))
+        return out
+
+    texts = pa.array(["x" * (BLOCK_CHARS // 2)] * 5)
+    assert by_blocks(function, texts, pa.string()).to_pylist() == [str(BLOCK_CHARS // 2)] * 5
+    assert by_blocks(function, texts[:0], pa.string()).to_pylist() == []
