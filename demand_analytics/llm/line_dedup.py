@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demand_analytics.llm.texts import by_blocks, numbered, stored
+from demand_analytics.llm.texts import by_blocks, marked, numbered, stored
 
 #: Lines with text in a chunk: on average, and at most.
 MEAN_LINES, MAX_LINES = 4, 64
@@ -94,7 +94,7 @@ def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.StringType())
 def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """The text without the lines of its spans; null where there are no spans."""
+    """The text without the lines of its spans."""
 
     def rest(text: str, own: list[dict]) -> str:
         kept, at = [], 0
@@ -103,8 +103,7 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
             at = span["end"] + 1
         return "".join([*kept, text[at:]])
 
-    return pa.array((None if not own.is_valid else rest(text.as_py(), own.as_py()) for text, own in zip(texts, spans)),
-                    pa.string())
+    return pa.array((rest(text.as_py(), own.as_py()) for text, own in zip(texts, spans)), pa.string())
 
 
 def disjoint(repeats: list[dict]) -> list[dict]:
@@ -164,10 +163,10 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     pairs = stored(cut.join(kept, "digest", "left").select("_row", "doc_id", F.inline(
         F.when(~stays, F.filter("pairs", lambda p: p.start < F.col("start"))).otherwise(F.col("pairs")))), "line-pairs")
     found = cut.drop("lines", "pairs").join(kept, "digest").unionByName(pairs.join(earliest(pairs, "repeated-pairs"), "digest"))
-    spans = found.groupBy("_row").agg(F.collect_list(F.struct(
-        "start", "end", "digest", "kept_doc_id", "kept_row", "kept_start", stays.alias("stays"))).alias("spans"))
+    spans = stored(found.groupBy("_row").agg(F.collect_list(F.struct(
+        "start", "end", "digest", "kept_doc_id", "kept_row", "kept_start", stays.alias("stays"))).alias("spans")), "repeated-spans")
     texts = stored(
-        numbered(docs, "text").join(spans, "_row")
+        marked(numbered(docs, "text"), spans).where("_marked").join(spans, "_row")
         .select("_row", "spans", cut_out("text", F.transform("spans", lambda s: F.struct(s.start, s.end))).alias("texts"))
         .select("_row", F.inline(F.arrays_zip("spans", "texts"))).select("_row", "spans.*", F.col("texts").alias("chunk")),
         "repeated-texts")
@@ -191,9 +190,11 @@ def without_repeated_chunks(docs: DataFrame, removed: str | None = None) -> Data
     numbers = numbered(docs)
     # Stored, so that no task runs the Python workers of both steps at once.
     spans = stored(repeated_chunks(numbers).withColumnRenamed("spans", "_spans"), "repeated-lines")
-    old, found = F.col("_doc.text"), F.col("_spans").isNotNull()
-    cut = without_spans(F.when(found, old), F.transform("_spans", lambda s: F.struct(s.start, s.end)))
-    rows = numbers.join(spans, "_row", "left").select("_doc", "_spans", F.coalesce(cut, old).alias("_text"))
+    found, rows = F.col("_spans").isNotNull(), marked(numbers, spans)
+    cut = without_spans("_doc.text", F.transform("_spans", lambda s: F.struct(s.start, s.end)))
+    whole = rows.where("not _marked").select("_doc", F.lit(None).cast(spans.schema["_spans"].dataType).alias("_spans"),
+                                             F.col("_doc.text").alias("_text"))
+    rows = whole.union(rows.where("_marked").join(spans, "_row").select("_doc", "_spans", cut.alias("_text")))
     new = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

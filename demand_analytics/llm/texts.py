@@ -52,6 +52,18 @@ def numbered(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select("_row", *[F.col("_doc").getField(c).alias(c) for c in columns]) if columns else docs
 
 
+def marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` of a ``numbered`` table with ``_marked``: whether ``keys`` holds their ``_row``.
+
+    The keys travel to all tasks as one bit for each row of the table, so rows that need no
+    join can stay where they are, and their texts out of the shuffle.
+    """
+    word = F.shiftright("_row", 6)
+    bits = keys.groupBy(word.alias("_word")).agg(F.expr("bit_or(shiftleft(1L, int(_row & 63)))").alias("_bits"))
+    return rows.withColumn("_word", word).join(F.broadcast(bits), "_word", "left").select(
+        *rows.columns, F.expr("coalesce(getbit(_bits, int(_row & 63)) = 1, false)").alias("_marked"))
+
+
 #: Parquet looks at its buffers every 100 rows at first. For rows of several megabytes it has to
 #: look at each one, so that neither the writer nor a reader holds more than a few of them.
 LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,

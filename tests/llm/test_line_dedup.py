@@ -130,3 +130,19 @@ def test_most_of_a_copy_goes_by_whole_chunks():
 def test_texts_are_cut_into_chunks_once(write):
     cut = write([(1, "a\nb", 3, "kept")]).select("doc_id", line_dedup.chunk_spans("text").alias("chunks")).select("doc_id", F.inline("chunks"))
     assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_texts_without_repeats_are_not_shuffled(spark, tmp_path):
+    shared = lines(90, 12)
+    rows = [(i, "\n".join(lines(100 + i, 3) + (shared if i % 70 == 5 else []))) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = line_dedup.without_repeated_chunks(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.doc_id for r in found) == list(range(300))
+    whole = [r.doc_id for r in found if r.text == rows[r.doc_id][1]]
+    assert [i for i in whole if i != 5] == [i for i in range(300) if i % 70 != 5]  # in the order of the file
+    assert 5 in whole and all(shared[5] not in r.text for r in found if r.doc_id % 70 == 5 and r.doc_id != 5)
