@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -57,3 +59,15 @@ def test_one_class_and_single_rows(rows):
     none = rows.where("success = 0")
     assert {p for _, p in scores(classify.fit_classifier(none, "forest", {"numTrees": 3}), none).values()} == {0.0}
     assert len(scores(classify.fit_classifier(rows.limit(1), "forest", {"numTrees": 3}), rows)) == 900
+
+
+def test_forests_compared_on_the_same_rows_bin_them_once(spark, rows):
+    def stored() -> int:
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("training-rows-*")))
+
+    before = stored()
+    scored = classify.fit_and_score(rows, rows, "forest", {"a": {"numTrees": 3}, "b": {"numTrees": 3}, "c": {"numTrees": 3}},
+                                    seeds={"a": 1, "b": 2, "c": 1})
+    found = {name: sorted(r.score for r in scored.where(scored.config == name).collect()) for name in "abc"}
+    assert stored() == before + 1
+    assert len(found["a"]) == 900 and found["a"] == found["c"] != found["b"]
